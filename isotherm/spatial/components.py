@@ -1,0 +1,51 @@
+"""Connected components of a graph of map cells.
+
+This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in MapReduce
+and Beyond" (2014). It needs about as many passes as the logarithm of the longest chain. One window holds the
+edges of one cell, of which there are at most as many as the globe has cells, however many sites there are.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from isotherm.scratch import checkpoint
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``cell`` and ``root``, the lowest cell connected to it, from links between ``cell`` and ``other``.
+
+    Cells that are their own root have no row.
+    """
+    edges = links
+    while True:
+        edges = checkpoint(_small_star(_large_star(edges)))
+        if _only_stars(edges):
+            return edges.withColumnRenamed("other", "root")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, cell, other, other, cell) AS (cell, other)")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every cell's higher neighbours to the lowest cell it knows."""
+    lowest = F.least("cell", F.min("other").over(Window.partitionBy("cell")))
+    upward = _both_ways(edges).withColumn("lowest", lowest).where("other > cell")
+    return upward.selectExpr("other AS cell", "lowest AS other")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach every cell and its lower neighbours to the lowest of them."""
+    return (
+        edges.withColumn("lowest", F.min("other").over(Window.partitionBy("cell")))
+        .selectExpr("explode(array(cell, other)) AS member", "lowest")
+        .where("member != lowest")
+        .toDF("cell", "other")
+        .distinct()
+    )
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every cell with a lower neighbour has no other edge."""
+    cells = _both_ways(edges).groupBy("cell").agg(F.count("*").alias("edges"), F.min("other").alias("lowest"))
+    return cells.where("lowest < cell AND edges > 1").isEmpty()
