@@ -11,12 +11,16 @@ DATE_PATTERN = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 NUMBER_PATTERN = r"\A *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity) *+\z"
 # A field that double quotes enclose; inside it, a doubled quote stands for one.
 QUOTED_FIELD_PATTERN = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+MAX_PARSED_FIELDS = 20_480
 
 
 def split_fields(line: Column, names: Sequence[str]) -> Column:
     """The leading fields of a line as a struct of text. Empty and missing fields are null."""
     schema = ", ".join(f"{name} string" for name in names)
-    return F.from_csv(line, F.lit(schema), {"escape": '"', "mode": "PERMISSIVE"})
+    named_fields = rf"\A(?:(?:{QUOTED_FIELD_PATTERN}|[^,]*+),?){{{len(names)}}}"
+    safe = F.when(F.octet_length(line) < MAX_PARSED_FIELDS, line).otherwise(F.regexp_extract(line, named_fields, 0))
+    return F.from_csv(safe, F.lit(schema), {"escape": '"', "mode": "PERMISSIVE"})
 
 
 def count_fields(line: Column) -> Column:

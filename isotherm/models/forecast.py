@@ -1,21 +1,22 @@
 """Forecasts of monthly temperature from each country's own past."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import clamp
 from isotherm.functions.periods import month_number, month_start
 from isotherm.operators.series import month_rows, year_rows
 from isotherm.sources.dataset import country_temps
 
 # A calendar month is learned from its latest values only, as the climate drifts.
 CLIMATE_YEARS = 40
-# A departure counts for at most this many median departures, so that wrong readings do no harm.
-MAX_DEPARTURE = 4
+# A departure beyond this many median departures is taken for a wrong reading.
+MAX_DEPARTURE = 6
 # The weight of a month halves with every so many years of age.
 HALF_LIFE_YEARS = 10
-# Pulls the trend of a short record towards zero; in weighted months times years squared.
-TREND_PENALTY = 4000
+# Warm and cold spells last, so about this many months are worth one independent observation.
+SPELL_MONTHS = 4
+# The size of trend, in degrees per year, that is expected before seeing the record.
+TYPICAL_TREND = 0.02
 
 
 def forecast_months(
@@ -23,50 +24,21 @@ def forecast_months(
 ) -> DataFrame:
     """Per name, a forecast for each month of ``years`` years from ``first_year``, beside what happened.
 
-    The forecast is the calendar month's recent median plus a line through the departures from these medians,
-    fitted with most weight on the latest months. ``naive_temp`` repeats the calendar month's last value, as a
-    yardstick. Only months before ``first_year`` are learned from; a name needs ``min_months`` of them,
-    covering all twelve calendar months.
+    The forecast is the calendar month's recent median plus a line through the departures from these medians.
+    ``naive_temp`` repeats the calendar month's last value, as a yardstick. Only months before ``first_year``
+    are learned from; a name needs ``min_months`` of them, covering all twelve calendar months.
     """
-    series, calendar_month = Window.partitionBy(name), Window.partitionBy(name, "month")
-    latest_first = F.row_number().over(calendar_month.orderBy(F.desc("year")))
-    past = (
-        month_rows(year_rows(readings.where(F.year("dt") < first_year), [name]).repartition(name))
-        .withColumns({"recency": latest_first, "months": F.count("*").over(series)})
-        .where((F.col("months") >= min_months) & (F.col("recency") <= CLIMATE_YEARS))
-        .withColumn("usual", F.median("temp").over(calendar_month))
-        .withColumn("departure", F.col("temp") - F.col("usual"))
-        .withColumns(
-            {
-                "bound": MAX_DEPARTURE * F.median(F.abs("departure")).over(series),
-                "last_month": F.max("month_no").over(series),
-            }
-        )
-    )
-
-    time = (F.col("month_no") - F.col("last_month")) / 12
-    departure = clamp(F.col("departure"), -F.col("bound"), F.col("bound"))
-    weight = F.pow(2.0, time / HALF_LIFE_YEARS)
-    mean_time, mean_departure = (F.sum(weight * value) / F.sum(weight) for value in (time, departure))
-    covariation = F.sum(weight * time * departure) - F.sum(weight * time) * mean_departure
-    variation = F.sum(weight * time * time) - F.sum(weight * time) * mean_time
-    latest = F.when(F.col("recency") == 1, F.struct("month", "usual", F.col("temp").alias("naive_temp")))
-    models = past.groupBy(name, "last_month").agg(
-        mean_time.alias("mean_time"),
-        mean_departure.alias("level"),
-        (covariation / (variation + TREND_PENALTY)).alias("slope"),
-        F.collect_list(latest).alias("calendar"),
-    )
-
     last_year = first_year + years - 1
+    past = _recent_departures(readings.where(F.year("dt") < first_year), name, min_months)
     forecasts = (
-        models.where(F.size("calendar") == 12)
+        _fit_lines(past, name)
+        .where(F.size("calendar") == 12)
         .select("*", F.inline("calendar"))
         .withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
         .withColumn("month_no", month_number(F.col("year"), F.col("month")))
     )
     # A record that ended long ago says little about the trend since, so the line levels off.
-    trend = F.col("slope") * (F.least(time, F.lit(HALF_LIFE_YEARS)) - F.col("mean_time"))
+    trend = F.col("slope") * (F.least(_years_since_end(), F.lit(HALF_LIFE_YEARS)) - F.col("mean_time"))
     actual = month_rows(year_rows(readings.where(F.year("dt").between(first_year, last_year)), [name]))
     return forecasts.join(actual.select(name, "month_no", "temp"), [name, "month_no"], "left").select(
         name,
@@ -77,6 +49,50 @@ def forecast_months(
     )
 
 
+def _years_since_end() -> Column:
+    return (F.col("month_no") - F.col("last_month")) / 12
+
+
+def _recent_departures(readings: DataFrame, name: str, min_months: int) -> DataFrame:
+    """The latest month rows of long enough records, each with its ``departure`` from the ``usual`` value."""
+    series, calendar_month = Window.partitionBy(name), Window.partitionBy(name, "month")
+    return (
+        month_rows(year_rows(readings, [name]).repartition(name))
+        .withColumns({"months": F.count("*").over(series), "last_month": F.max("month_no").over(series)})
+        .withColumn("recency", F.row_number().over(calendar_month.orderBy(F.desc("year"))))
+        .where((F.col("months") >= min_months) & (F.col("recency") <= CLIMATE_YEARS))
+        .withColumn("usual", F.median("temp").over(calendar_month))
+        .withColumn("departure", F.col("temp") - F.col("usual"))
+        .withColumn("plausible", F.abs("departure") <= MAX_DEPARTURE * F.median(F.abs("departure")).over(series))
+    )
+
+
+def _fit_lines(months: DataFrame, name: str) -> DataFrame:
+    """Weighted least squares per name. The shorter and noisier a record, the more its slope is held back."""
+    time, departure = _years_since_end(), F.col("departure")
+    weight = F.when(F.col("plausible"), F.pow(2.0, time / HALF_LIFE_YEARS))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def covariance(a: Column, b: Column) -> Column:
+        return mean(a * b) - mean(a) * mean(b)
+
+    latest = F.when(F.col("recency") == 1, F.struct("month", "usual", F.col("temp").alias("naive_temp")))
+    moments = months.groupBy(name, "last_month").agg(
+        F.collect_list(latest).alias("calendar"),
+        mean(time).alias("mean_time"),
+        mean(departure).alias("level"),
+        covariance(time, time).alias("time_variance"),
+        covariance(time, departure).alias("covariance"),
+        covariance(departure, departure).alias("variance"),
+        (F.sum(weight) / SPELL_MONTHS).alias("observations"),
+    )
+    noise = F.expr("greatest(variance - try_divide(covariance * covariance, time_variance), 1e-12)")
+    ridge = noise / (F.col("observations") * TYPICAL_TREND**2)
+    return moments.withColumn("slope", F.col("covariance") / (F.col("time_variance") + ridge))
+
+
 def country_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each country's months of 2016 to 2020 from its earlier ones, beside what happened."""
     return forecast_months(country_temps(spark, data_dir), "country", first_year=2016)

@@ -44,7 +44,7 @@ def learn_zones(readings: DataFrame, zones: int = 8, tolerance: float = 0.01, ma
 
     coldest_first = sorted(centres, key=lambda label: np.mean(centres[label]))
     zone = F.array_position(_constant(coldest_first, "array<int>"), membership).cast("int")
-    centre = F.element_at(_constant([centres[label] for label in coldest_first], "array<array<double>>"), F.col("zone"))
+    centre = F.get(_constant([centres[label] for label in coldest_first], "array<array<double>>"), F.col("zone") - 1)
     return sites.withColumn("zone", zone).select(*SITE, "profile_mean", "zone", _distance(centre).alias("distance"))
 
 

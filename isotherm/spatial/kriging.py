@@ -4,7 +4,7 @@ Spark first condenses the sites into cell means. From there on the work is bound
 number of sites, and each year's maps are an independent group.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -26,13 +26,29 @@ RANGES_KM = np.geomspace(200, 12_000, 60)
 SHAPES = (1.0, 1.25, 1.5, 1.75, 2.0)
 # Keeps the kriging system well conditioned: the least share of the variance that is left to noise.
 MIN_NOISE_SHARE = 0.02
+# Keeps latitudes without observations from being taken as far calmer than the observed ones.
+MIN_RELATIVE_VARIANCE = 0.2
+
+
+@dataclass(frozen=True)
+class LatitudeSpread:
+    """Weather varies more towards the poles: the variance there and at the equator, relative to its mean."""
+
+    equator: float = 1.0
+    poles: float = 1.0
+
+    def at(self, latitude: np.ndarray) -> np.ndarray:
+        """The factor by which the standard deviation at a latitude exceeds the overall one."""
+        variance = self.equator + (self.poles - self.equator) * np.sin(np.radians(latitude)) ** 2
+        return np.sqrt(np.maximum(variance, MIN_RELATIVE_VARIANCE))
 
 
 @dataclass(frozen=True)
 class CovarianceModel:
     """Anomalies as a ``worldwide`` part, a ``regional`` part that fades with distance, and local ``noise``.
 
-    The three are variances. Distances run straight through the globe, which keeps every shape valid on it.
+    The three are variances of anomalies divided by their ``spread``. Distances run straight through the globe,
+    which keeps every shape valid on it.
     """
 
     worldwide: float
@@ -40,6 +56,7 @@ class CovarianceModel:
     noise: float
     range_km: float
     shape: float
+    spread: LatitudeSpread = LatitudeSpread()
 
     def at(self, distance_km: np.ndarray | float) -> np.ndarray:
         """The covariance of two places, without the noise."""
@@ -79,11 +96,13 @@ def _by_year(cells: DataFrame) -> GroupedData:
 
 def learn_covariance(cells: DataFrame, degrees: int) -> CovarianceModel:
     """Fit the model to the mean products of simultaneous anomalies per distance band."""
+    spread = _learn_spread(cells, degrees)
 
     def products(year: pd.DataFrame) -> pd.DataFrame:
         grid = _Grid(degrees)
         observed = grid.observations(year)
-        values, seen = observed.fillna(0).to_numpy(), observed.notna().to_numpy(float)
+        values = observed.fillna(0).to_numpy() / spread.at(grid.lat[observed.columns] + degrees / 2)
+        seen = observed.notna().to_numpy(float)
         pairs, distance = seen.T @ seen, grid.distances_km(observed.columns)[:, observed.columns]
         band = (1 + distance // BAND_KM).astype(int) * ~np.eye(len(distance), dtype=bool)
         sums = {"pairs": pairs, "distance": pairs * distance, "product": values.T @ values}
@@ -100,7 +119,14 @@ def learn_covariance(cells: DataFrame, degrees: int) -> CovarianceModel:
         .collect()
     )
     _, pairs, distance, covariance = np.array(sorted(bands)).reshape(-1, 4).T
-    return _best_model(max(covariance[:1].sum(), 1e-12), distance[1:], covariance[1:], pairs[1:])
+    model = _best_model(max(covariance[:1].sum(), 1e-12), distance[1:], covariance[1:], pairs[1:])
+    return replace(model, spread=spread)
+
+
+def _learn_spread(cells: DataFrame, degrees: int) -> LatitudeSpread:
+    square, polarity = F.col("anomaly") ** 2, F.sin(F.radians(F.col("cell_lat") + degrees / 2)) ** 2
+    mean, base, rise = cells.agg(F.avg(square), F.regr_intercept(square, polarity), F.regr_slope(square, polarity)).first()
+    return LatitudeSpread(base / mean, (base + rise) / mean) if mean and rise else LatitudeSpread()
 
 
 def _best_model(variance: float, distance: np.ndarray, covariance: np.ndarray, pairs: np.ndarray) -> CovarianceModel:
@@ -128,13 +154,14 @@ def krige(cells: DataFrame, model: CovarianceModel, degrees: int) -> DataFrame:
         grid = _Grid(degrees)
         observed = grid.observations(year)
         covariance = model.at(grid.distances_km(observed.columns))
+        spread = model.spread.at(grid.lat + degrees / 2)
         anomalies, variances = [], []
-        for values in observed.to_numpy():
+        for values in observed.to_numpy() / spread[observed.columns]:
             seen = ~np.isnan(values)
             among_seen = covariance[np.ix_(seen, observed.columns[seen])] + model.noise * np.eye(seen.sum())
             weights = np.linalg.inv(among_seen) @ covariance[seen]
-            anomalies.append(values[seen] @ weights)
-            variances.append(model.at(0.0) - np.einsum("ij,ij->j", weights, covariance[seen]))
+            anomalies.append(spread * (values[seen] @ weights))
+            variances.append(spread**2 * (model.at(0.0) - np.einsum("ij,ij->j", weights, covariance[seen])))
         return pd.DataFrame(
             {
                 "month_no": np.repeat(observed.index, len(grid.lat)),
