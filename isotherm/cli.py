@@ -33,6 +33,7 @@ STREAMS = {
     "silent-sites": SilentSites,
     "record-alerts": RecordAlerts,
 }
+LINE_ENDS = {"any": None, "lf": "\n", "crlf": "\r\n"}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_csv_inputs(parser: argparse.ArgumentParser, *flags: str, required: bool) -> None:
     for flag in flags:
         parser.add_argument(flag, nargs="+", required=required, metavar="PATH", help="CSV files, folders or patterns")
+    parser.add_argument("--line-end", choices=LINE_ENDS, default="any", help="other line breaks count as text")
 
 
 def _add_result_options(parser: argparse.ArgumentParser) -> None:
@@ -136,20 +138,22 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
         strict=options.strict,
         quarantine=ParquetTarget(spark, options.quarantine) if options.quarantine else None,
         journal=Journal(spark, options.journal) if options.journal else None,
+        line_end=LINE_ENDS[options.line_end],
     )
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every defect of CSV files with its file and line number, and print how many there are."""
-    paths = {CITY: options.cities, COUNTRY: options.countries}
-    lines = {entity: read_numbered_lines(spark, files) for entity, files in paths.items() if files}
+    paths, line_end = {CITY: options.cities, COUNTRY: options.countries}, LINE_ENDS[options.line_end]
+    lines = {entity: read_numbered_lines(spark, files, line_end) for entity, files in paths.items() if files}
     defects = quarantine_defects(spark, lines, ParquetTarget(spark, options.quarantine))
     defects.groupBy("entity", "defect").count().orderBy("entity", "defect").show()
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert city CSV files into a typed archive with one folder per century."""
-    records = ingest_csv(spark, options.cities, CITY, ParquetTarget(spark, options.quarantine))
+    quarantine = ParquetTarget(spark, options.quarantine)
+    records = ingest_csv(spark, options.cities, CITY, quarantine, line_end=LINE_ENDS[options.line_end])
     archive = CenturyArchive(spark, options.output)
     if options.century is None:
         archive.load(records)

@@ -35,5 +35,10 @@ def month_bit(date: str) -> Column:
     return F.expr(f"shiftleft(1, month({date}) - 1)")
 
 
+def utc_new_year(year: int) -> Column:
+    """The first instant of a UTC year, as a constant that reaches the Parquet scan in a comparison."""
+    return F.make_timestamp(*map(F.lit, (year, 1, 1, 0, 0, 0, "UTC")))
+
+
 def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int"))

@@ -31,7 +31,8 @@ def lookup(
     give it a static ``traffic`` table whose keys are distributed alike.
     """
     table = checkpoint(table)
-    if size_in_bytes(table) <= settings.broadcast_bytes(rows.sparkSession):
+    size, limit = size_in_bytes(table), settings.broadcast_bytes(rows.sparkSession)
+    if size <= limit:
         return _join(rows, table, keys, how, "broadcast")
 
     hot = checkpoint(_hot_keys(rows if traffic is None else traffic, keys))
@@ -43,7 +44,10 @@ def lookup(
     salted_table = _join(table, hot, keys, "left", "broadcast").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = _join(salted_rows.drop("_salts"), salted_table.drop("_salts"), [*keys, "_salt"], how, "merge")
+    # The table's keys are unique, so it spreads evenly. If a task's share fits in memory, nothing is sorted.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if size / tasks <= limit else "merge"
+    joined = _join(salted_rows.drop("_salts"), salted_table.drop("_salts"), [*keys, "_salt"], how, strategy)
     return joined.drop("_salt")
 
 

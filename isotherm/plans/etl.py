@@ -30,19 +30,20 @@ def run_etl(
     strict: bool = False,
     quarantine: Target | None = None,
     journal: Journal | None = None,
+    line_end: str | None = None,
 ) -> None:
     """Read the CSV files once and write the six result tables to ``target``.
 
     Lines with a malformed number go to ``cities_rejected`` and ``countries_rejected`` in ``quarantine``, by
     default the target itself. If ``strict``, such a line fails the job before any table is written. A rerun
     replaces the tables or, with ``mode="append"``, adds to them. With a ``journal``, a rerun only completes
-    what a stopped run left undone.
+    what a stopped run left undone. Without a ``line_end``, LF, CR and CRLF all end a line.
     """
     paths = {CITY: city_paths, COUNTRY: country_paths}
     publication = Publication(spark, target, mode, journal)
 
     def load(entity: Entity) -> CsvLoad:
-        loaded = load_yearly_totals(read_lines(spark, paths[entity]), entity, strict)
+        loaded = load_yearly_totals(read_lines(spark, paths[entity], line_end), entity, strict)
         return replace(loaded, rows=checkpoint(loaded.rows))
 
     loads = dict(zip(publication.entities, side_by_side(spark, load, publication.entities)))
@@ -59,11 +60,12 @@ def ingest_csv(
     *,
     mode: Mode | str = Mode.REPLACE,
     strict: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """The typed records of city or country CSV files.
 
     Lines with a malformed number are written to ``quarantine`` in ``mode`` or, if ``strict``, fail the job.
     """
-    loaded = load_records(read_lines(spark, paths), entity, strict)
+    loaded = load_records(read_lines(spark, paths, line_end), entity, strict)
     quarantine.write(quarantine_table(entity), loaded.rejected, mode)
     return loaded.rows

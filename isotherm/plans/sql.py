@@ -37,7 +37,7 @@ def checked_lines(entity: str) -> str:
             NOT regexp_full_match(coalesce(fields[3], ''), '{NUMBER}') AS bad_uncertainty
         FROM (
             SELECT *, arg_min(line, line_no) OVER file AS header, line_no > min(line_no) OVER file AS later,
-                [regexp_replace(field, '^"(.*)"$', '\\1')
+                [regexp_replace(field, '(?s)^"(.*)"$', '\\1')
                     FOR field IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS fields
             FROM {entity}_lines WINDOW file AS (PARTITION BY file_id)))"""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.periods import century_of, utc_day
+from isotherm.functions.periods import century_of, utc_day, utc_new_year
 from isotherm.operators.totals import Grain, all_grains, statistics, summed_totals, yearly_totals
 from isotherm.scratch import scratch_path
 from isotherm.sinks.merges import add_to_totals
@@ -36,11 +36,10 @@ class CityStatistics:
         Copies of a message share its sending time and so its batch. ``feed`` must hold each of its years in
         full, because a year that was merged is not looked at again.
         """
-        sent_year = F.year(utc_day(F.col("sent_at")))
-        new = feed.where(F.col("kind") == "new")
-        for year in sorted(new.agg(F.collect_set(sent_year)).first()[0]):
-            messages = new.where(sent_year == year).select("msg_id", "city", "dt", "avg_temp").distinct()
-            self.add(messages, Batch(f"feed-{year}"))
+        new, sent_at = feed.where(F.col("kind") == "new"), F.col("sent_at")
+        for year in sorted(new.agg(F.collect_set(F.year(utc_day(sent_at)))).first()[0]):
+            messages = new.where((sent_at >= utc_new_year(year)) & (sent_at < utc_new_year(year + 1)))
+            self.add(messages.select("msg_id", "city", "dt", "avg_temp").distinct(), Batch(f"feed-{year}"))
 
     def read(self) -> DataFrame:
         """``grain``, ``city``, ``period`` (the year, the century or null), ``readings`` and the statistics."""

@@ -70,6 +70,11 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._scan(state, state.folders)
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Give readers a table without rows until the first ones are written."""
+        if self.version == 0:
+            self._commit(_Version(1, schema.jsonValue(), self._partition_by))
+
     def write(self, rows: DataFrame, mode: Mode | str = Mode.REPLACE, batch: Batch | None = None) -> None:
         """Create, replace or extend the table. A ``batch`` is recorded with its rows and taken only once."""
         state = self._state()

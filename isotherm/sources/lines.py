@@ -16,6 +16,15 @@ from isotherm.scratch import checkpoint
 Paths = str | Sequence[str]
 
 
+def text_options(line_end: str | None) -> dict[str, str]:
+    """Reader options that search folders at any depth.
+
+    LF, CR and CRLF all end a line unless ``line_end`` names the one that does. Spreadsheets, for one, end
+    lines with CRLF and leave a bare LF inside a cell.
+    """
+    return {"recursiveFileLookup": "true"} | ({"lineSep": line_end} if line_end else {})
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Tell for each line of a batch or streaming text scan which file and block it came from."""
     return text.select(
@@ -34,14 +43,18 @@ def in_file_order(blocks: DataFrame) -> DataFrame:
     return blocks.select("file_id", line_no.alias("line_no"), "line")
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def _read_blocks(spark: SparkSession, paths: Paths, line_end: str | None) -> DataFrame:
+    return with_origin(spark.read.options(**text_options(line_end)).text(paths))
+
+
+def read_lines(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
     """The lines of files, folders or glob patterns, numbered as by :func:`in_file_order`."""
-    return in_file_order(with_origin(spark.read.text(paths)))
+    return in_file_order(_read_blocks(spark, paths, line_end))
 
 
-def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
     """The lines of the files with their true numbers from 1, for reports that point at a line."""
-    lines = checkpoint(with_origin(spark.read.text(paths)).withColumn("row_id", F.monotonically_increasing_id()))
+    lines = checkpoint(_read_blocks(spark, paths, line_end).withColumn("row_id", F.monotonically_increasing_id()))
     block = ["file_id", "block_start"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block_start"))

@@ -1,18 +1,41 @@
 """Folders as streams. A file must appear whole, by a rename or a finished upload, and then stay unchanged."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from isotherm import settings
 from isotherm.schema import FEED_SCHEMA
-from isotherm.sources.lines import with_origin
+from isotherm.sources.lines import text_options, with_origin
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", settings.bytes_per_batch(spark))
 
 
 def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """The messages in the Parquet files that arrive in ``inbox``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", settings.bytes_per_batch(spark))
-    return reader.schema(FEED_SCHEMA).parquet(inbox)
+    return _reader(spark).schema(FEED_SCHEMA).parquet(inbox)
 
 
-def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
     """The lines of the CSV files that arrive in ``inbox``; a micro-batch holds whole files."""
-    return with_origin(spark.readStream.option("maxBytesPerTrigger", settings.bytes_per_batch(spark)).text(inbox))
+    return with_origin(_reader(spark).options(**text_options(line_end)).text(inbox))
+
+
+def without_copies(messages: DataFrame) -> DataFrame:
+    """Each ``msg_id`` of a stream once, however far apart its copies arrive.
+
+    Streaming deduplication does not combine rows before its shuffle, so a sender that repeats one message
+    endlessly would flood one task. Every Arrow batch therefore sheds its own copies first.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["msg_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return messages.mapInArrow(first_copies, messages.schema).dropDuplicates(["msg_id"])

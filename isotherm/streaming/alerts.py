@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from isotherm.operators.lookup import lookup
 from isotherm.operators.series import dated_finite
 from isotherm.operators.totals import total_aggregates
-from isotherm.sources.streams import stream_feed
+from isotherm.sources.streams import stream_feed, without_copies
 from isotherm.streaming.job import StreamingJob
 
 CITY_MONTH = ("city", "month")
+ALERT_SCHEMA = "msg_id bigint, city string, country string, dt date, avg_temp double, side string, record_temp double"
 
 
 class RecordAlerts(StreamingJob):
@@ -41,9 +42,9 @@ class RecordAlerts(StreamingJob):
                 }
             )
             .select("msg_id", "city", "country", "dt", "avg_temp", "side", "record_temp")
-            .dropDuplicates(["msg_id"])
+            .transform(without_copies)
         )
         return alerts.writeStream.format("parquet").option("path", self.table_path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
+        return self.spark.read.schema(ALERT_SCHEMA).parquet(self.table_path)

@@ -20,6 +20,7 @@ class CurrentReadings(StreamingJob):
         return ReadingStore(self.spark, self.table_path)
 
     def writer(self) -> DataStreamWriter:
+        self.store.create_if_absent()
         return stream_feed(self.spark, self.inbox).writeStream.foreachBatch(lambda batch, _: self.store.merge(batch))
 
     def read(self) -> DataFrame:

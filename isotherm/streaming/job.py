@@ -28,7 +28,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The result as of the last finished micro-batch."""
+        """The result of a job that was started, as of its last finished micro-batch; empty before the first."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"`` or, without one, stop once caught up."""
@@ -45,4 +45,5 @@ class StreamingJob(ABC):
     def _upserting(self, groups: DataFrame, keys: Sequence[str], partition_by: str) -> DataStreamWriter:
         """Store the changed groups of a streaming aggregation. A replayed batch stores the same rows again."""
         table = self._table(partition_by)
+        table.create_if_absent(groups.schema)
         return groups.writeStream.outputMode("update").foreachBatch(lambda changed, _: upsert(table, changed, keys))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm.functions.periods import MICROS_PER_DAY, utc_day
 from isotherm.schema import SITE
-from isotherm.sources.streams import stream_feed
+from isotherm.sources.streams import stream_feed, without_copies
 from isotherm.streaming.job import StreamingJob
 
 LATE_AFTER_DAYS = 90
@@ -24,7 +24,7 @@ class DailyFeedCounts(StreamingJob):
         days = (
             stream_feed(self.spark, self.inbox)
             .select("msg_id", "country", utc_day(F.col("sent_at")).alias("sent_day"), "kind", "dt", "avg_temp")
-            .dropDuplicates(["msg_id"])
+            .transform(without_copies)
             .groupBy("country", "sent_day")
             .agg(
                 F.count("*").alias("messages"),

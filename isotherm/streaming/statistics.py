@@ -1,8 +1,9 @@
 """City statistics that follow arriving CSV files or the message feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from isotherm.functions.periods import century_of
 from isotherm.operators.totals import Grain, coarsen, statistics, totals_at
@@ -12,19 +13,26 @@ from isotherm.sinks.modes import Mode
 from isotherm.sinks.stored_table import Batch, StoredTable
 from isotherm.sources.csv_records import load_yearly_totals
 from isotherm.sources.lines import in_file_order
-from isotherm.sources.streams import stream_feed, stream_lines
+from isotherm.sources.streams import stream_feed, stream_lines, without_copies
 from isotherm.streaming.job import StreamingJob
 
+CENTURY_TOTALS_SCHEMA = "city string, century int, readings bigint, sumtemp double, maxtemp double, mintemp double"
+
 
 class CsvCenturyStatistics(StreamingJob):
     """Keeps the century table of cities current as CSV files arrive; rejected lines go to a quarantine."""
 
+    def __init__(self, spark: SparkSession, inbox: str, home: str, line_end: str | None = None):
+        super().__init__(spark, inbox, home)
+        self._line_end = line_end
+
     @property
     def quarantine(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.home}/rejected")
 
     def writer(self) -> DataStreamWriter:
-        return stream_lines(self.spark, self.inbox).writeStream.foreachBatch(self._load_files)
+        self._table("century").create_if_absent(StructType.fromDDL(CENTURY_TOTALS_SCHEMA))
+        return stream_lines(self.spark, self.inbox, self._line_end).writeStream.foreachBatch(self._load_files)
 
     def read(self) -> DataFrame:
         return self._table().read().select("city", "century", "readings", *statistics())
@@ -33,7 +41,7 @@ class CsvCenturyStatistics(StreamingJob):
         """Both tables record the batch with their rows, so a replay completes what is missing and no more."""
         batch, loaded = Batch("stream", batch_id), load_yearly_totals(in_file_order(lines), CITY)
         self.quarantine.write(loaded.rejected, Mode.APPEND, batch)
-        add_to_totals(self._table("century"), coarsen(loaded.rows, "city", Grain.CENTURY), batch)
+        add_to_totals(self._table(), coarsen(loaded.rows, "city", Grain.CENTURY), batch)
 
 
 class FeedYearStatistics(StreamingJob):
@@ -41,7 +49,7 @@ class FeedYearStatistics(StreamingJob):
 
     def writer(self) -> DataStreamWriter:
         new = stream_feed(self.spark, self.inbox).where("kind = 'new' AND dt IS NOT NULL AND avg_temp IS NOT NULL")
-        readings = new.select("msg_id", "city", "dt", "avg_temp").dropDuplicates(["msg_id"])
+        readings = without_copies(new.select("msg_id", "city", "dt", "avg_temp"))
         totals = totals_at(readings, "city", Grain.YEAR).withColumn("century", century_of(F.col("year")))
         return self._upserting(totals, ["city", "year"], partition_by="century")
 
