@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scales a median absolute deviation to the standard deviation of normally distributed values.
+MAD_TO_SIGMA = 1.4826
+
 
 def is_finite(column: str) -> Column:
     """False for NaN, which Spark ranks above infinity. Two plain comparisons reach the Parquet scan."""
@@ -23,6 +26,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of numbers: 0 if it is empty, and null if it or any of its numbers is null."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def fingerprint(*columns: str) -> Column:
     """A 64-bit hash of the columns that, unlike plain ``xxhash64``, tells which of them are null."""
     return F.xxhash64(*columns, *(F.isnull(column) for column in columns))

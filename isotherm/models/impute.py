@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import coordinates, map_cell
+from isotherm.functions.numeric import array_sum
 from isotherm.functions.periods import month_start
 from isotherm.operators.lookup import lookup
 from isotherm.operators.series import calendar_statistic, month_rows, of_month, per_month, year_rows
@@ -85,12 +86,11 @@ def _with_features(years: DataFrame) -> DataFrame:
         return F.concat(F.array(december), array, F.array(january))
 
     offsets = F.array_compact(per_month("departures[{i}] - others[{i}]"))
-    year_offset = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset)
     years = (
         lookup(years, regions, ["region", "year"])
         .withColumn("reporting", per_month("counts[{i}] - nvl2(departures[{i}], 1, 0)"))
         .withColumn("others", per_month("nvl(try_divide(sums[{i}] - nvl(departures[{i}], 0), reporting[{i}]), 0)"))
-        .withColumns({"offset_sum": year_offset, "offset_count": F.size(offsets)})
+        .withColumns({"offset_sum": array_sum(offsets), "offset_count": F.size(offsets)})
         .withColumns({"departures": with_margins("departures"), "others": with_margins("others")})
     )
     # No feature of a month uses its own departure, so known months teach what holds for missing ones.

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.numeric import array_sum
 from isotherm.operators.series import per_month
 from isotherm.operators.sites import site_profiles
 from isotherm.schema import SITE
@@ -26,8 +27,7 @@ def learn_zones(readings: DataFrame, zones: int = 8, tolerance: float = 0.01, ma
 
     The search ends when at most ``tolerance`` of the sites have a nearer centre than their own.
     """
-    mean = F.aggregate("profile", F.lit(0.0), lambda total, temp: total + temp) / 12
-    sites = checkpoint(site_profiles(readings).withColumn("profile_mean", mean))
+    sites = checkpoint(site_profiles(readings).withColumn("profile_mean", array_sum("profile") / 12))
     cuts = sites.approxQuantile("profile_mean", [band / zones for band in range(1, zones)], 1e-4)
     membership = sum(((F.col("profile_mean") > cut).cast("int") for cut in cuts), F.lit(0))
 
@@ -54,8 +54,7 @@ def _constant(value: object, data_type: str) -> Column:
 
 
 def _distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))))
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:
@@ -74,7 +73,11 @@ def _centres(
     zones = (
         sites.select("profile", membership.alias("label"), F.lit(False if moved is None else moved).alias("moved"))
         .groupBy("label")
-        .agg(per_month("avg(profile[{i}])").alias("centre"), F.count("*").alias("sites"), F.count_if("moved").alias("moved"))
+        .agg(
+            per_month("avg(profile[{i}])").alias("centre"),
+            F.count("*").alias("sites"),
+            F.count_if("moved").alias("moved"),
+        )
         .collect()
     )
     share = sum(zone.moved for zone in zones) / max(sum(zone.sites for zone in zones), 1)

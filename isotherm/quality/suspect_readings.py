@@ -5,15 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import comparable, finite_or_null
+from isotherm.functions.numeric import MAD_TO_SIGMA, comparable, finite_or_null
 from isotherm.operators.lookup import lookup
 from isotherm.operators.percentiles import by_group_size, sorted_percentiles
 from isotherm.operators.series import dated_finite, month_rows, month_runs, of_month, year_rows
 from isotherm.schema import SITE
 from isotherm.sources.dataset import city_temps
 
-# Scales a median absolute deviation to the standard deviation of normally distributed values.
-MAD_TO_SIGMA = 1.4826
 SITE_MONTH = (*SITE, "month")
 
 
@@ -41,7 +39,7 @@ def best_readings(readings: DataFrame) -> DataFrame:
 def find_outliers(readings: DataFrame, threshold: float = 5.0, min_readings: int = 20) -> DataFrame:
     """The readings more than ``threshold`` robust standard deviations from their site's usual calendar month.
 
-    Centre and spread are exact medians, which the wrong values themselves cannot drag.
+    The centre ``median_temp`` and the spread ``sigma`` come from exact medians, which wrong values cannot drag.
     """
 
     def with_median_in_task(rows: DataFrame, value: Column, name: str) -> DataFrame:
@@ -53,11 +51,12 @@ def find_outliers(readings: DataFrame, threshold: float = 5.0, min_readings: int
     def flagged(counted: DataFrame, with_median: Callable[[DataFrame, Column, str], DataFrame]) -> DataFrame:
         deviation = F.col("avg_temp") - F.col("median_temp")
         centred = with_median(counted, F.col("avg_temp"), "median_temp")
-        score = F.try_divide(deviation, MAD_TO_SIGMA * F.col("spread"))
+        sigma = MAD_TO_SIGMA * F.col("spread")
+        score = F.try_divide(deviation, sigma)
         return (
             with_median(centred, F.abs(deviation), "spread")
             .where((F.col("count") >= min_readings) & (comparable(F.abs(score)) > threshold))
-            .select(*SITE, "dt", "avg_temp", "median_temp", score.alias("score"))
+            .select(*SITE, "dt", "avg_temp", "median_temp", sigma.alias("sigma"), score.alias("score"))
         )
 
     def ordinary(rows: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def city_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings far from what their site usually has, such as flipped signs or wrong units."""
-    return find_outliers(city_temps(spark, data_dir))
+    return find_outliers(city_temps(spark, data_dir)).drop("sigma")
 
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:

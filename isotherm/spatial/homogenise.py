@@ -2,15 +2,18 @@
 
 Neighbours share their weather, so the difference between two of them is flat unless one has a step. A step is
 put down to a site if it shows against most of its neighbours at once, as in Menne and Williams,
-"Homogenization of Temperature Series via Pairwise Comparisons" (2009). Each pass removes a site's clearest
-step; the sites that changed are then compared again, with neighbours that have been adjusted as well.
+"Homogenization of Temperature Series via Pairwise Comparisons" (2009). The sites that have steps are then compared
+again, with neighbours whose own steps have been taken out, which sharpens true steps and clears false ones.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.numeric import MAD_TO_SIGMA, array_sum
 from isotherm.functions.periods import month_number, month_start
 from isotherm.operators.lookup import lookup
 from isotherm.operators.series import calendar_statistic, dated_finite, per_month, year_rows
@@ -30,25 +33,28 @@ SIDE_MONTHS = 120
 MIN_SIDE_MONTHS = 24
 # The least year-to-year noise, in degrees, that is assumed of the difference between two sites.
 MIN_YEARLY_NOISE = 0.05
-STEP_TYPE = "struct<month_no: int, shift: double, score: double>"
+STEPS_TYPE = "array<struct<month_no: int, shift: double, score: double>>"
 
 
-def find_steps(readings: DataFrame, neighbours: int = 10, min_score: float = 5.0, max_passes: int = 8) -> DataFrame:
-    """The ``site`` and ``steps`` of every site that has some; a pass finds at most one step per site.
+def find_steps(readings: DataFrame, neighbours: int = 10, min_score: float = 5.0, rechecks: int = 2) -> DataFrame:
+    """The ``site`` and ``steps`` of every site that has some, however many.
 
     A step has the ``month_no`` of the first month at the new level, its ``shift`` in degrees, and a ``score``
     in standard errors. Sites without valid coordinates or with a short record cannot be compared.
     """
-    records = checkpoint(_departure_records(readings))
-    links = checkpoint(nearest_on_globe(records, neighbours).select("site", "near_site"))
-    steps = records.select("site", F.array().cast(f"array<{STEP_TYPE}>").alias("steps")).limit(0)
-    for _ in range(max_passes):
-        found = checkpoint(_clearest_steps(_adjusted(records, steps), links).where(F.col("step.score") >= min_score))
-        if found.isEmpty():
-            break
-        all_steps = steps.select("site", F.explode("steps").alias("step")).unionByName(found)
-        steps = checkpoint(all_steps.groupBy("site").agg(F.sort_array(F.collect_list("step")).alias("steps")))
-        links = links.join(found, "site", "left_semi")
+    sites = checkpoint(_departure_records(readings))
+    records = sites.select("site", "record")
+    links = checkpoint(nearest_on_globe(sites, neighbours).select("site", "near_site"))
+
+    def with_near_records(some_links: DataFrame) -> DataFrame:
+        return lookup(some_links, records.toDF("near_site", "near_record"), ["near_site"])
+
+    unadjusted = with_near_records(links).withColumn("near_steps", F.lit(None).cast(STEPS_TYPE))
+    steps = checkpoint(_compare(records, unadjusted, min_score))
+    suspects = with_near_records(links.join(steps, "site", "left_semi"))
+    for _ in range(rechecks):
+        adjusted = lookup(suspects, steps.toDF("near_site", "near_steps"), ["near_site"], "left", traffic=links)
+        steps = checkpoint(_compare(records, adjusted, min_score))
     return steps
 
 
@@ -57,7 +63,8 @@ def adjust_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
 
     Undated readings cannot be placed before or after a step and stay as they are.
     """
-    adjustment = _adjustment(month_number(F.year("dt"), F.month("dt")))
+    later = F.filter("steps", lambda step: step.month_no > month_number(F.year("dt"), F.month("dt")))
+    adjustment = F.coalesce(array_sum(later["shift"]), F.lit(0.0))
     return (
         lookup(readings, steps.select(*site_columns("site"), "steps"), SITE, "left")
         .select(*readings.columns, adjustment.alias("adjustment"))
@@ -65,14 +72,8 @@ def adjust_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _adjustment(month_no: Column) -> Column:
-    """The sum of the row's ``steps`` that come after the month."""
-    later = F.filter("steps", lambda step: step.month_no > month_no)
-    return F.coalesce(F.aggregate(later, F.lit(0.0), lambda total, step: total + step.shift), F.lit(0.0))
-
-
 def _departure_records(readings: DataFrame) -> DataFrame:
-    """One row per comparable site with its ``years`` and, twelve for each, its ``departures``."""
+    """One row per comparable site with its ``record``: its ``years`` and, twelve for each, its ``departures``."""
     departure = "temps[{i}] - usual[{i}]"
     years = (
         year_rows(dated_finite(readings), SITE)
@@ -84,56 +85,67 @@ def _departure_records(readings: DataFrame) -> DataFrame:
         series.year.alias("years"), F.flatten(series.departures).cast("array<float>").alias("departures")
     )
     long_records = located(records.where(F.size("years") >= MIN_RECORD_YEARS))
-    return long_records.select(site_struct(), "lat", "lon", "years", "departures")
-
-
-def _adjusted(records: DataFrame, steps: DataFrame) -> DataFrame:
-    """``site`` and ``record``, with the steps found so far taken out of the departures."""
-
-    def without_steps(departure: Column, i: Column) -> Column:
-        month_no = month_number(F.get("years", (i / 12).cast("int")), i % 12 + 1)
-        return (departure + _adjustment(month_no)).cast("float")
-
-    departures = F.when(F.isnull("steps"), F.col("departures")).otherwise(F.transform("departures", without_steps))
-    record = F.struct("years", departures.alias("departures")).alias("record")
-    return records.join(steps, "site", "left").select("site", record)
-
-
-def _clearest_steps(records: DataFrame, links: DataFrame) -> DataFrame:
-    """``site`` and ``step`` for the sites in ``links``. A site's row holds only its own few neighbours."""
-
-    @F.pandas_udf(STEP_TYPE)
-    def clearest(own: pd.DataFrame, neighbours: pd.Series) -> pd.DataFrame:
-        steps = map(_clearest_step, own.to_dict("records"), neighbours)
-        return pd.DataFrame(steps, columns=["month_no", "shift", "score"])
-
-    theirs = lookup(links, records.withColumnRenamed("site", "near_site"), ["near_site"])
-    around = theirs.groupBy("site").agg(F.collect_list("record").alias("neighbours"))
-    # Marked so that the filter on the score does not make Spark run the test a second time.
-    step = clearest.asNondeterministic()("record", "neighbours")
-    return around.hint("merge").join(records, "site").select("site", step.alias("step"))
-
-
-def _clearest_step(own: dict, neighbours: np.ndarray) -> tuple[int, float, float]:
-    """The month at which the median neighbour sees the most significant shift, with that shift and score."""
-    span = np.arange(own["years"][0], own["years"][-1] + 1)
-    differences = _over(span, own) - np.stack([_over(span, neighbour) for neighbour in neighbours])
-    yearly_noise = _yearly_noise(differences)
-    differences = differences.reshape(len(neighbours), -1)
-
-    month = np.arange(differences.shape[1])
-    edges = np.clip([month - SIDE_MONTHS, month, month + SIDE_MONTHS], 0, len(month))
-    sums, counts = (
-        np.diff(np.pad(np.cumsum(addends, axis=1), ((0, 0), (1, 0)))[:, edges], axis=1)
-        for addends in (np.nan_to_num(differences), ~np.isnan(differences))
-    )
-    counts = np.where(counts >= MIN_SIDE_MONTHS, counts, np.nan)
-    shifts = np.diff(sums / counts, axis=1)[:, 0]
-    scores = shifts / (yearly_noise[:, None] * np.sqrt((12 / counts).sum(axis=1)))
-
-    agreed = np.nan_to_num(np.abs(_median(scores, MIN_NEIGHBOURS)))
-    best = agreed.argmax()
-    return span[0] * 12 + best, _median(shifts[:, [best]], MIN_NEIGHBOURS)[0], agreed[best]
+    return long_records.select(site_struct(), "lat", "lon", F.struct("years", "departures").alias("record"))
+
+
+def _compare(records: DataFrame, links: DataFrame, min_score: float) -> DataFrame:
+    """``site`` and ``steps`` of the sites in ``links`` that have some. A row holds one site and its neighbours."""
+
+    @F.pandas_udf(STEPS_TYPE)
+    def steps_of(own: pd.DataFrame, neighbours: pd.Series) -> pd.Series:
+        comparisons = map(_Comparison, own.to_dict("records"), neighbours)
+        return pd.Series([comparison.steps(min_score) for comparison in comparisons], dtype=object)
+
+    neighbour = F.struct("near_record.*", F.coalesce("near_steps", F.array()).alias("steps"))
+    around = links.groupBy("site").agg(F.collect_list(neighbour).alias("neighbours"))
+    # Marked so that the filter on the steps does not make Spark search for them a second time.
+    steps = steps_of.asNondeterministic()("record", "neighbours").alias("steps")
+    return around.hint("merge").join(records, "site").select("site", steps).where(F.size("steps") > 0)
+
+
+class _Comparison:
+    """One site's differences from its adjusted neighbours, as running sums over the months of its record."""
+
+    def __init__(self, own: dict, neighbours: Sequence[dict]):
+        span = np.arange(own["years"][0], own["years"][-1] + 1)
+        self._months = np.arange(span[0] * 12, span[-1] * 12 + 12)
+        differences = np.stack([(_over(span, own) - _over(span, near)).ravel() for near in neighbours])
+        for difference, near in zip(differences, neighbours):
+            for step in near["steps"]:
+                difference[self._months < step["month_no"]] -= step["shift"]
+        self._noise = _yearly_noise(differences.reshape(len(neighbours), len(span), 12))
+        self._running = [
+            np.pad(np.cumsum(addends, axis=1), ((0, 0), (1, 0)))
+            for addends in (np.nan_to_num(differences), ~np.isnan(differences))
+        ]
+
+    def steps(self, min_score: float) -> list[dict]:
+        """Cut the record at its clearest step until none is left, then undo cuts that later ones made needless."""
+        cuts = np.array([0, len(self._months)])
+        while True:
+            uncut = np.delete(np.arange(cuts[-1] + 1), cuts)
+            _, scores = self._test(uncut, cuts)
+            if scores.max() < min_score:
+                break
+            cuts = np.union1d(cuts, uncut[scores.argmax()])
+
+        while len(inner := cuts[1:-1]):
+            shifts, scores = self._test(inner, cuts)
+            if scores.min() >= min_score:
+                found = zip(self._months[inner], _median(shifts, MIN_NEIGHBOURS), scores)
+                return [{"month_no": month_no, "shift": shift, "score": score} for month_no, shift, score in found]
+            cuts = np.delete(cuts, 1 + scores.argmin())
+        return []
+
+    def _test(self, at: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For a step at each position: every neighbour's shift, and their median score. No side crosses a cut."""
+        start = np.maximum(at - SIDE_MONTHS, cuts[np.searchsorted(cuts, at) - 1])
+        end = np.minimum(at + SIDE_MONTHS, cuts[np.searchsorted(cuts, at, side="right")])
+        sums, counts = (np.diff(running[:, [start, at, end]], axis=1) for running in self._running)
+        counts = np.where(counts >= MIN_SIDE_MONTHS, counts, np.nan)
+        shifts = np.diff(sums / counts, axis=1)[:, 0]
+        scores = shifts / (self._noise[:, None] * np.sqrt((12 / counts).sum(axis=1)))
+        return shifts, np.nan_to_num(np.abs(_median(scores, MIN_NEIGHBOURS)))
 
 
 def _over(span: np.ndarray, record: dict) -> np.ndarray:
@@ -151,7 +163,7 @@ def _yearly_noise(differences: np.ndarray) -> np.ndarray:
     """
     months = (~np.isnan(differences)).sum(axis=2)
     yearly = np.nansum(differences, axis=2) / np.where(months >= 6, months, np.nan)
-    return np.maximum(_median(np.abs(np.diff(yearly)).T, 5) * 1.4826 / np.sqrt(2), MIN_YEARLY_NOISE)
+    return np.maximum(_median(np.abs(np.diff(yearly)).T, 5) * MAD_TO_SIGMA / np.sqrt(2), MIN_YEARLY_NOISE)
 
 
 def _median(values: np.ndarray, min_count: int) -> np.ndarray:

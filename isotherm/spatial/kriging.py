@@ -125,7 +125,8 @@ def learn_covariance(cells: DataFrame, degrees: int) -> CovarianceModel:
 
 def _learn_spread(cells: DataFrame, degrees: int) -> LatitudeSpread:
     square, polarity = F.col("anomaly") ** 2, F.sin(F.radians(F.col("cell_lat") + degrees / 2)) ** 2
-    mean, base, rise = cells.agg(F.avg(square), F.regr_intercept(square, polarity), F.regr_slope(square, polarity)).first()
+    line = cells.agg(F.avg(square), F.regr_intercept(square, polarity), F.regr_slope(square, polarity))
+    mean, base, rise = line.first()
     return LatitudeSpread(base / mean, (base + rise) / mean) if mean and rise else LatitudeSpread()
 
 

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import is_finite
+from isotherm.functions.numeric import array_sum, is_finite
 from isotherm.functions.periods import decade_of, month_bit, month_start
 from isotherm.operators.lookup import lookup
-from isotherm.operators.series import dated_finite, month_rows, year_rows
+from isotherm.operators.series import dated_finite, month_rows, of_month, year_rows
 from isotherm.operators.totals import Grain, all_grains, statistics, total_aggregates, totals_at, yearly_totals
 from isotherm.sources.dataset import city_temps, country_temps
 
@@ -76,20 +76,40 @@ def weighted_year_means(readings: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _trailing_total(name: str, term: str, years: int) -> Column:
+    """For year rows: per month, the total of a SQL ``term`` over the ``12 * years`` months that end with it.
+
+    Those are this year so far, the whole years before it, and the rest of the year before those. Windows over
+    years thus replace a window over months, which would add up its whole span anew for every row.
+    """
+
+    def total(months: range) -> str:
+        return " + ".join(term.format(i=i) for i in months) or "0"
+
+    def earlier(months: range, first: int, last: int) -> str:
+        span = f"PARTITION BY {name} ORDER BY year RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
+        return f"nvl(sum({total(months)}) OVER ({span}), 0)" if first >= last else "0"
+
+    whole_years = earlier(range(12), years - 1, 1)
+    totals = (f"{total(range(m))} + {whole_years} + {earlier(range(m, 12), years, years)}" for m in range(1, 13))
+    return F.array(*map(F.expr, totals))
+
+
 def moving_averages(readings: DataFrame, name: str, min_decade_months: int = 108) -> DataFrame:
     """Each month value with the trailing means of 12 months (needing all) and of 120 months.
 
     Spans are measured on the calendar, so missing months do not pull earlier ones in.
     """
-    series = Window.partitionBy(name).orderBy("month_no")
-    year, decade = series.rangeBetween(-11, 0), series.rangeBetween(-119, 0)
-    return month_rows(year_rows(readings, [name]).repartition(name)).select(
+    terms = {"sum": "nvl(temps[{i}], 0)", "count": "nvl2(temps[{i}], 1, 0)"}
+    totals = {f"{kind}_{12 * years}": _trailing_total(name, terms[kind], years) for kind in terms for years in (1, 10)}
+    months_120 = of_month("count_120").cast("int")
+    return month_rows(year_rows(readings, [name]).withColumns(totals)).select(
         name,
         month_start(F.col("month_no")).alias("month_start"),
         F.col("temp").alias("avgtemp"),
-        F.when(F.count("*").over(year) == 12, F.avg("temp").over(year)).alias("avg_12"),
-        F.count("*").over(decade).cast("int").alias("months_120"),
-        F.when(F.count("*").over(decade) >= min_decade_months, F.avg("temp").over(decade)).alias("avg_120"),
+        F.when(of_month("count_12") == 12, of_month("sum_12") / 12).alias("avg_12"),
+        months_120.alias("months_120"),
+        F.when(months_120 >= min_decade_months, of_month("sum_120") / months_120).alias("avg_120"),
     )
 
 
@@ -99,9 +119,8 @@ def compare_with_country(city_readings: DataFrame, country_readings: DataFrame)
     countries = year_rows(country_readings, ["country"]).select("country", "year", F.col("temps").alias("theirs"))
     shared = F.filter(F.arrays_zip("temps", "theirs"), lambda pair: F.isnotnull(pair.temps + pair.theirs))
 
-    def mean(side: str):
-        total = F.aggregate(f"shared.{side}", F.lit(0.0), lambda so_far, temp: so_far + temp)
-        return F.try_divide(total, F.array_size("shared"))
+    def mean(side: str) -> Column:
+        return F.try_divide(array_sum(f"shared.{side}"), F.array_size("shared"))
 
     return (
         lookup(cities, countries, ["country", "year"], "left")
