@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import coordinates
-from isotherm.functions.numeric import is_finite
+from isotherm.functions.numeric import array_sum, is_finite
 from isotherm.functions.periods import month_bit, month_number, month_start
 from isotherm.operators.series import calendar_statistic, month_gaps, month_rows, of_month, year_rows
 from isotherm.schema import CITY, COUNTRY, SITE, Entity
@@ -94,6 +94,26 @@ def fill_short_gaps(readings: DataFrame, max_months: int = 3) -> DataFrame:
     )
 
 
+def estimate_season_bias(readings: DataFrame, name: str) -> DataFrame:
+    """The years that lack months, with the ``bias`` that this alone puts into their mean.
+
+    A year with only its summer measured looks hot. The bias is the usual mean of the months present minus that
+    of all twelve; it is null if the name lacks a calendar month in every year.
+    """
+    years = year_rows(readings, [name]).withColumn("usual", calendar_statistic([name]))
+    bias = F.avg(of_month("usual") - array_sum("usual") / 12)
+    return (
+        month_rows(years.where(F.exists("temps", F.isnull)))
+        .groupBy(name, "year")
+        .agg(
+            F.count("*").cast("int").alias("months"),
+            F.avg("temp").alias("avgtemp"),
+            bias.alias("bias"),
+            (F.avg("temp") - bias).alias("full_year_avgtemp"),
+        )
+    )
+
+
 def excluded_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows, years and names of cities and countries that the result tables silently lose."""
     cities = account_for_exclusions(city_temps(spark, data_dir), CITY)
@@ -113,3 +133,8 @@ def site_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of up to three months in each site's series."""
     return fill_short_gaps(city_temps(spark, data_dir))
+
+
+def incomplete_year_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which yearly city means are too warm or too cold because months are missing, and by how much."""
+    return estimate_season_bias(city_temps(spark, data_dir), "city")

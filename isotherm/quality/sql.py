@@ -1,6 +1,7 @@
 """What the quality checks return, as DuckDB statements for the tests to compare with."""
 
-from isotherm.operators.sql import COORDINATES, DATED_FINITE, SITE, annual, months, same_site, site_of
+from isotherm.operators.sql import COORDINATES, DATED_FINITE, SITE, STATISTICS, YEAR, annual, months, same_site, site_of
+from isotherm.plans.sql import WINNING_MESSAGES
 
 EXCLUDED_READINGS_REPORT = " UNION ALL ".join(
     f"""SELECT '{entity}' AS entity, {entity} AS name, count(*) AS row_count,
@@ -45,6 +46,16 @@ SELECT {site_of("m")}, missing_month AS month_start, (span - 1)::INT AS gap_mont
 FROM missing m JOIN usual u ON {same_site("m", "u")} AND u.month = month(missing_month)
 """
 
+INCOMPLETE_YEAR_BIAS = f"""
+WITH month_values AS (FROM {months(keys="city")}),
+usual AS (SELECT city, month, avg(value) AS usual FROM month_values GROUP BY ALL),
+usual_year AS (SELECT city, if(count(*) = 12, avg(usual), NULL) AS usual_year FROM usual GROUP BY city)
+SELECT city, year, count(*)::INT AS months, avg(value) AS avgtemp, avg(usual) - usual_year AS bias,
+    usual_year + avg(value - usual) AS full_year_avgtemp
+FROM month_values JOIN usual USING (city, month) JOIN usual_year USING (city)
+GROUP BY city, year, usual_year HAVING count(*) < 12
+"""
+
 SHARED_CITY_NAMES = f"""
 WITH finite AS (FROM city_temps WHERE isfinite(avg_temp)),
 names AS (
@@ -76,23 +87,91 @@ WINDOW reading AS (PARTITION BY {SITE}, dt)
 QUALIFY row_number() OVER (reading ORDER BY avg_temp IS NULL, avg_temp_uncertainty NULLS LAST, avg_temp) = 1
 """
 
-READING_OUTLIERS = f"""
-WITH centred AS (
-    SELECT *, median(avg_temp) OVER (PARTITION BY {SITE}, month(dt)) AS median_temp
-    FROM city_temps WHERE {DATED_FINITE})
-SELECT {SITE}, dt, avg_temp, median_temp,
-    (avg_temp - median_temp) / (1.4826 * nullif(median(abs(avg_temp - median_temp)) OVER calendar, 0)) AS score
-FROM centred WINDOW calendar AS (PARTITION BY {SITE}, month(dt))
-QUALIFY count(*) OVER calendar >= 20 AND round(abs(score), 6) > 5
+
+def _outliers(table: str) -> str:
+    return f"""
+    WITH centred AS (
+        SELECT *, median(avg_temp) OVER (PARTITION BY {SITE}, month(dt)) AS median_temp
+        FROM {table} WHERE {DATED_FINITE})
+    SELECT {SITE}, dt, avg_temp, median_temp,
+        (avg_temp - median_temp) / (1.4826 * nullif(median(abs(avg_temp - median_temp)) OVER calendar, 0)) AS score
+    FROM centred WINDOW calendar AS (PARTITION BY {SITE}, month(dt))
+    QUALIFY count(*) OVER calendar >= 20 AND round(abs(score), 6) > 5"""
+
+
+def _repairs(table: str) -> str:
+    return f"""
+    SELECT {SITE}, dt, avg_temp, median_temp,
+        CASE WHEN least(if_fahrenheit, if_flipped) > 3 THEN 'unexplained'
+            WHEN if_fahrenheit <= if_flipped THEN 'fahrenheit' ELSE 'flipped_sign' END AS cause,
+        CASE cause WHEN 'fahrenheit' THEN celsius WHEN 'flipped_sign' THEN -avg_temp END AS repaired_temp
+    FROM (
+        SELECT *, (avg_temp - median_temp) / score AS sigma, (avg_temp - 32) * 5 / 9 AS celsius,
+            round(abs(celsius - median_temp) / sigma, 6) AS if_fahrenheit,
+            round(abs(avg_temp + median_temp) / sigma, 6) AS if_flipped
+        FROM ({_outliers(table)}))"""
+
+
+def _stuck_runs(table: str) -> str:
+    return f"""
+    SELECT {SITE}, min(month_start) AS first_month, max(month_start) AS last_month, count(*)::INT AS months,
+        stuck_temp
+    FROM (
+        SELECT *, round(value, 6) AS stuck_temp,
+            month_no - row_number() OVER (PARTITION BY {SITE}, stuck_temp ORDER BY month_no) AS run
+        FROM {months(table)})
+    GROUP BY {SITE}, stuck_temp, run HAVING count(*) >= 4"""
+
+
+READING_OUTLIERS = _outliers("city_temps")
+OUTLIER_REPAIRS = _repairs("city_temps")
+STUCK_VALUE_RUNS = _stuck_runs("city_temps")
+
+SITE_ALIASES = f"""
+WITH sites AS (
+    SELECT {SITE}, count(*) AS row_count, {COORDINATES},
+        nfc_normalize(lower(trim(city, ' '))) AS city_key, nfc_normalize(lower(trim(country, ' '))) AS country_key
+    FROM city_temps GROUP BY {SITE}),
+places AS (
+    FROM sites WHERE city_key != '' AND country_key != '' AND lat + lon IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY city_key, country_key, lat, lon ORDER BY row_count DESC, {SITE}) = 1)
+SELECT {site_of("s")}, {site_of("p", "main_")},
+    CASE WHEN '' IN (s.city_key, s.country_key) THEN 'name_missing'
+        WHEN s.lat + s.lon IS NULL THEN 'coordinates_spoiled' ELSE 'respelled' END AS reason,
+    s.row_count
+FROM sites s JOIN places p
+    ON s.city_key IN ('', p.city_key) AND s.country_key IN ('', p.country_key)
+    AND coalesce(s.lat = p.lat, true) AND coalesce(s.lon = p.lon, true)
+WHERE '' NOT IN (s.city_key, s.country_key) OR s.lat + s.lon IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY s.city, s.country, s.latitude, s.longitude) = 1
+    AND NOT ({same_site("s", "p")})
 """
 
-STUCK_VALUE_RUNS = f"""
-SELECT {SITE}, min(month_start) AS first_month, max(month_start) AS last_month, count(*)::INT AS months, stuck_temp
-FROM (
-    SELECT *, round(value, 6) AS stuck_temp,
-        month_no - row_number() OVER (PARTITION BY {SITE}, stuck_temp ORDER BY month_no) AS run
-    FROM {months()})
-GROUP BY {SITE}, stuck_temp, run HAVING count(*) >= 4
+CLEANED_CITY_READINGS = f"""
+WITH merged AS (
+    SELECT dt, avg_temp, avg_temp_uncertainty, coalesce(main_city, r.city) AS city,
+        coalesce(main_country, r.country) AS country, coalesce(main_latitude, r.latitude) AS latitude,
+        coalesce(main_longitude, r.longitude) AS longitude
+    FROM city_temps r LEFT JOIN ({SITE_ALIASES}) a ON {same_site("r", "a")}),
+flagged AS (
+    SELECT r.*, r.avg_temp AS raw_temp, if(stuck_temp IS NULL, repaired_temp, NULL) AS repaired,
+        CASE WHEN r.avg_temp IS NULL THEN NULL WHEN repaired IS NOT NULL THEN cause
+            WHEN r.avg_temp NOT BETWEEN -90 AND 60 THEN 'impossible' WHEN stuck_temp IS NOT NULL THEN 'stuck'
+            ELSE cause END AS flag
+    FROM merged r
+    LEFT JOIN (SELECT DISTINCT * FROM ({_repairs("merged")})) o
+        ON {same_site("r", "o")} AND r.dt = o.dt AND r.avg_temp = o.avg_temp
+    LEFT JOIN ({_stuck_runs("merged")}) s
+        ON {same_site("r", "s")} AND r.dt > last_day(first_month) AND r.dt <= last_day(last_month))
+SELECT * EXCLUDE (repaired) REPLACE (if(flag IS NULL, raw_temp, repaired) AS avg_temp) FROM flagged
+"""
+
+CITY_CLEANING_EFFECT = f"""
+SELECT city, count(*) AS readings, count(*) FILTER (flag IN ('fahrenheit', 'flipped_sign')) AS repaired,
+    count(*) FILTER (flag IN ('impossible', 'stuck', 'unexplained')) AS removed,
+    avg(reported) AS raw_avgtemp, max(reported) AS raw_maxtemp, min(reported) AS raw_mintemp, {STATISTICS}
+FROM (SELECT *, if(isfinite(raw_temp), raw_temp, NULL) AS reported FROM ({CLEANED_CITY_READINGS}))
+WHERE raw_temp IS NOT NULL GROUP BY city
 """
 
 SITE_BREAKPOINTS = f"""
@@ -107,3 +186,18 @@ SELECT * EXCLUDE (earlier), shift * shift * earlier * (years - earlier) / years
 FROM splits WHERE years >= 30 AND earlier BETWEEN 10 AND years - 10
 QUALIFY row_number() OVER (PARTITION BY {SITE} ORDER BY round(score, 6) DESC, break_year) = 1
 """
+
+FEED_REVISION_SUMMARY = f"""
+WITH first_reports AS (
+    FROM city_feed WHERE kind = 'new'
+    QUALIFY row_number() OVER (PARTITION BY {SITE}, dt ORDER BY sent_at, msg_id) = 1),
+outcomes AS (
+    SELECT f.country, f.dt, (epoch_us(w.sent_at) - epoch_us(f.sent_at)) / 86400e6 AS days,
+        CASE WHEN w.msg_id = f.msg_id THEN 'kept' WHEN w.kind = 'withdrawn' THEN w.kind ELSE 'replaced' END AS outcome,
+        if(outcome = 'replaced' AND isfinite(w.avg_temp - f.avg_temp), w.avg_temp - f.avg_temp, NULL) AS change
+    FROM first_reports f JOIN {WINNING_MESSAGES} w ON {same_site("f", "w")} AND f.dt = w.dt)
+SELECT country, {YEAR} AS year, count(*) AS readings, count(*) FILTER (outcome = 'replaced') AS replaced,
+    count(*) FILTER (outcome = 'withdrawn') AS withdrawn, avg(change) AS mean_change,
+    max(abs(change)) AS largest_change, avg(days) FILTER (outcome != 'kept') AS mean_days_to_final
+FROM outcomes GROUP BY ALL
+"""

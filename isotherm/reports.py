@@ -3,7 +3,7 @@
 from isotherm.climate import anomalies, records, trends
 from isotherm.models import country_series, forecast, impute, patterns, seasonal, twins, zones
 from isotherm.plans import result_tables, validation
-from isotherm.quality import breakpoints, coverage, names, suspect_readings
+from isotherm.quality import aliases, breakpoints, cleaning, coverage, names, revisions, suspect_readings
 from isotherm.spatial import clusters, homogenise, infill, kriging, nearest
 from isotherm.summaries import distributions, extremes, network_size, periods, sampling
 
@@ -27,6 +27,12 @@ REPORTS = {
         suspect_readings.reading_outliers,
         suspect_readings.stuck_value_runs,
         breakpoints.site_breakpoints,
+        coverage.incomplete_year_bias,
+        aliases.site_aliases,
+        cleaning.outlier_repairs,
+        cleaning.cleaned_city_readings,
+        cleaning.city_cleaning_effect,
+        revisions.feed_revision_summary,
         periods.city_all_grains,
         periods.country_all_grains,
         periods.city_seasons,
