@@ -20,7 +20,8 @@ FEED_START = datetime(2021, 1, 1, tzinfo=UTC)
 def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows with the columns of one of the dataset's tables, in several partitions."""
     schema = SCHEMAS[table]
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).repartition(4)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).repartition(4)
 
 
 def site_at(name: str, lat: float, lon: float, country: str = "Norland") -> tuple[str, str, str, str]:

@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def rows_of(data_dir: str, statement: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Rows sorted by their exact columns first, and instants without their time zone label."""
     table = pa.table(
@@ -62,3 +68,9 @@ def assert_same_rows(result: DataFrame, expected: DataFrame | Iterable[tuple], t
         rows = [dict(zip(result.columns, row, strict=True)) for row in expected]
         table = pa.Table.from_pylist(rows, pa.schema([field.with_nullable(True) for field in actual.schema]))
     assert_same_table(actual, table, tolerance)
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()

@@ -17,7 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "isotherm-tests",
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it does on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

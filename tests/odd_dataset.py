@@ -155,7 +155,8 @@ def write_odd_dataset(folder: Path) -> str:
         row for site in SITES for row in _series(rng, site, rng.choice([1895, 1940, 1972]), rng.choice([1995, 2020]))
     ]
     cities += _series(rng, ("Early", "Isles", "12.00N", "100.00E"), 1695, 1710)
-    cities += [(date(1950 + n // 12, n % 12 + 1, 1), 10.1, 0.5, "Flat", "Norland", "47.00N", "9.00E") for n in range(600)]
+    flat = ("Flat", "Norland", "47.00N", "9.00E")
+    cities += [(date(1950 + n // 12, n % 12 + 1, 1), 10.1, 0.5, *flat) for n in range(600)]
     cities += [
         (date(1900, 1, 1), -0.0, None, "Once", "Isles", "1.00N", "1.00E"),
         (date(1999, 12, 31), None, None, "Only nulls", "Isles", "2.00N", "1.00E"),

@@ -28,7 +28,8 @@ def test_etl_then_export(run, tmp_path):
 def test_etl_into_a_database_with_credentials_from_a_file(spark, run, tmp_path):
     write_file(tmp_path / "jdbc.toml", 'user = "loader"', 'password = "made-up"')
     with embedded_database(spark) as embedded:
-        run(f"etl --cities ~/cities.csv --countries ~/countries.csv --jdbc-url {embedded._url} --jdbc-properties ~/jdbc.toml")
+        database = f"--jdbc-url {embedded._url} --jdbc-properties ~/jdbc.toml"
+        run(f"etl --cities ~/cities.csv --countries ~/countries.csv {database}")
         stored = Database(spark, embedded._url, {"user": "loader"}).read("countries_century")
         assert_same_rows(stored, [("X", 21, 2.0, 2.0, 2.0)])
 

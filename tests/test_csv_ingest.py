@@ -83,6 +83,12 @@ def test_compressed_files_with_byte_order_mark_and_windows_line_ends(spark, tmp_
     assert_same_rows(ingest_csv(spark, str(path), COUNTRY, quarantine, strict=True), [(JANUARY, 1.0, None, "X")])
 
 
+def test_a_named_line_end_keeps_other_line_breaks_inside_their_cell(spark, tmp_path, quarantine):
+    write_file(tmp_path / "in" / "2000" / "a.csv", f"{COUNTRY_HEADER}\r", '2000-01-01,1,,"Upper\nNorland"\r')
+    records = ingest_csv(spark, str(tmp_path / "in"), COUNTRY, quarantine, line_end="\r\n")
+    assert_same_rows(records, [(JANUARY, 1.0, None, "Upper\nNorland")])
+
+
 def test_files_that_are_read_in_many_blocks_keep_their_headers_and_line_numbers(spark, tmp_path):
     files = {
         name: [f"{name},temp" if number % 7 == 0 else f"2000-01-01,{number},,X" for number in range(length)]
@@ -135,5 +141,7 @@ def test_a_refused_file_leaves_no_record_and_hinders_no_other(spark, tmp_path):
     write_file(tmp_path / "in/c.csv", COUNTRY_HEADER)
     target = ParquetTarget(spark, str(tmp_path / "out"))
     report = load_whole_files(read_numbered_lines(spark, str(tmp_path / "in")), COUNTRY, target)
-    assert [row[2:] for row in sorted(report.collect())] == [(2, 0, None, True, 2), (2, 1, 3, False, 0), (0, 0, None, True, 0)]
-    assert_same_rows(target.read("country_records").drop("file_id"), [(JANUARY, 1.0, None, "X"), (None, 2.0, None, "Y")])
+    outcomes = [row[2:] for row in sorted(report.collect())]
+    assert outcomes == [(2, 0, None, True, 2), (2, 1, 3, False, 0), (0, 0, None, True, 0)]
+    loaded = target.read("country_records").drop("file_id")
+    assert_same_rows(loaded, [(JANUARY, 1.0, None, "X"), (None, 2.0, None, "Y")])

@@ -13,15 +13,12 @@ from isotherm.summaries.distributions import ESTIMATED_FRACTIONS, approx_city_qu
 from isotherm.summaries.network_size import approx_reporting_sites, estimate_reporting_sites, yearly_site_sketches
 from isotherm.summaries.sampling import sample_by_stratum, stratified_reading_sample
 from tests.builders import frame
-from tests.comparison import assert_same_rows, run_sql
-
-
-def rows_of(data_dir: str, statement: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+from tests.comparison import assert_same_rows, rows_of
 
 
 def test_estimated_quantiles_are_own_values_near_their_rank(spark, data_dir):
-    exact = dict(rows_of(data_dir, "SELECT city, list(avg_temp ORDER BY avg_temp) FROM city_temps WHERE isfinite(avg_temp) GROUP BY city"))
+    statement = "SELECT city, list(avg_temp ORDER BY avg_temp) FROM city_temps WHERE isfinite(avg_temp) GROUP BY city"
+    exact = dict(rows_of(data_dir, statement))
     estimates = approx_city_quantiles(spark, data_dir).collect()
     assert {row.city: row.readings for row in estimates} == {city: len(values) for city, values in exact.items()}
     for row in estimates:
@@ -38,13 +35,18 @@ def test_estimated_site_counts_are_close_at_every_grain(spark, data_dir):
         for grain, period in {"year": YEAR, "century": CENTURY, "whole_period": "NULL"}.items()
     )
     exact = {row[:3]: row[3] for row in rows_of(data_dir, statement)}
-    assert {row[:3]: row.sites for row in approx_reporting_sites(spark, data_dir).collect()} == pytest.approx(exact, rel=0.02)
+    estimates = {row[:3]: row.sites for row in approx_reporting_sites(spark, data_dir).collect()}
+    assert estimates == pytest.approx(exact, rel=0.02)
 
 
 def test_sketches_stay_small_and_accurate_for_many_sites(spark):
     readings = spark.range(300_000).selectExpr(
         "explode(array(DATE'1999-01-01', if(id < 100000, DATE'2000-01-01', NULL))) AS dt",
-        "1D AS avg_temp", "string(id) AS city", "'X' AS country", "'1N' AS latitude", "'1E' AS longitude",
+        "1D AS avg_temp",
+        "string(id) AS city",
+        "'X' AS country",
+        "'1N' AS latitude",
+        "'1E' AS longitude",
     )
     sketches = yearly_site_sketches(readings)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
@@ -54,7 +56,8 @@ def test_sketches_stay_small_and_accurate_for_many_sites(spark):
 
 def test_the_sample_is_drawn_from_each_stratum_and_represents_it(spark, data_dir):
     population, drawn = defaultdict(list), defaultdict(list)
-    for row in rows_of(data_dir, f"SELECT country, {CENTURY}, city, latitude, longitude, dt, avg_temp FROM city_temps WHERE {DATED_FINITE}"):
+    columns = f"country, {CENTURY}, city, latitude, longitude, dt, avg_temp"
+    for row in rows_of(data_dir, f"SELECT {columns} FROM city_temps WHERE {DATED_FINITE}"):
         population[row[:2]].append(row)
     for row in stratified_reading_sample(spark, data_dir).collect():
         drawn[row[:2]].append(row)

@@ -22,7 +22,8 @@ def test_a_century_starts_in_the_year_that_ends_in_two_zeros(spark):
 
 
 def test_periods_extend_both_ways_from_the_year_they_are_aligned_with(spark):
-    assert_maps(spark, lambda year: period_start(year, 30, 1961), "int", {1930: 1901, 1960: 1931, 1961: 1961, 1991: 1991})
+    starts = {1930: 1901, 1960: 1931, 1961: 1961, 1991: 1991}
+    assert_maps(spark, lambda year: period_start(year, 30, 1961), "int", starts)
 
 
 def test_month_numbers_lead_back_to_the_first_of_the_month(spark):

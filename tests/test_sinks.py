@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,23 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.withColumn("avgtemp", F.when(F.col("city") == "c", F.raise_error(F.lit("made up"))).otherwise(0.0))
 
 
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The rows, from tasks that die after handing on all of them and succeed at their second attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def test_tasks_that_are_lost_while_writing_leave_no_extra_rows(table, rows):
+    many = FIRST * 10_000
+    table.write(lost_once(rows(many).coalesce(2)))
+    assert_same_rows(table.read(), many)
+
+
 def test_replace_and_append_keep_earlier_versions_readable(table, rows):
     table.write(rows(FIRST))
     table.write(rows(FIRST[:1]).select("avgtemp", "century", "city"), "append")

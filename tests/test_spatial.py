@@ -66,7 +66,11 @@ def test_components_follow_long_chains(spark):
 
 def test_homogenisation_removes_planted_steps_and_keeps_the_shared_climate(spark):
     rng, years = np.random.default_rng(8), range(1940, 2000)
-    weather = {(y, m): season(m) + rng.normal() + 0.02 * (y - 1940) + 1.5 * (y >= 1980) for y in years for m in range(1, 13)}
+    weather = {
+        (year, month): season(month) + rng.normal() + 0.02 * (year - 1940) + 1.5 * (year >= 1980)
+        for year in years
+        for month in range(1, 13)
+    }
     planted = {"s0": [((1970, 7), 2.0)], "s1": [((1955, 1), -1.5), ((1985, 3), 2.5)], "s2": [((1970, 7), -1.2)]}
 
     def series(name: str) -> list[tuple]:
@@ -92,6 +96,19 @@ def test_homogenisation_removes_planted_steps_and_keeps_the_shared_climate(spark
     assert adjustments["s0", None] == adjustments["s5", date(1960, 1, 1)] == 0
 
 
+def test_any_number_of_steps_is_found_even_a_few_years_apart(spark):
+    rng, years = np.random.default_rng(9), range(1920, 2000)
+
+    def series(name: str, move: float) -> list[tuple]:
+        site = site_at(name, 50 + rng.random(), 10 + rng.random())
+        return monthly(site, years, lambda year, month: season(month) + move * (year // 5 % 2) + rng.normal(0, 0.3))
+
+    rows = series("restless", 2.0) + [row for number in range(6) for row in series(f"s{number}", 0.0)]
+    (found,) = find_steps(frame(spark, "city_temps", rows)).collect()
+    assert [step.month_no for step in found.steps] == pytest.approx([year * 12 for year in years[5::5]], abs=2)
+    assert [step.shift for step in found.steps] == pytest.approx([2, -2] * 7 + [2], abs=0.25)
+
+
 def test_homogenisation_keeps_every_reading(spark, data_dir):
     adjusted = homogenised_series(spark, data_dir)
     assert_same_rows(adjusted.select(*CITY.columns), city_temps(spark, data_dir))
@@ -102,7 +119,8 @@ def test_kriging_predicts_held_out_cells_within_its_stated_uncertainty(spark, sa
     cells = monthly_cell_means(city_temps(spark, sample_dir), 10).where("year >= 1950")
     hidden = F.xxhash64("cell_lat", "cell_lon") > 2**62
     model = learn_covariance(cells.where(~hidden), 10)
-    field = krige(cells.where(~hidden), model, 10).withColumn("month_no", F.expr("year(month_start) * 12 + month(month_start) - 1"))
+    month_no = F.expr("year(month_start) * 12 + month(month_start) - 1")
+    field = krige(cells.where(~hidden), model, 10).withColumn("month_no", month_no)
     truth = cells.where(hidden).withColumnRenamed("anomaly", "truth")
     checked = truth.join(field, ["month_no", "cell_lat", "cell_lon"]).toPandas()
     error = checked["anomaly"] - checked["truth"]
@@ -116,10 +134,16 @@ def test_kriging_learns_a_known_covariance(spark):
     lat, lon = (axis.ravel() for axis in np.mgrid[-60:60:10, -180:180:20])
     phi, lam = np.radians(lat + 5), np.radians(lon + 5)
     centres = EARTH_RADIUS_KM * np.column_stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
-    covariance = 0.2 + np.exp(-((np.linalg.norm(centres[:, None] - centres, axis=2) / 3000) ** 1.5)) + 0.3 * np.eye(len(lat))
+    distances = np.linalg.norm(centres[:, None] - centres, axis=2)
+    covariance = 0.2 + np.exp(-((distances / 3000) ** 1.5)) + 0.3 * np.eye(len(lat))
     months = rng.multivariate_normal(np.zeros(len(lat)), covariance, 480)
-    rows = [(n // 12, n, int(a), int(b), float(x)) for n, month in enumerate(months) for a, b, x in zip(lat, lon, month)]
-    model = learn_covariance(spark.createDataFrame(rows, "year int, month_no int, cell_lat int, cell_lon int, anomaly double"), 10)
+    rows = [
+        (month_no // 12, month_no, *cell)
+        for month_no, anomalies in enumerate(months)
+        for cell in zip(lat.tolist(), lon.tolist(), anomalies.tolist())
+    ]
+    cells = spark.createDataFrame(rows, "year int, month_no int, cell_lat int, cell_lon int, anomaly double")
+    model = learn_covariance(cells, 10)
     assert model.range_km == pytest.approx(3000, rel=0.15)
     assert (model.worldwide, model.regional, model.noise) == pytest.approx((0.2, 1.0, 0.3), abs=0.1)
 

@@ -8,14 +8,16 @@ from pathlib import Path
 import pytest
 
 from isotherm import settings
+from isotherm.cli import STREAMS
 from isotherm.operators.totals import Grain, statistics, totals_at
 from isotherm.sources.dataset import city_feed
+from isotherm.sources.streams import without_copies
 from isotherm.streaming.alerts import RecordAlerts
 from isotherm.streaming.current_readings import CurrentReadings
 from isotherm.streaming.monitoring import DailyFeedCounts, SilentSites
 from isotherm.streaming.statistics import CsvCenturyStatistics, FeedYearStatistics
 from tests.builders import ALDER, BIRCH, CITY_HEADER, FEED_START, frame, message, monthly, write_file
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.conftest import configured
 
 OLD, NEW = date(1950, 1, 1), date(2020, 12, 1)
@@ -46,6 +48,22 @@ def day(number: float):
     return FEED_START + timedelta(days=number)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_job_that_has_seen_no_file_has_no_rows(spark, tmp_path, name):
+    (tmp_path / "inbox").mkdir()
+    extra = {"archive": frame(spark, "city_temps", [])} if STREAMS[name] is RecordAlerts else {}
+    job = STREAMS[name](spark, str(tmp_path / "inbox"), str(tmp_path / "home"), **extra)
+    job.catch_up()
+    assert job.read().isEmpty()
+
+
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+    flood = spark.range(300_000, numPartitions=4).selectExpr("if(id < 1000, id, 0) AS msg_id")
+    plan = physical_plan(without_copies(flood))
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+    assert_same_rows(without_copies(flood), [(msg_id,) for msg_id in range(1000)])
+
+
 def test_csv_files_are_counted_and_quarantined_once(spark, tmp_path):
     job = CsvCenturyStatistics(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
     # The malformed number is made up for the test.
@@ -75,8 +93,18 @@ def test_a_backlog_in_many_batches_gives_the_batch_result(spark, odd_dir, tmp_pa
 
 
 def test_current_readings_ignore_messages_that_were_beaten_before_they_arrived(deliver):
-    deliver(CurrentReadings, message(5, 9, "revised", NEW, 2.0), message(6, 9, "withdrawn", OLD, None), message(1, 1, "new", OLD, 1.0, BIRCH))
-    result = deliver(CurrentReadings, message(2, 2, "new", NEW, 1.0), message(3, 2, "new", OLD, 1.0), message(7, 9, "withdrawn", OLD, None, BIRCH))
+    deliver(
+        CurrentReadings,
+        message(5, 9, "revised", NEW, 2.0),
+        message(6, 9, "withdrawn", OLD, None),
+        message(1, 1, "new", OLD, 1.0, BIRCH),
+    )
+    result = deliver(
+        CurrentReadings,
+        message(2, 2, "new", NEW, 1.0),
+        message(3, 2, "new", OLD, 1.0),
+        message(7, 9, "withdrawn", OLD, None, BIRCH),
+    )
     assert_same_rows(result, [(*ALDER, NEW, 2.0, None, 5, day(9))])
 
 
@@ -84,8 +112,15 @@ def test_daily_counts_go_by_the_utc_day_of_sending(deliver):
     on_time, late = date(2021, 1, 1) - timedelta(days=90), date(2021, 1, 1) - timedelta(days=91)
     first = message(1, 0.99, "new", on_time, 1.0)
     deliver(DailyFeedCounts, first, message(2, 400, "withdrawn", OLD, None))
-    result = deliver(DailyFeedCounts, first, message(3, 0, "new", late, None), message(4, 0.5, "new", None, 1.0), message(5, 0, "revised", OLD, 1.0))
-    assert_same_rows(result, [("Norland", date(2021, 1, 1), 4, 1, 0, 1, 2), ("Norland", day(400).date(), 1, 0, 1, 0, 0)])
+    result = deliver(
+        DailyFeedCounts,
+        first,
+        message(3, 0, "new", late, None),
+        message(4, 0.5, "new", None, 1.0),
+        message(5, 0, "revised", OLD, 1.0),
+    )
+    expected = [("Norland", date(2021, 1, 1), 4, 1, 0, 1, 2), ("Norland", day(400).date(), 1, 0, 1, 0, 0)]
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("large_archive", [False, True])
@@ -96,9 +131,22 @@ def test_alerts_are_written_once(spark, deliver, request, large_archive):
     readings += monthly(BIRCH, range(1962, 1991), lambda *_: 0.0)
     job = partial(RecordAlerts, archive=frame(spark, "city_temps", readings))
     high = message(1, 0, "new", NEW, 40.0)
-    deliver(job, high, message(2, 0, "new", NEW, 29.0), message(3, 0, "new", NEW, 40.0, BIRCH), message(4, 0, "new", NEW, math.inf))
-    result = deliver(job, high, message(5, 0, "new", NEW, 30.0), message(6, 0, "new", OLD, -0.5), message(7, 0, "revised", NEW, 50.0))
-    assert_same_rows(result.select("msg_id", "side", "record_temp"), [(1, "high", 29.0), (5, "high", 29.0), (6, "low", 0.0)])
+    deliver(
+        job,
+        high,
+        message(2, 0, "new", NEW, 29.0),
+        message(3, 0, "new", NEW, 40.0, BIRCH),
+        message(4, 0, "new", NEW, math.inf),
+    )
+    result = deliver(
+        job,
+        high,
+        message(5, 0, "new", NEW, 30.0),
+        message(6, 0, "new", OLD, -0.5),
+        message(7, 0, "revised", NEW, 50.0),
+    )
+    expected = [(1, "high", 29.0), (5, "high", 29.0), (6, "low", 0.0)]
+    assert_same_rows(result.select("msg_id", "side", "record_temp"), expected)
 
 
 def test_late_arrivals_shorten_split_and_remove_silences(deliver):

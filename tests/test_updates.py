@@ -26,7 +26,8 @@ def archive(spark):
 def test_a_late_message_neither_overwrites_nor_revives(spark, tmp_path, archive):
     store = ReadingStore(spark, str(tmp_path))
     store.start_from(archive)
-    store.merge(frame(spark, "city_feed", [message(5, 9, "revised", OLD, 3.0), message(6, 9, "withdrawn", OLD, None, BIRCH)]))
+    corrections = [message(5, 9, "revised", OLD, 3.0), message(6, 9, "withdrawn", OLD, None, BIRCH)]
+    store.merge(frame(spark, "city_feed", corrections))
     store.merge(frame(spark, "city_feed", [message(4, 9, "revised", OLD, 8.0), message(7, 8, "new", OLD, 8.0, BIRCH)]))
     expected = [(OLD, 3.0, "Alder", 5), (RECENT, 6.0, "Alder", None), (None, 7.0, "Alder", None)]
     assert_same_rows(store.read().select("dt", "avg_temp", "city", "msg_id"), expected)
