@@ -3,15 +3,17 @@
 import argparse
 import tomllib
 from collections.abc import Sequence
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.plans.archive import CenturyArchive
+from isotherm.plans.corrections import ReadingStore
 from isotherm.plans.etl import ingest_csv, run_etl
-from isotherm.plans.validation import quarantine_defects
+from isotherm.plans.validation import load_whole_files, quarantine_defects
 from isotherm.reports import REPORTS
-from isotherm.schema import CITY, COUNTRY
+from isotherm.schema import CITY, COUNTRY, FEED_SCHEMA, Entity
 from isotherm.session import build_session
 from isotherm.sinks.database import Database
 from isotherm.sinks.journal import Journal
@@ -19,6 +21,7 @@ from isotherm.sinks.modes import Mode
 from isotherm.sinks.stored_table import StoredTable
 from isotherm.sinks.targets import ParquetTarget, Target
 from isotherm.sources.csv_records import MalformedNumberError
+from isotherm.sources.dataset import readings_path
 from isotherm.sources.lines import read_numbered_lines
 from isotherm.streaming.alerts import RecordAlerts
 from isotherm.streaming.current_readings import CurrentReadings
@@ -41,11 +44,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = parser.parse_args(argv)
     if options.run is _stream and (STREAMS[options.job] is RecordAlerts) != bool(options.archive):
         parser.error("record-alerts, and only that job, needs --archive")
-    if options.run is _validate and not (options.cities or options.countries):
-        parser.error("validate needs --cities or --countries")
+    if "countries" in options and not _csv_inputs(options):
+        parser.error("name --cities, --countries or both")
+    if options.run is _etl and options.journal and options.mode == Mode.APPEND:
+        parser.error("a job with a --journal must replace its tables: appending could double rows")
     try:
         options.run(spark or build_session(), options)
-    except MalformedNumberError as error:
+    except (MalformedNumberError, FileNotFoundError) as error:
         parser.exit(1, f"isotherm: {error}\n")
 
 
@@ -69,6 +74,16 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--quarantine", help="folder for rejected lines; by default they go with the tables")
     etl.add_argument("--journal", help="folder that records finished tables, so that a rerun resumes")
 
+    ingest = command("ingest", _ingest)
+    _add_csv_inputs(ingest, "--cities", "--countries", required=False)
+    ingest.add_argument("--data", required=True, help="folder of the dataset, which must not hold these tables yet")
+    ingest.add_argument("--quarantine", required=True, help="folder for rejected lines")
+    ingest.add_argument("--strict", action="store_true", help="fail on a malformed number before writing readings")
+
+    load = command("load", _load)
+    _add_csv_inputs(load, "--cities", "--countries", required=False)
+    load.add_argument("--output", required=True, help="folder for the tables of records and verdicts")
+
     validate = command("validate", _validate)
     _add_csv_inputs(validate, "--cities", "--countries", required=False)
     validate.add_argument("--quarantine", required=True, help="folder for the table of defects")
@@ -79,6 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--quarantine", required=True, help="folder for rejected lines")
     archive.add_argument("--century", type=int, help="reload only this century")
 
+    correct = command("correct", _correct)
+    correct.add_argument("store", help="folder of the stored city readings")
+    correct.add_argument("--messages", nargs="+", required=True, metavar="PATH", help="Parquet files of the feed")
+    correct.add_argument("--archive", help="Parquet table of city readings that a new store starts from")
+    _add_result_options(correct)
+
     listing = "\n".join(f"  {name:28} {report.__doc__.splitlines()[0]}" for name, report in REPORTS.items())
     report = command("report", _report, epilog=f"reports:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
@@ -127,6 +148,15 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
     return Database(spark, options.jdbc_url, {key: str(value) for key, value in properties.items()})
 
 
+def _csv_inputs(options: argparse.Namespace) -> dict[Entity, list[str]]:
+    return {entity: paths for entity, paths in ((CITY, options.cities), (COUNTRY, options.countries)) if paths}
+
+
+def _numbered_lines(spark: SparkSession, options: argparse.Namespace) -> dict[Entity, DataFrame]:
+    line_end = LINE_ENDS[options.line_end]
+    return {entity: read_numbered_lines(spark, paths, line_end) for entity, paths in _csv_inputs(options).items()}
+
+
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn city and country CSV files into the six result tables."""
     run_etl(
@@ -142,11 +172,28 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn CSV files into the typed tables of a dataset, on which the reports run."""
+    quarantine, line_end = ParquetTarget(spark, options.quarantine), LINE_ENDS[options.line_end]
+    records = {
+        entity: ingest_csv(spark, paths, entity, quarantine, strict=options.strict, line_end=line_end)
+        for entity, paths in _csv_inputs(options).items()
+    }
+    for entity, rows in records.items():
+        rows.write.parquet(readings_path(options.data, entity))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load each CSV file wholly or not at all, and print how many were accepted."""
+    target = ParquetTarget(spark, options.output)
+    verdicts = [load_whole_files(lines, entity, target) for entity, lines in _numbered_lines(spark, options).items()]
+    target.write("file_verdicts", reduce(DataFrame.unionByName, verdicts))
+    target.read("file_verdicts").groupBy("entity", "accepted").count().orderBy("entity", "accepted").show()
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every defect of CSV files with its file and line number, and print how many there are."""
-    paths, line_end = {CITY: options.cities, COUNTRY: options.countries}, LINE_ENDS[options.line_end]
-    lines = {entity: read_numbered_lines(spark, files, line_end) for entity, files in paths.items() if files}
-    defects = quarantine_defects(spark, lines, ParquetTarget(spark, options.quarantine))
+    defects = quarantine_defects(spark, _numbered_lines(spark, options), ParquetTarget(spark, options.quarantine))
     defects.groupBy("entity", "defect").count().orderBy("entity", "defect").show()
 
 
@@ -162,6 +209,15 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     archive.describe().orderBy("century").show()
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge new, revised and withdrawn readings into stored city readings."""
+    store = ReadingStore(spark, options.store)
+    if options.archive and store.table.version == 0:
+        store.start_from(spark.read.parquet(options.archive))
+    store.merge(spark.read.schema(FEED_SCHEMA).parquet(*options.messages))
+    _deliver(store.read(), options)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one analysis on a dataset."""
     _deliver(REPORTS[options.name](spark, options.data), options)

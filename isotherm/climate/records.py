@@ -1,9 +1,9 @@
 """Months and spells that stand out in a site's own history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import comparable
+from isotherm.functions.numeric import exceeds
 from isotherm.operators.series import (
     BASE_PERIOD,
     MIN_BASE_YEARS,
@@ -18,11 +18,6 @@ from isotherm.schema import SITE
 from isotherm.sources.dataset import city_temps
 
 
-def _exceeds(value: Column, other: Column) -> Column:
-    """Greater at six decimals. The plain comparison comes first because it spares most of the rounding."""
-    return (value > other) & (comparable(value) > comparable(other))
-
-
 def count_records(readings: DataFrame, min_earlier_years: int = 30) -> DataFrame:
     """Per country and year, how many site-months lay above or below all earlier ones of that calendar month.
 
@@ -39,8 +34,8 @@ def count_records(readings: DataFrame, min_earlier_years: int = 30) -> DataFrame
         .groupBy("country", "year")
         .agg(
             F.count("*").alias("eligible_months"),
-            F.count_if(_exceeds(F.col("temp"), of_month("max_before"))).alias("record_highs"),
-            F.count_if(_exceeds(of_month("min_before"), F.col("temp"))).alias("record_lows"),
+            F.count_if(exceeds(F.col("temp"), of_month("max_before"))).alias("record_highs"),
+            F.count_if(exceeds(of_month("min_before"), F.col("temp"))).alias("record_lows"),
         )
     )
 
@@ -55,7 +50,7 @@ def find_warm_spells(readings: DataFrame, fraction: float = 0.9, min_months: int
     warm = (
         month_rows(year_rows(readings, SITE).withColumn("thresholds", thresholds))
         .withColumn("excess", F.col("temp") - of_month("thresholds"))
-        .where(_exceeds(F.col("excess"), F.lit(0.0)))
+        .where(exceeds(F.col("excess"), F.lit(0.0)))
     )
     return month_runs(warm, SITE, min_months, [F.max("excess").alias("peak_excess")])
 

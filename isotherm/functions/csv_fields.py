@@ -29,6 +29,13 @@ def count_fields(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
+def is_plainly_sound(line: Column, fields: int) -> Column:
+    """A quick test that nearly every sound line of so many ``fields`` passes, and no line with a defect does."""
+    date = r"[1-9]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    number, text = r"(?:-?\d++(?:\.\d++)?)", r'(?:[^,"]++|"[^"]++")'
+    return line.rlike(rf"\A{date},{number}?,{number}?,{text}" + f",{text}?" * (fields - 4) + r"\z")
+
+
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 

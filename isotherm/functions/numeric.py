@@ -21,6 +21,11 @@ def comparable(value: Column) -> Column:
     return F.round(value, 6)
 
 
+def exceeds(value: Column, other: Column) -> Column:
+    """Greater at six decimals. The plain comparison comes first because it spares most of the rounding."""
+    return (value > other) & (comparable(value) > comparable(other))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` held between two bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

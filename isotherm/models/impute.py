@@ -13,15 +13,20 @@ from isotherm.functions.geo import coordinates, map_cell
 from isotherm.functions.numeric import array_sum
 from isotherm.functions.periods import month_start
 from isotherm.operators.lookup import lookup
-from isotherm.operators.series import calendar_statistic, month_rows, of_month, per_month, year_rows
+from isotherm.operators.series import (
+    calendar_statistic,
+    month_rows,
+    of_month,
+    per_month,
+    plausible_departures,
+    year_rows,
+)
 from isotherm.schema import SITE
 from isotherm.scratch import checkpoint
 from isotherm.sources.dataset import city_temps
 
 MIN_BASELINE_YEARS = 10
 REGION_DEGREES = 18
-# A departure beyond this many degrees is a wrong reading and is not learned from.
-PLAUSIBLE_DEPARTURE = 10
 # Separate models are learned for 0, 1, 2 and this many or more other sites reporting in the region.
 FULL_SUPPORT = 3
 FEATURES = ("regional", "previous", "next", "previous_regional", "next_regional", "year_offset")
@@ -52,7 +57,6 @@ def impute_months(readings: DataFrame, held_out: str = "false") -> DataFrame:
 
 def _training_years(readings: DataFrame, held_out: str) -> DataFrame:
     """Year rows whose ``temps`` lack the held-out values, with their ``departures`` and ``region``."""
-    departure = "temps[{i}] - usual[{i}]"
     cell = F.concat(F.lit("cell "), "cell_lat", F.lit(" "), "cell_lon")
     return (
         year_rows(readings, SITE)
@@ -64,7 +68,7 @@ def _training_years(readings: DataFrame, held_out: str) -> DataFrame:
                 "usual": calendar_statistic(SITE, "median({})", min_years=MIN_BASELINE_YEARS),
             }
         )
-        .withColumn("departures", per_month(f"if(abs({departure}) <= {PLAUSIBLE_DEPARTURE}, {departure}, NULL)"))
+        .withColumn("departures", plausible_departures())
         .withColumns(coordinates())
         .withColumns(map_cell(REGION_DEGREES))
         .withColumn("region", F.coalesce(cell, F.concat(F.lit("country "), "country")))
@@ -85,19 +89,19 @@ def _with_features(years: DataFrame) -> DataFrame:
         january = F.when(F.lead("year").over(in_order) == F.col("year") + 1, F.lead(F.col(array)[0]).over(in_order))
         return F.concat(F.array(december), array, F.array(january))
 
-    offsets = F.array_compact(per_month("departures[{i}] - others[{i}]"))
+    mean_of_others = "nvl(try_divide(sums[i] - nvl(own, 0), counts[i] - nvl2(own, 1, 0)), 0)"
     years = (
         lookup(years, regions, ["region", "year"])
-        .withColumn("reporting", per_month("counts[{i}] - nvl2(departures[{i}], 1, 0)"))
-        .withColumn("others", per_month("nvl(try_divide(sums[{i}] - nvl(departures[{i}], 0), reporting[{i}]), 0)"))
-        .withColumns({"offset_sum": array_sum(offsets), "offset_count": F.size(offsets)})
+        .withColumn("others", F.expr(f"transform(departures, (own, i) -> {mean_of_others})"))
+        .withColumn("offsets", F.array_compact(F.zip_with("departures", "others", lambda own, other: own - other)))
+        .withColumns({"offset_sum": array_sum("offsets"), "offset_count": F.size("offsets")})
         .withColumns({"departures": with_margins("departures"), "others": with_margins("others")})
     )
     # No feature of a month uses its own departure, so known months teach what holds for missing ones.
     return month_rows(years, keep_empty=True).selectExpr(
         "*",
         "departures[month] AS departure",
-        f"CAST(least(reporting[month - 1], {FULL_SUPPORT}) AS INT) AS support",
+        f"CAST(least(counts[month - 1] - nvl2(departures[month], 1, 0), {FULL_SUPPORT}) AS INT) AS support",
         "others[month] AS regional",
         "nvl(departures[month - 1] - others[month - 1], 0) AS previous",
         "nvl(departures[month + 1] - others[month + 1], 0) AS next",

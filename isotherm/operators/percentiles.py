@@ -27,14 +27,14 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, oversize
 
 
 def sorted_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float], copies: Column | int = 1
 ) -> DataFrame:
-    """One row per key with a column per named fraction, computed without gathering any group in one task.
+    """Per key, its number of ``readings`` and a column per named fraction; no task gathers a whole group.
 
     With a group's ``n`` values sorted and numbered from 0, fraction ``p`` lies at position ``p * (n - 1)``,
-    interpolated linearly between its neighbours.
+    interpolated linearly between its neighbours. A row stands for ``copies`` equal values.
     """
-    counts = rows.groupBy(*keys, value.alias("value")).count()
+    counts = rows.groupBy(*keys, value.alias("value")).agg(F.sum(F.lit(copies)).alias("count"))
     # Range bounds come from a sample, so the slices are stored before two plans rely on them.
     sliced = checkpoint(counts.repartitionByRange(*keys, "value").withColumn("slice", F.spark_partition_id()))
 
@@ -58,4 +58,5 @@ def sorted_percentiles(
         )
         return low + (high - low) * F.first(position - F.floor(position))
 
-    return ranked.groupBy(*keys).agg(*(at(position).alias(name) for name, position in positions.items()))
+    percentiles = [at(position).alias(name) for name, position in positions.items()]
+    return ranked.groupBy(*keys).agg(F.first("n").alias("readings"), *percentiles)

@@ -3,6 +3,7 @@
 Both jobs take numbered lines per entity: a line table, or ``read_numbered_lines`` of the files themselves.
 """
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -14,6 +15,7 @@ from isotherm.functions.csv_fields import (
     equal_ignoring_case,
     is_blank,
     is_malformed_number,
+    is_plainly_sound,
     parse_date,
 )
 from isotherm.operators.lookup import lookup
@@ -21,7 +23,7 @@ from isotherm.schema import ENTITIES, Entity
 from isotherm.scratch import checkpoint
 from isotherm.session import side_by_side
 from isotherm.sinks.targets import ParquetTarget, Target
-from isotherm.sources.csv_records import parse_lines, with_fields
+from isotherm.sources.csv_records import only_doubtful_text, parse_lines, with_fields
 from isotherm.sources.dataset import read_line_table
 from isotherm.sources.lines import with_header
 
@@ -46,14 +48,18 @@ def _field_checks(entity: Entity) -> dict[str, Column]:
 def line_defects(lines: DataFrame, entity: Entity) -> DataFrame:
     """One row per line after the header and defect. A blank line or repeated header has no other defect."""
     line = F.col("line")
+    is_header = equal_ignoring_case(line, F.col("header"))
+    is_doubtful = is_header | ~is_plainly_sound(line, len(entity.columns))
+    doubtful = with_header(lines).where((F.col("line_no") > F.col("header_no")) & is_doubtful)
+
     found = [F.when(applies, defect) for defect, applies in _field_checks(entity).items()]
     defects = (
         F.when(is_blank(line), F.array(F.lit("blank")))
-        .when(equal_ignoring_case(line, F.col("header")), F.array(F.lit("repeated_header")))
+        .when(is_header, F.array(F.lit("repeated_header")))
         .otherwise(F.array(*found))
     )
     return (
-        with_fields(with_header(lines).where(F.col("line_no") > F.col("header_no")), entity)
+        with_fields(doubtful, entity)
         .select(F.lit(entity.name).alias("entity"), "file_id", "line_no", F.explode(defects).alias("defect"), line)
         .where(F.col("defect").isNotNull())
     )
@@ -73,10 +79,11 @@ def load_whole_files(lines: DataFrame, entity: Entity, target: Target) -> DataFr
     """
     line, checks = F.col("line"), _field_checks(entity)
     is_data = ~is_blank(line) & ~equal_ignoring_case(line, F.col("header"))
-    is_faulty = is_data & reduce(lambda left, right: left | right, (checks[fault] for fault in FAULTS))
+    is_faulty = F.col("is_data") & reduce(operator.or_, (checks[fault] for fault in FAULTS))
+    classified = with_header(lines).withColumn("is_data", is_data)
     verdicts = checkpoint(
-        with_fields(with_header(lines), entity)
-        .select("file_id", "header", is_data.alias("is_data"), F.when(is_faulty, F.col("line_no")).alias("fault"))
+        with_fields(only_doubtful_text(classified, entity), entity)
+        .withColumn("fault", F.when(is_faulty, F.col("line_no")))
         .groupBy("file_id", "header")
         .agg(
             F.count_if("is_data").alias("data_lines"),

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import MAD_TO_SIGMA, comparable, finite_or_null
+from isotherm.functions.numeric import MAD_TO_SIGMA, comparable, exceeds, finite_or_null
 from isotherm.operators.lookup import lookup
 from isotherm.operators.percentiles import by_group_size, sorted_percentiles
 from isotherm.operators.series import dated_finite, month_rows, month_runs, of_month, year_rows
 from isotherm.schema import SITE
+from isotherm.scratch import checkpoint
 from isotherm.sources.dataset import city_temps
 
 SITE_MONTH = (*SITE, "month")
@@ -41,33 +42,34 @@ def find_outliers(readings: DataFrame, threshold: float = 5.0, min_readings: int
 
     The centre ``median_temp`` and the spread ``sigma`` come from exact medians, which wrong values cannot drag.
     """
+    rows = dated_finite(readings).select(*SITE, F.month("dt").alias("month"), "dt", "avg_temp")
+    sigma = MAD_TO_SIGMA * F.col("spread")
+    score = F.try_divide(F.col("avg_temp") - F.col("median_temp"), sigma)
+    return (
+        by_group_size(rows, SITE_MONTH, _with_medians_in_task, _with_medians_across_tasks)
+        .where((F.col("readings") >= min_readings) & exceeds(F.abs(score), F.lit(threshold)))
+        .select(*SITE, "dt", "avg_temp", "median_temp", sigma.alias("sigma"), score.alias("score"))
+    )
 
-    def with_median_in_task(rows: DataFrame, value: Column, name: str) -> DataFrame:
-        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*SITE_MONTH)))
-
-    def with_median_across_tasks(rows: DataFrame, value: Column, name: str) -> DataFrame:
-        return lookup(rows, sorted_percentiles(rows, SITE_MONTH, value, {name: 0.5}), SITE_MONTH)
-
-    def flagged(counted: DataFrame, with_median: Callable[[DataFrame, Column, str], DataFrame]) -> DataFrame:
-        deviation = F.col("avg_temp") - F.col("median_temp")
-        centred = with_median(counted, F.col("avg_temp"), "median_temp")
-        sigma = MAD_TO_SIGMA * F.col("spread")
-        score = F.try_divide(deviation, sigma)
-        return (
-            with_median(centred, F.abs(deviation), "spread")
-            .where((F.col("count") >= min_readings) & (comparable(F.abs(score)) > threshold))
-            .select(*SITE, "dt", "avg_temp", "median_temp", sigma.alias("sigma"), score.alias("score"))
-        )
 
-    def ordinary(rows: DataFrame) -> DataFrame:
-        counted = rows.withColumn("count", F.count("*").over(Window.partitionBy(*SITE_MONTH)))
-        return flagged(counted, with_median_in_task)
+def _deviation() -> Column:
+    return F.abs(F.col("avg_temp") - F.col("median_temp"))
 
-    def oversized(rows: DataFrame) -> DataFrame:
-        return flagged(lookup(rows, rows.groupBy(*SITE_MONTH).count(), SITE_MONTH), with_median_across_tasks)
 
-    rows = dated_finite(readings).select(*SITE, F.month("dt").alias("month"), "dt", "avg_temp")
-    return by_group_size(rows, SITE_MONTH, ordinary, oversized)
+def _with_medians_in_task(rows: DataFrame) -> DataFrame:
+    """Add each group's ``readings``, ``median_temp`` and ``spread``, the median deviation, in one shuffle."""
+    group = Window.partitionBy(*SITE_MONTH)
+    centre = {"readings": F.count("*").over(group), "median_temp": F.median("avg_temp").over(group)}
+    return rows.withColumns(centre).withColumn("spread", F.median(_deviation()).over(group))
+
+
+def _with_medians_across_tasks(rows: DataFrame) -> DataFrame:
+    """The same for groups that no task could hold. Only the counts of their distinct values are sorted."""
+    values, copies = checkpoint(rows.groupBy(*SITE_MONTH, "avg_temp").count()), F.col("count")
+    medians = sorted_percentiles(values, SITE_MONTH, F.col("avg_temp"), {"median_temp": 0.5}, copies)
+    centred = lookup(values, medians.drop("readings"), SITE_MONTH)
+    groups = sorted_percentiles(centred, [*SITE_MONTH, "median_temp"], _deviation(), {"spread": 0.5}, copies)
+    return lookup(rows, groups, SITE_MONTH)
 
 
 def find_stuck_values(readings: DataFrame, min_months: int = 4) -> DataFrame:

@@ -1,11 +1,12 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive executors."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.session import is_local
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``; only local mode may go without one."""
@@ -13,7 +14,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="isotherm-")
         context.setCheckpointDir(folder)
@@ -29,3 +30,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_as_parquet(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, for rows as large as the input: far smaller on disk, and read by column."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

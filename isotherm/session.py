@@ -1,5 +1,6 @@
 """A Spark session for the command line, and running independent Spark jobs side by side."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,6 +32,11 @@ def build_session(app_name: str = "isotherm", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit ``work(item)`` for all items at once, so that the tail of one job leaves no cores idle."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:

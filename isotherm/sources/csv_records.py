@@ -16,6 +16,7 @@ from isotherm.functions.csv_fields import (
     equal_ignoring_case,
     is_blank,
     is_malformed_number,
+    is_plainly_sound,
     parse_date,
     split_fields,
 )
@@ -38,6 +39,12 @@ class CsvLoad:
     rejected: DataFrame
 
 
+def only_doubtful_text(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Make ``line`` null where it is plainly sound, which spares a search for defects nearly all its parsing."""
+    line = F.col("line")
+    return lines.withColumn("line", F.when(~is_plainly_sound(line, len(entity.columns)), line))
+
+
 def with_fields(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's columns as the text of their fields."""
     # Catalyst does not push filters through a generator, so no filter makes it split a line again.
@@ -92,7 +99,7 @@ class _Scan:
         self._entity = entity
         text_unless_record = F.when(F.col("rejected") | is_blank(F.col("line")), F.col("line"))
         self.groups = checkpoint(
-            parse_lines(lines, entity)
+            parse_lines(lines if aggregates else only_doubtful_text(lines, entity), entity)
             .groupBy("file_id", text_unless_record.alias("line"), *keys)
             .agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"), *aggregates)
         )

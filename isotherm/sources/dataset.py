@@ -7,9 +7,13 @@ from isotherm.schema import CITY, COUNTRY, FEED_SCHEMA, Entity
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 
 
+def readings_path(data_dir: str, entity: Entity) -> str:
+    return f"{data_dir}/{entity.name}_temps.parquet"
+
+
 def read_readings(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The typed, uncleaned archive ``city_temps`` or ``country_temps``."""
-    return spark.read.schema(entity.schema).parquet(f"{data_dir}/{entity.name}_temps.parquet")
+    return spark.read.schema(entity.schema).parquet(readings_path(data_dir, entity))
 
 
 def city_temps(spark: SparkSession, data_dir: str) -> DataFrame:

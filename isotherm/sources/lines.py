@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.csv_fields import equal_ignoring_case, is_blank
 from isotherm.operators.lookup import lookup
-from isotherm.scratch import checkpoint
+from isotherm.scratch import checkpoint_as_parquet
 
 Paths = str | Sequence[str]
 
@@ -54,7 +54,9 @@ def read_lines(spark: SparkSession, paths: Paths, line_end: str | None = None) -
 
 def read_numbered_lines(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
     """The lines of the files with their true numbers from 1, for reports that point at a line."""
-    lines = checkpoint(_read_blocks(spark, paths, line_end).withColumn("row_id", F.monotonically_increasing_id()))
+    # Two scans may cut the files into different blocks, so the lines are stored with the ids of one scan.
+    scanned = _read_blocks(spark, paths, line_end).withColumn("row_id", F.monotonically_increasing_id())
+    lines = checkpoint_as_parquet(scanned, "lines")
     block = ["file_id", "block_start"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block_start"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.numeric import MAD_TO_SIGMA, array_sum
 from isotherm.functions.periods import month_number, month_start
 from isotherm.operators.lookup import lookup
-from isotherm.operators.series import calendar_statistic, dated_finite, per_month, year_rows
+from isotherm.operators.series import calendar_statistic, dated_finite, plausible_departures, year_rows
 from isotherm.operators.sites import located, site_columns, site_struct
 from isotherm.schema import SITE
 from isotherm.scratch import checkpoint
@@ -24,8 +24,6 @@ from isotherm.sinks.stored_table import StoredTable
 from isotherm.sources.dataset import city_temps
 from isotherm.spatial.nearest import nearest_on_globe
 
-# A departure beyond this many degrees is a wrong reading and says nothing about steps.
-PLAUSIBLE_DEPARTURE = 10
 MIN_RECORD_YEARS = 10
 MIN_NEIGHBOURS = 3
 # A step is measured over up to ten years on either side, of which two must be shared with the neighbour.
@@ -74,11 +72,10 @@ def adjust_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _departure_records(readings: DataFrame) -> DataFrame:
     """One row per comparable site with its ``record``: its ``years`` and, twelve for each, its ``departures``."""
-    departure = "temps[{i}] - usual[{i}]"
     years = (
         year_rows(dated_finite(readings), SITE)
         .withColumn("usual", calendar_statistic(SITE, "median({})"))
-        .withColumn("departures", per_month(f"if(abs({departure}) <= {PLAUSIBLE_DEPARTURE}, {departure}, NULL)"))
+        .withColumn("departures", plausible_departures())
     )
     series = F.sort_array(F.collect_list(F.struct("year", "departures")))
     records = years.groupBy(*SITE).agg(

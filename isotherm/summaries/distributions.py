@@ -32,7 +32,7 @@ def century_percentiles(
         return _unpack(rows.groupBy(*keys).agg(*moments, percentiles), fractions)
 
     def oversized(rows: DataFrame) -> DataFrame:
-        percentiles = sorted_percentiles(rows, keys, F.col("avg_temp"), fractions)
+        percentiles = sorted_percentiles(rows, keys, F.col("avg_temp"), fractions).drop("readings")
         return rows.groupBy(*keys).agg(*moments).join(percentiles, keys)
 
     rows = dated_finite(readings).select(name, century_of(F.year("dt")).alias("century"), "avg_temp")

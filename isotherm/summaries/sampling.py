@@ -47,7 +47,9 @@ def sample_by_stratum(readings: DataFrame, size: int = 200, seed: int = 42) -> D
     # Readings that cannot arrive by then need not be shuffled.
     share_due = (size + 10 * math.sqrt(size) + 100) / F.col("stratum_rows")
     deadline = F.when(share_due < 1, -F.log1p(-share_due)).otherwise(math.inf)
-    contenders = lookup(rows, strata, STRATUM).where(_waiting_time(F.lit(0)) / F.col("max_copies") <= deadline)
+
+    def first_is_due(copies: str) -> Column:
+        return _waiting_time(F.lit(0)) / F.col(copies) <= deadline
 
     arrival = F.aggregate(
         F.sequence(F.lit(0), "copy"),
@@ -55,8 +57,11 @@ def sample_by_stratum(readings: DataFrame, size: int = 200, seed: int = 42) -> D
         lambda time, copy: time + _waiting_time(copy) / (F.col("count") - copy),
     )
     arrivals = (
-        contenders.groupBy(*STRATUM, *READING, "stratum_rows", "seed")
+        lookup(rows, strata, STRATUM)
+        .where(first_is_due("max_copies"))
+        .groupBy(*STRATUM, *READING, "stratum_rows", "seed")
         .count()
+        .where(first_is_due("count"))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
         .withColumn("arrival", arrival)
     )

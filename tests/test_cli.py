@@ -7,7 +7,7 @@ import pytest
 from isotherm.cli import main
 from isotherm.sinks.database import Database, embedded_database
 from isotherm.sinks.stored_table import StoredTable
-from tests.builders import CITY_HEADER, COUNTRY_HEADER, frame, message, write_file
+from tests.builders import ALDER, CITY_HEADER, COUNTRY_HEADER, frame, message, monthly, write_file
 from tests.comparison import assert_same_rows
 
 
@@ -46,6 +46,42 @@ def test_validate_points_at_the_line(spark, run, tmp_path):
     assert_same_rows(defects.select("line_no", "defect"), [(3, "bad_temperature")])
 
 
+def test_reports_run_on_ingested_files(run, capsys):
+    run("ingest --cities ~/cities.csv --countries ~/countries.csv --data ~/dataset --quarantine ~/quarantine")
+    run("report city_country_comparison --data ~/dataset")
+    assert "|A|X|2000|1|1.0|2.0|-1.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_load_refuses_only_the_spoiled_file(spark, run, tmp_path):
+    run("load --cities ~/cities.csv --countries ~/countries.csv --output ~/tables")
+    verdicts = StoredTable(spark, str(tmp_path / "tables/file_verdicts")).read()
+    assert_same_rows(verdicts.select("entity", "accepted", "loaded_rows"), [("city", False, 0), ("country", True, 1)])
+
+
+def test_corrections_build_on_the_stored_readings(spark, run, tmp_path):
+    frame(spark, "city_temps", monthly(ALDER, [2020], lambda *_: 1.0)).write.parquet(str(tmp_path / "archive"))
+    for month in (1, 2):
+        withdrawal = message(month, 0, "withdrawn", date(2020, month, 1), None)
+        frame(spark, "city_feed", [withdrawal]).write.parquet(str(tmp_path / f"feed{month}"))
+        run(f"correct ~/store --archive ~/archive --messages ~/feed{month} --output ~/after{month}")
+        assert spark.read.parquet(str(tmp_path / f"after{month}")).count() == 12 - month
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "validate --quarantine ~/quarantine",
+        "stream record-alerts --inbox ~/inbox --home ~/home",
+        "etl --cities ~/cities.csv --countries ~/countries.csv --output ~/tables --journal ~/journal --mode append",
+        "export ~/no_table",
+    ],
+)
+def test_a_mistaken_command_ends_with_a_message(run, capsys, command):
+    with pytest.raises(SystemExit) as stop:
+        run(command)
+    assert stop.value.code != 0 and "isotherm: " in capsys.readouterr().err
+
+
 def test_archive_and_reload(spark, run, tmp_path):
     for century in ("", "--century 21"):
         run(f"archive --cities ~/cities.csv --output ~/archive --quarantine ~/quarantine {century}")

@@ -5,7 +5,9 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from isotherm.functions.csv_fields import is_plainly_sound
 from isotherm.operators.totals import yearly_totals
 from isotherm.plans.etl import ingest_csv
 from isotherm.plans.validation import line_defects, load_whole_files
@@ -14,7 +16,7 @@ from isotherm.sinks.targets import ParquetTarget
 from isotherm.sources.csv_records import MalformedNumberError, load_records, load_yearly_totals
 from isotherm.sources.dataset import read_line_table, read_readings
 from isotherm.sources.lines import read_lines, read_numbered_lines
-from tests.builders import CITY_HEADER, COUNTRY_HEADER, write_file
+from tests.builders import CITY_HEADER, COUNTRY_HEADER, frame, write_file
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
 
@@ -135,6 +137,18 @@ def test_a_line_gets_every_defect_that_applies(spark, tmp_path):
     assert_same_rows(defects, [(number, defect) for number, found in expected.items() for defect in found])
 
 
+@pytest.mark.parametrize("entity", [CITY, COUNTRY])
+def test_the_quick_check_passes_no_line_with_a_defect(spark, entity, monkeypatch):
+    sound = ",".join(["1900-02-28", "-1.5", "0.3", '"A,B"', "X", "1N", "2E"][: len(entity.columns)])
+    typos, places = ["", *'0139,"-.e \t'], range(len(sound) + 1)
+    edits = [sound[:at] + typo + sound[at + cut :] for at in places for cut in range(6) for typo in typos]
+    lines = frame(spark, "city_lines", [(1, line_no, line) for line_no, line in enumerate(["header", *edits])])
+    with_quick_check = line_defects(lines, entity)
+    monkeypatch.setattr("isotherm.plans.validation.is_plainly_sound", lambda *_: F.lit(False))
+    assert_same_rows(with_quick_check, line_defects(lines, entity))
+    assert lines.where(is_plainly_sound(F.col("line"), len(entity.columns))).count() > 100
+
+
 def test_a_refused_file_leaves_no_record_and_hinders_no_other(spark, tmp_path):
     write_file(tmp_path / "in/a.csv", COUNTRY_HEADER, "2000-01-01,1,,X", "no date,2,,Y,extra", "")
     write_file(tmp_path / "in/b.csv", COUNTRY_HEADER, "2000-01-01,3,,X", "2000-01-01,4")
