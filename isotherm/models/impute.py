@@ -5,6 +5,8 @@ that month, and the site's own months before and after. One linear model per deg
 learned over all sites; Spark aggregates its normal equations, and only those are collected.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +57,14 @@ def impute_months(readings: DataFrame, held_out: str = "false") -> DataFrame:
     )
 
 
+def _with_margins(array: str, keys: Sequence[str]) -> Column:
+    """For year rows: a twelve-month array between the December before and the January after."""
+    series = Window.partitionBy(*keys).orderBy("year")
+    december = F.first(F.col(array)[11]).over(series.rangeBetween(-1, -1))
+    january = F.first(F.col(array)[0]).over(series.rangeBetween(1, 1))
+    return F.concat(F.array(december), array, F.array(january))
+
+
 def _training_years(readings: DataFrame, held_out: str) -> DataFrame:
     """Year rows whose ``temps`` lack the held-out values, with their ``departures`` and ``region``."""
     cell = F.concat(F.lit("cell "), "cell_lat", F.lit(" "), "cell_lon")
@@ -69,6 +79,7 @@ def _training_years(readings: DataFrame, held_out: str) -> DataFrame:
             }
         )
         .withColumn("departures", plausible_departures())
+        .withColumn("departures", _with_margins("departures", SITE))
         .withColumns(coordinates())
         .withColumns(map_cell(REGION_DEGREES))
         .withColumn("region", F.coalesce(cell, F.concat(F.lit("country "), "country")))
@@ -81,21 +92,14 @@ def _with_features(years: DataFrame) -> DataFrame:
     regions = years.groupBy("region", "year").agg(
         per_month("sum(departures[{i}])").alias("sums"), per_month("count(departures[{i}])").alias("counts")
     )
-    in_order = Window.partitionBy(*SITE).orderBy("year")
-
-    def with_margins(array: str) -> Column:
-        """The twelve months between the December before and the January after."""
-        december = F.when(F.lag("year").over(in_order) == F.col("year") - 1, F.lag(F.col(array)[11]).over(in_order))
-        january = F.when(F.lead("year").over(in_order) == F.col("year") + 1, F.lead(F.col(array)[0]).over(in_order))
-        return F.concat(F.array(december), array, F.array(january))
-
+    regions = regions.withColumns({array: _with_margins(array, ["region"]) for array in ("sums", "counts")})
     mean_of_others = "nvl(try_divide(sums[i] - nvl(own, 0), counts[i] - nvl2(own, 1, 0)), 0)"
+    offsets = F.zip_with("departures", "others", lambda own, other: own - other)
     years = (
         lookup(years, regions, ["region", "year"])
         .withColumn("others", F.expr(f"transform(departures, (own, i) -> {mean_of_others})"))
-        .withColumn("offsets", F.array_compact(F.zip_with("departures", "others", lambda own, other: own - other)))
+        .withColumn("offsets", F.array_compact(F.slice(offsets, 2, 12)))
         .withColumns({"offset_sum": array_sum("offsets"), "offset_count": F.size("offsets")})
-        .withColumns({"departures": with_margins("departures"), "others": with_margins("others")})
     )
     # No feature of a month uses its own departure, so known months teach what holds for missing ones.
     return month_rows(years, keep_empty=True).selectExpr(
@@ -105,8 +109,8 @@ def _with_features(years: DataFrame) -> DataFrame:
         "others[month] AS regional",
         "nvl(departures[month - 1] - others[month - 1], 0) AS previous",
         "nvl(departures[month + 1] - others[month + 1], 0) AS next",
-        "nvl(others[month - 1], 0) AS previous_regional",
-        "nvl(others[month + 1], 0) AS next_regional",
+        "others[month - 1] AS previous_regional",
+        "others[month + 1] AS next_regional",
         "nvl(try_divide(offset_sum - nvl(departures[month] - others[month], 0),"
         " offset_count - nvl2(departures[month], 1, 0)), 0) AS year_offset",
     )

@@ -5,13 +5,13 @@ are repeatable and never worse than such bands. MLlib's k-means takes no such st
 Each step is one aggregation over the stored profiles, from which only one row per zone is collected.
 """
 
-import json
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import array_sum
+from isotherm.functions.vectors import as_matrix, distances_between
 from isotherm.operators.series import per_month
 from isotherm.operators.sites import site_profiles
 from isotherm.schema import SITE
@@ -21,6 +21,9 @@ from isotherm.sources.dataset import city_temps
 # Profiles closer than this many degrees differ only by floating-point noise.
 SAME_PROFILE = 1e-9
 
+# The mean profile of each zone, by a label that the zone keeps throughout the search.
+Centres = dict[int, list[float]]
+
 
 def learn_zones(readings: DataFrame, zones: int = 8, tolerance: float = 0.01, max_steps: int = 200) -> DataFrame:
     """Every site with a full profile, its ``zone`` from 1 (coldest) up, and its ``distance`` from the centre.
@@ -31,65 +34,63 @@ def learn_zones(readings: DataFrame, zones: int = 8, tolerance: float = 0.01, ma
     cuts = sites.approxQuantile("profile_mean", [band / zones for band in range(1, zones)], 1e-4)
     membership = sum(((F.col("profile_mean") > cut).cast("int") for cut in cuts), F.lit(0))
 
-    centres, _ = _centres(sites, membership)
+    centres, _ = _centres(sites, membership, membership)
     for _ in range(max_steps):
         candidates = _refilled(sites, centres, zones)
-        nearest = _nearest(candidates).label
-        next_centres, moved = _centres(sites, nearest, moved=nearest != membership)
+        nearest = _nearest(candidates)
+        next_centres, moved = _centres(sites, nearest, membership)
         if moved <= tolerance and len(candidates) == len(centres):
             break
         membership, centres = nearest, next_centres
     else:
         raise RuntimeError(f"the zones did not settle in {max_steps} steps")
 
-    coldest_first = sorted(centres, key=lambda label: np.mean(centres[label]))
-    zone = F.array_position(_constant(coldest_first, "array<int>"), membership).cast("int")
-    centre = F.get(_constant([centres[label] for label in coldest_first], "array<array<double>>"), F.col("zone") - 1)
-    return sites.withColumn("zone", zone).select(*SITE, "profile_mean", "zone", _distance(centre).alias("distance"))
+    coldest_first = F.lit(sorted(centres, key=lambda label: np.mean(centres[label])))
+    return _with_distance(sites, membership, centres).select(
+        *SITE, "profile_mean", F.array_position(coldest_first, F.col("label")).cast("int").alias("zone"), "distance"
+    )
 
 
-def _constant(value: object, data_type: str) -> Column:
-    """A nested literal made in one call; ``F.lit`` would cross into the JVM for every number."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _nearest(centres: Centres) -> Column:
+    """The label of the centre closest to the row's profile."""
+    labels, points = np.array(list(centres), dtype=np.int32), np.array(list(centres.values()))
 
+    @F.arrow_udf("int")
+    def nearest_label(profiles: pa.Array) -> pa.Array:
+        return pa.array(labels[distances_between(as_matrix(profiles), points).argmin(axis=1)])
 
-def _distance(centre: Column) -> Column:
-    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))))
+    return nearest_label("profile")
 
 
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    """The ``distance`` and ``label`` of the centre closest to the row's profile."""
-    labelled = [{"label": label, "centre": centre} for label, centre in centres.items()]
-    options = _constant(labelled, "array<struct<label: int, centre: array<double>>>")
-    return F.array_min(
-        F.transform(options, lambda it: F.struct(_distance(it.centre).alias("distance"), it.label.alias("label")))
-    )
+def _with_distance(sites: DataFrame, membership: Column, centres: Centres) -> DataFrame:
+    """Add each row's ``label`` and its ``distance`` from the centre of that zone."""
+    centre = F.lit([centres.get(label) for label in range(max(centres, default=0) + 1)]).cast("array<array<double>>")
+    squares = F.zip_with("profile", centre[F.col("label")], lambda own, other: (own - other) * (own - other))
+    return sites.withColumn("label", membership).withColumn("distance", F.sqrt(array_sum(squares)))
 
 
-def _centres(
-    sites: DataFrame, membership: Column, moved: Column | None = None
-) -> tuple[dict[int, list[float]], float]:
-    """The mean profile of each zone that has members, and the share of sites that ``moved``."""
+def _centres(sites: DataFrame, membership: Column, before: Column) -> tuple[Centres, float]:
+    """The centres of the zones that have members, and the share of sites that were in another one ``before``."""
     zones = (
-        sites.select("profile", membership.alias("label"), F.lit(False if moved is None else moved).alias("moved"))
+        sites.select("profile", membership.alias("label"), before.alias("before"))
         .groupBy("label")
         .agg(
             per_month("avg(profile[{i}])").alias("centre"),
             F.count("*").alias("sites"),
-            F.count_if("moved").alias("moved"),
+            F.count_if(F.col("label") != F.col("before")).alias("moved"),
         )
         .collect()
     )
     share = sum(zone.moved for zone in zones) / max(sum(zone.sites for zone in zones), 1)
-    return {zone.label: zone.centre for zone in zones}, share
+    return {zone.label: zone.centre for zone in sorted(zones)}, share
 
 
-def _refilled(sites: DataFrame, centres: dict[int, list[float]], zones: int) -> dict[int, list[float]]:
+def _refilled(sites: DataFrame, centres: Centres, zones: int) -> Centres:
     """The centres, with those of empty zones placed on the distinct profiles that are served worst."""
     empty = [label for label in range(zones) if label not in centres]
     if not empty:
         return centres
-    profiles = sites.select("profile").distinct().withColumn("distance", _nearest(centres).distance)
+    profiles = _with_distance(sites.select("profile").distinct(), _nearest(centres), centres)
     worst = profiles.where(F.col("distance") > SAME_PROFILE).orderBy(F.desc("distance"), "profile").take(len(empty))
     return centres | {label: row.profile for label, row in zip(empty, worst)}
 

@@ -11,10 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.vectors import as_matrix, distances_between
 from isotherm.operators.lookup import lookup
 from isotherm.operators.ranking import top_per_group
 from isotherm.operators.space_partition import SpacePartition
@@ -59,10 +59,10 @@ def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach:
 
     @F.arrow_udf("long")
     def block_of(positions: pa.Array) -> pa.Array:
-        return pa.array(blocks.box_of(_matrix(positions)))
+        return pa.array(blocks.box_of(as_matrix(positions)))
 
     def ask(block: pa.Table) -> pa.Table:
-        points = _matrix(block["position"])
+        points = as_matrix(block["position"])
         askers = np.flatnonzero(block["rank_no"].to_numpy() == 1)
         radius = _safe_radius(points, wanted)[askers] + tie_margin
         asker, asked = blocks.boxes_near(points[askers], radius * reach)
@@ -71,8 +71,8 @@ def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach:
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
         matches = pd.DataFrame({"asker": [], "point": [], "distance": []}).astype({"asker": int, "point": int})
         if len(questions) and len(block):
-            origins, radius = _matrix(questions["origin"]), questions["radius"].to_numpy()
-            within = pd.concat([matches, *_within(_matrix(block["position"]), origins, radius, reach)])
+            origins, radius = as_matrix(questions["origin"]), questions["radius"].to_numpy()
+            within = pd.concat([matches, *_within(as_matrix(block["position"]), origins, radius, reach)])
             matches = _closest(within, wanted, tie_margin)
         return pa.table(
             {
@@ -94,16 +94,7 @@ def _fit_blocks(candidates: DataFrame) -> SpacePartition:
     block_size = np.clip(total / candidates.sparkSession.sparkContext.defaultParallelism, BOX_SIZE, MAX_BLOCK_SIZE)
     fraction = float(min(SAMPLE_PER_BLOCK / block_size, MAX_SAMPLE_SIZE / total))
     sample = candidates.select("position").sample(fraction, seed=0).toArrow()
-    return SpacePartition.fit(_matrix(sample["position"]), SAMPLE_PER_BLOCK)
-
-
-def _matrix(positions: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pc.list_flatten(positions).to_numpy()
-    return values.reshape(len(positions), len(values) // max(len(positions), 1))
-
-
-def _distances(origins: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.subtract.outer(here, there) ** 2 for here, there in zip(origins.T, points.T)))
+    return SpacePartition.fit(as_matrix(sample["position"]), SAMPLE_PER_BLOCK)
 
 
 def _members(boxes: np.ndarray) -> dict[int, np.ndarray]:
@@ -117,7 +108,7 @@ def _safe_radius(points: np.ndarray, wanted: int) -> np.ndarray:
     for members in _members(boxes.box_of(points)).values():
         others = points[members] if len(members) >= wanted else points
         if len(others) >= wanted:
-            radius[members] = np.partition(_distances(points[members], others), wanted - 1)[:, wanted - 1]
+            radius[members] = np.partition(distances_between(points[members], others), wanted - 1)[:, wanted - 1]
     return radius
 
 
@@ -128,7 +119,7 @@ def _within(points: np.ndarray, origins: np.ndarray, radius: np.ndarray, reach:
     origin, visited = boxes.boxes_near(origins, radius * reach)
     for box, visits in _members(visited).items():
         askers = origin[visits]
-        distances = _distances(origins[askers], points[members[box]])
+        distances = distances_between(origins[askers], points[members[box]])
         row, column = np.nonzero(distances <= radius[askers, None])
         yield pd.DataFrame({"asker": askers[row], "point": members[box][column], "distance": distances[row, column]})
 

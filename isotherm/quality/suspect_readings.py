@@ -1,7 +1,5 @@
 """Readings that are repeated, far off or stuck."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
