@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.plans.archive import CenturyArchive
 from isotherm.plans.corrections import ReadingStore
+from isotherm.plans.deliveries import Deliveries
 from isotherm.plans.etl import ingest_csv, run_etl
 from isotherm.plans.validation import load_whole_files, quarantine_defects
 from isotherm.reports import REPORTS
@@ -65,15 +66,19 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = command("etl", _etl)
     _add_csv_inputs(etl, "--cities", "--countries", required=True)
-    target = etl.add_mutually_exclusive_group(required=True)
-    target.add_argument("--output", help="folder for the tables")
-    target.add_argument("--jdbc-url", help="database for the tables")
-    etl.add_argument("--jdbc-properties", type=Path, help="TOML file with user, password and other JDBC options")
+    _add_target_options(etl)
     etl.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.REPLACE.value)
     etl.add_argument("--strict", action="store_true", help="fail on a malformed number before writing anything")
     etl.add_argument("--quarantine", help="folder for rejected lines; by default they go with the tables")
     etl.add_argument("--journal", help="folder that records finished tables, so that a rerun resumes")
 
+    deliver = command("deliver", _deliver)
+    deliver.add_argument("number", type=int, help="a delivery replaces an earlier one with the same number")
+    _add_csv_inputs(deliver, "--cities", "--countries", required=False)
+    _add_target_options(deliver)
+    deliver.add_argument("--home", required=True, help="folder for the totals and rejected lines of all deliveries")
+    deliver.add_argument("--strict", action="store_true", help="fail on a malformed number before writing anything")
+
     ingest = command("ingest", _ingest)
     _add_csv_inputs(ingest, "--cities", "--countries", required=False)
     ingest.add_argument("--data", required=True, help="folder of the dataset, which must not hold these tables yet")
@@ -126,12 +131,19 @@ def _add_csv_inputs(parser: argparse.ArgumentParser, *flags: str, required: bool
     parser.add_argument("--line-end", choices=LINE_ENDS, default="any", help="other line breaks count as text")
 
 
+def _add_target_options(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="folder for the tables")
+    target.add_argument("--jdbc-url", help="database for the tables")
+    parser.add_argument("--jdbc-properties", type=Path, help="TOML file with user, password and other JDBC options")
+
+
 def _add_result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result; without it the first rows are printed")
     parser.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _show_or_save(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output is None:
         result.show()
     elif options.format == "csv":
@@ -172,6 +184,13 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the result tables up to date with one new or repaired delivery of CSV files."""
+    deliveries = Deliveries(spark, options.home)
+    deliveries.load(options.number, _csv_inputs(options), strict=options.strict, line_end=LINE_ENDS[options.line_end])
+    deliveries.publish(_target(spark, options))
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn CSV files into the typed tables of a dataset, on which the reports run."""
     quarantine, line_end = ParquetTarget(spark, options.quarantine), LINE_ENDS[options.line_end]
@@ -215,12 +234,12 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.archive and store.table.version == 0:
         store.start_from(spark.read.parquet(options.archive))
     store.merge(spark.read.schema(FEED_SCHEMA).parquet(*options.messages))
-    _deliver(store.read(), options)
+    _show_or_save(store.read(), options)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one analysis on a dataset."""
-    _deliver(REPORTS[options.name](spark, options.data), options)
+    _show_or_save(REPORTS[options.name](spark, options.data), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -228,9 +247,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     extra = {"archive": spark.read.parquet(options.archive)} if options.archive else {}
     job = STREAMS[options.job](spark, options.inbox, options.home, **extra)
     job.start(options.every).awaitTermination()
-    _deliver(job.read(), options)
+    _show_or_save(job.read(), options)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the current rows of a stored table into plain files that any tool can read."""
-    _deliver(StoredTable(spark, options.table).read(), options)
+    _show_or_save(StoredTable(spark, options.table).read(), options)

@@ -52,6 +52,7 @@ REPORTS = {
         anomalies.site_monthly_anomalies,
         anomalies.grid_year_anomalies,
         anomalies.global_anomaly_series,
+        anomalies.global_anomaly_uncertainty,
         anomalies.anomaly_distribution,
         trends.site_warming_trend,
         trends.country_robust_trend,

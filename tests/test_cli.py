@@ -46,6 +46,13 @@ def test_validate_points_at_the_line(spark, run, tmp_path):
     assert_same_rows(defects.select("line_no", "defect"), [(3, "bad_temperature")])
 
 
+def test_a_delivery_that_is_sent_twice_counts_once(spark, run, tmp_path):
+    write_file(tmp_path / "later.csv", COUNTRY_HEADER, "2000-02-01,4,,X")
+    for number, file in ((1, "countries"), (2, "later"), (2, "later")):
+        run(f"deliver {number} --countries ~/{file}.csv --home ~/deliveries --output ~/tables")
+    assert_same_rows(StoredTable(spark, str(tmp_path / "tables/countries_year")).read(), [("X", 2000, 3.0, 4.0, 2.0)])
+
+
 def test_reports_run_on_ingested_files(run, capsys):
     run("ingest --cities ~/cities.csv --countries ~/countries.csv --data ~/dataset --quarantine ~/quarantine")
     run("report city_country_comparison --data ~/dataset")

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.plans.archive import CenturyArchive
+from isotherm.plans.deliveries import Deliveries
 from isotherm.plans.etl import ingest_csv, run_etl
 from isotherm.plans.result_tables import describe_result_tables, read_result_tables
-from isotherm.schema import CITY
+from isotherm.schema import CITY, COUNTRY
 from isotherm.sinks.database import embedded_database
 from isotherm.sinks.journal import Journal
 from isotherm.sinks.targets import ParquetTarget
@@ -115,6 +116,29 @@ def test_a_resumable_job_refuses_to_append(spark, inputs, folder, tmp_path):
         run_etl(spark, *inputs, folder, mode="append", journal=Journal(spark, str(tmp_path / "journal")))
 
 
+def test_deliveries_add_up_and_a_repaired_one_replaces_its_predecessor(spark, inputs, folder, tmp_path):
+    deliveries = Deliveries(spark, str(tmp_path / "deliveries"))
+
+    def deliver(number: int, *lines: str, strict: bool = False) -> None:
+        """Every delivery overwrites the same file, so none could be read a second time."""
+        deliveries.load(number, {CITY: write_file(tmp_path / "inbox.csv", CITY_HEADER, *lines)}, strict=strict)
+
+    deliver(1, *CITY_LINES[:2])
+    deliver(2, "1999-03-01,-99.9,,A", "1999-04-01,n/a,,A")
+    deliver(202401310900, "1999-05-01,7,,Sent by mistake")
+    deliveries.publish(folder)
+    assert folder.read("cities_year").where("mintemp = -99.9").count() == deliveries.rejected(CITY).read().count() == 1
+
+    deliver(2, *CITY_LINES[2:])
+    deliver(202401310900)
+    with pytest.raises(MalformedNumberError):
+        deliver(1, "1999-04-01,n/a,,A", strict=True)
+    deliveries.load(1, {COUNTRY: inputs[1]})
+    deliveries.publish(folder)
+    assert_same_rows(read_result_tables(folder), RESULT)
+    assert deliveries.rejected(CITY).read().isEmpty()
+
+
 def test_one_century_of_the_archive_is_reloaded_alone(spark, inputs, folder, tmp_path):
     records, archive = ingest_csv(spark, inputs[0], CITY, folder), CenturyArchive(spark, str(tmp_path / "archive"))
     archive.load(records)
