@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from functools import reduce
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.plans.archive import CenturyArchive
 from isotherm.plans.corrections import ReadingStore
 from isotherm.plans.deliveries import Deliveries
-from isotherm.plans.etl import ingest_csv, run_etl
+from isotherm.plans.etl import ingest_csv, quarantine_table, run_etl
 from isotherm.plans.validation import load_whole_files, quarantine_defects
 from isotherm.reports import REPORTS
-from isotherm.schema import CITY, COUNTRY, FEED_SCHEMA, Entity
+from isotherm.schema import CITY, COUNTRY, ENTITIES, FEED_SCHEMA, Entity
 from isotherm.session import build_session
 from isotherm.sinks.database import Database
 from isotherm.sinks.journal import Journal
@@ -53,6 +54,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         options.run(spark or build_session(), options)
     except (MalformedNumberError, FileNotFoundError) as error:
         parser.exit(1, f"isotherm: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"isotherm: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -171,17 +176,22 @@ def _numbered_lines(spark: SparkSession, options: argparse.Namespace) -> dict[En
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn city and country CSV files into the six result tables."""
+    target = _target(spark, options)
+    quarantine = ParquetTarget(spark, options.quarantine) if options.quarantine else target
     run_etl(
         spark,
         options.cities,
         options.countries,
-        _target(spark, options),
+        target,
         mode=options.mode,
         strict=options.strict,
-        quarantine=ParquetTarget(spark, options.quarantine) if options.quarantine else None,
+        quarantine=quarantine,
         journal=Journal(spark, options.journal) if options.journal else None,
         line_end=LINE_ENDS[options.line_end],
     )
+    for table in map(quarantine_table, ENTITIES):
+        if lines := quarantine.read(table).groupBy().sum("copies").first()[0]:
+            print(f"lines with a malformed number in {table}: {lines}")
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,12 +1,9 @@
 """The main job: from city and country CSV files to the six result tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.plans.result_tables import Publication
 from isotherm.schema import CITY, COUNTRY, Entity
-from isotherm.scratch import checkpoint
 from isotherm.session import side_by_side
 from isotherm.sinks.journal import Journal
 from isotherm.sinks.modes import Mode
@@ -43,8 +40,7 @@ def run_etl(
     publication = Publication(spark, target, mode, journal)
 
     def load(entity: Entity) -> CsvLoad:
-        loaded = load_yearly_totals(read_lines(spark, paths[entity], line_end), entity, strict)
-        return replace(loaded, rows=checkpoint(loaded.rows))
+        return load_yearly_totals(read_lines(spark, paths[entity], line_end), entity, strict)
 
     loads = dict(zip(publication.entities, side_by_side(spark, load, publication.entities)))
     for entity, loaded in loads.items():

@@ -5,7 +5,6 @@ are dropped. A bad date and an empty number become null. A line with any other n
 uncertainty is *rejected*. Text is never trimmed; an empty name stays empty and an empty coordinate is null.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +20,13 @@ from isotherm.functions.csv_fields import (
     split_fields,
 )
 from isotherm.operators.lookup import lookup
-from isotherm.operators.totals import add_up, total_aggregates, yearly_totals
+from isotherm.operators.totals import TOTALS, total_aggregates, yearly_totals
 from isotherm.schema import CITY, COUNTRY, Entity
 from isotherm.scratch import checkpoint
 from isotherm.sources.lines import data_lines
 
+TEXT_KEY = ("file_id", "line")
+
 
 class MalformedNumberError(ValueError):
     """A strict load met a temperature or uncertainty that is not a number."""
@@ -71,52 +72,58 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
 
 def load_records(lines: DataFrame, entity: Entity, strict: bool = False) -> CsvLoad:
     """Typed records. The lines are screened at once; the records are parsed when they are used."""
-    scan = _Scan(lines, entity)
-    return CsvLoad(scan.records(), scan.rejected(strict))
+    parsed = _without_record_text(parse_lines(only_doubtful_text(lines, entity), entity))
+    screening = _Screening(parsed.groupBy(*TEXT_KEY).agg(*_occurrences()))
+    return CsvLoad(screening.records(lines, entity), screening.rejected(strict))
 
 
 def load_yearly_totals(lines: DataFrame, entity: Entity, strict: bool = False) -> CsvLoad:
-    """The yearly totals of the records. One scan yields the totals, the headers and the rejected lines."""
-    scan = _Scan(lines, entity, [F.col(entity.name), F.year("dt").alias("year")], total_aggregates())
-    rejected = scan.rejected(strict)
-    if scan.a_header_parses:
-        return CsvLoad(yearly_totals(scan.records(), entity.name), rejected)
-    measured = scan.groups.where(F.col("line").isNull() & (F.col("readings") > 0))
-    return CsvLoad(add_up(measured, [entity.name, "year"]), rejected)
+    """The stored yearly totals of the records. One scan and one shuffle also yield headers and rejected lines."""
+    keys = [entity.name, "year"]
+    groups = checkpoint(
+        _without_record_text(parse_lines(lines, entity))
+        .withColumns({"year": F.year("dt"), "avg_temp": F.when(~F.col("rejected"), F.col("avg_temp"))})
+        .groupingSets([TEXT_KEY, keys], *TEXT_KEY, *keys)
+        .agg(*_occurrences(), *total_aggregates())
+    )
+    screening = _Screening(groups.where(F.col("file_id").isNotNull()))
+    rejected = screening.rejected(strict)
+    if screening.a_header_parses:
+        return CsvLoad(checkpoint(yearly_totals(screening.records(lines, entity), entity.name)), rejected)
+    totals = groups.where(F.col("file_id").isNull() & (F.col("readings") > 0))
+    return CsvLoad(totals.select(*keys, *TOTALS), rejected)
+
+
+def _without_record_text(parsed: DataFrame) -> DataFrame:
+    """Make ``line`` null for records, so that all those of a file fall into one group."""
+    line = F.col("line")
+    return parsed.withColumn("line", F.when(F.col("rejected") | is_blank(line), line))
+
 
+def _occurrences() -> list[Column]:
+    return [F.min("line_no").alias("first_line_no"), F.count("*").alias("copies")]
 
-class _Scan:
-    """One pass over the lines that condenses the records and keeps the text of all other lines.
+
+class _Screening:
+    """Tells headers from rejected lines, given where and how often each file has each text that is no record.
 
     Header words are not numbers, so headers and their repeats normally fall out with the rejected lines, and
     the records need not be compared with any header. Only a header that parses as a record calls for that.
     """
 
-    def __init__(
-        self, lines: DataFrame, entity: Entity, keys: Sequence[Column] = (), aggregates: Sequence[Column] = ()
-    ):
-        self._lines = lines
-        self._entity = entity
-        text_unless_record = F.when(F.col("rejected") | is_blank(F.col("line")), F.col("line"))
-        self.groups = checkpoint(
-            parse_lines(lines if aggregates else only_doubtful_text(lines, entity), entity)
-            .groupBy("file_id", text_unless_record.alias("line"), *keys)
-            .agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"), *aggregates)
-        )
-        self._headers = self.groups.groupBy("file_id").agg(F.min_by("line", "line_no").alias("header"))
+    def __init__(self, texts: DataFrame):
+        self._texts = checkpoint(texts.select(*TEXT_KEY, "first_line_no", "copies"))
+        self._headers = self._texts.groupBy("file_id").agg(F.min_by("line", "first_line_no").alias("header"))
         self.a_header_parses = not self._headers.where(F.col("header").isNull()).isEmpty()
 
-    def records(self) -> DataFrame:
-        if self.a_header_parses:
-            lines = data_lines(self._lines)
-        else:
-            lines = self._lines.where(~is_blank(F.col("line")))
-        return parse_lines(lines, self._entity).where(~F.col("rejected")).select(*self._entity.columns)
+    def records(self, lines: DataFrame, entity: Entity) -> DataFrame:
+        lines = data_lines(lines) if self.a_header_parses else lines.where(~is_blank(F.col("line")))
+        return parse_lines(lines, entity).where(~F.col("rejected")).select(*entity.columns)
 
     def rejected(self, strict: bool) -> DataFrame:
         line = F.col("line")
         rejected = (
-            lookup(self.groups.where(~is_blank(line)), self._headers, ["file_id"])
+            lookup(self._texts.where(~is_blank(line)), self._headers, ["file_id"])
             .where(~equal_ignoring_case(line, F.col("header")))
             .select("file_id", "line", "copies")
         )

@@ -18,8 +18,9 @@ def run(spark, tmp_path):
     return lambda line: main(line.replace("~", str(tmp_path)).split(), spark)
 
 
-def test_etl_then_export(run, tmp_path):
+def test_etl_then_export(run, tmp_path, capsys):
     run("etl --cities ~/cities.csv --countries ~/countries.csv --output ~/tables --journal ~/journal")
+    assert capsys.readouterr().out == "lines with a malformed number in cities_rejected: 1\n"
     run("export ~/tables/cities_year --output ~/plain --format csv")
     [exported] = tmp_path.glob("plain/*.csv")
     assert exported.read_text().splitlines() == ["city,year,avgtemp,maxtemp,mintemp", " A,2000,1.0,1.0,1.0"]
@@ -80,6 +81,7 @@ def test_corrections_build_on_the_stored_readings(spark, run, tmp_path):
         "validate --quarantine ~/quarantine",
         "stream record-alerts --inbox ~/inbox --home ~/home",
         "etl --cities ~/cities.csv --countries ~/countries.csv --output ~/tables --journal ~/journal --mode append",
+        "etl --cities ~/no_file.csv --countries ~/countries.csv --output ~/tables",
         "export ~/no_table",
     ],
 )
