@@ -1,8 +1,9 @@
-"""A Spark session for the command line, and running independent Spark jobs side by side."""
+"""Building and adjusting a Spark session, and running independent Spark jobs side by side."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -32,6 +29,19 @@ def build_session(app_name: str = "isotherm", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the ``with`` block, apply those of the SQL ``settings`` that the session has not chosen itself."""
+    unchosen = settings.keys() - spark.conf.getAll.keys()
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own JVM."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files and messages arrive.
 
 No message may be dropped for being late, and its copies may arrive any time apart, so no job sets a watermark.
-State therefore grows with the feed; keep it in RocksDB, as ``build_session`` does.
+State therefore grows with the feed, and is kept in RocksDB unless the session names another store.
 """

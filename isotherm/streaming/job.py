@@ -6,9 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from isotherm.session import defaults
 from isotherm.sinks.merges import upsert
 from isotherm.sinks.stored_table import StoredTable
 
+# State grows with the feed, so it is kept on disk rather than on the heap, and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """Reads the files that arrive in ``inbox`` and keeps its progress and its table under ``home``.
@@ -33,7 +42,8 @@ class StreamingJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"`` or, without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer().option("checkpointLocation", f"{self.home}/progress").trigger(**trigger).start()
+        with defaults(self.spark, STATE_SETTINGS):
+            return self.writer().option("checkpointLocation", f"{self.home}/progress").trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

@@ -57,6 +57,14 @@ def test_a_job_that_has_seen_no_file_has_no_rows(spark, tmp_path, name):
     assert job.read().isEmpty()
 
 
+def test_state_goes_to_disk_without_changing_the_session(spark, odd_dir, tmp_path):
+    before = spark.conf.getAll
+    query = DailyFeedCounts(spark, f"{odd_dir}/city_feed.parquet", str(tmp_path)).start()
+    query.awaitTermination()
+    assert ["rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators] == [True] * 2
+    assert spark.conf.getAll == before
+
+
 def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
     flood = spark.range(300_000, numPartitions=4).selectExpr("if(id < 1000, id, 0) AS msg_id")
     plan = physical_plan(without_copies(flood))
