@@ -25,6 +25,10 @@ def month_number(year: Column, month: Column) -> Column:
     return year * 12 + month - 1
 
 
+def month_number_of(date: str) -> Column:
+    return month_number(F.year(date), F.month(date))
+
+
 def month_start(number: Column) -> Column:
     """The first day of the month with the given :func:`month_number`."""
     return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1, F.lit(1))

@@ -44,8 +44,8 @@ def impute_months(readings: DataFrame, held_out: str = "false") -> DataFrame:
     the accuracy. ``baseline_temp`` is the yardstick: the mean of the site's other values for the calendar
     month. A month gets no row unless there are ten of those.
     """
-    years = checkpoint(_training_years(readings, held_out))
-    months = _with_features(years)
+    years = checkpoint(training_years(readings, held_out))
+    months = month_features(years)
     estimate = of_month("usual") + _predicted_departure(months.where(F.col("departure").isNotNull()))
     wanted = F.expr("temp IS NULL AND getbit(reported, month - 1) = 1") & of_month("baselines").isNotNull()
     return months.where(wanted).select(
@@ -65,8 +65,11 @@ def _with_margins(array: str, keys: Sequence[str]) -> Column:
     return F.concat(F.array(december), array, F.array(january))
 
 
-def _training_years(readings: DataFrame, held_out: str) -> DataFrame:
-    """Year rows whose ``temps`` lack the held-out values, with their ``departures`` and ``region``."""
+def training_years(readings: DataFrame, held_out: str) -> DataFrame:
+    """Year rows whose ``temps`` lack the held-out values, with their ``region`` and ``departures``.
+
+    The departures run from the December before to the January after, so month ``m`` stands at index ``m``.
+    """
     cell = F.concat(F.lit("cell "), "cell_lat", F.lit(" "), "cell_lon")
     return (
         year_rows(readings, SITE)
@@ -87,7 +90,7 @@ def _training_years(readings: DataFrame, held_out: str) -> DataFrame:
     )
 
 
-def _with_features(years: DataFrame) -> DataFrame:
+def month_features(years: DataFrame) -> DataFrame:
     """All months of the year rows, with the ``departure`` if known, the ``support`` and the features."""
     regions = years.groupBy("region", "year").agg(
         per_month("sum(departures[{i}])").alias("sums"), per_month("count(departures[{i}])").alias("counts")
@@ -105,7 +108,7 @@ def _with_features(years: DataFrame) -> DataFrame:
     return month_rows(years, keep_empty=True).selectExpr(
         "*",
         "departures[month] AS departure",
-        f"CAST(least(counts[month - 1] - nvl2(departures[month], 1, 0), {FULL_SUPPORT}) AS INT) AS support",
+        f"CAST(least(counts[month] - nvl2(departures[month], 1, 0), {FULL_SUPPORT}) AS INT) AS support",
         "others[month] AS regional",
         "nvl(departures[month - 1] - others[month - 1], 0) AS previous",
         "nvl(departures[month + 1] - others[month + 1], 0) AS next",

@@ -23,6 +23,9 @@ from isotherm.scratch import checkpoint
 # A block is the unit of work of a task, which cuts it again into boxes small enough to compare directly.
 MAX_BLOCK_SIZE = 50_000
 BOX_SIZE = 128
+# Blocks reach their tasks by hash, so only many of them spread evenly.
+BLOCKS_PER_CORE = 8
+# The borders of the blocks come from a sample of positions, which is all that is ever collected.
 SAMPLE_PER_BLOCK = 32
 MAX_SAMPLE_SIZE = 1_000_000
 
@@ -91,7 +94,8 @@ def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach:
 
 def _fit_blocks(candidates: DataFrame) -> SpacePartition:
     total = max(candidates.count(), 1)
-    block_size = np.clip(total / candidates.sparkSession.sparkContext.defaultParallelism, BOX_SIZE, MAX_BLOCK_SIZE)
+    blocks = BLOCKS_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism
+    block_size = np.clip(total / blocks, BOX_SIZE, MAX_BLOCK_SIZE)
     fraction = float(min(SAMPLE_PER_BLOCK / block_size, MAX_SAMPLE_SIZE / total))
     sample = candidates.select("position").sample(fraction, seed=0).toArrow()
     return SpacePartition.fit(as_matrix(sample["position"]), SAMPLE_PER_BLOCK)

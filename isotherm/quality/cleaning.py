@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import comparable, finite_or_null, is_finite
+from isotherm.functions.periods import month_number_of
 from isotherm.operators.lookup import lookup
 from isotherm.quality.aliases import find_aliases, with_main_spelling
 from isotherm.quality.suspect_readings import find_outliers, find_stuck_values
@@ -53,8 +54,8 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     readings = with_main_spelling(readings, find_aliases(readings))
     reading_key = [*SITE, "dt", "avg_temp"]
     outliers = explain_outliers(readings).select(*reading_key, "cause", "repaired_temp").distinct()
-    repeats = F.sequence(F.add_months("first_month", 1), "last_month", F.expr("INTERVAL 1 MONTH"))
-    stuck = find_stuck_values(readings).select(*SITE, F.explode(repeats).alias("month_start"), "stuck_temp")
+    repeats = F.sequence(month_number_of("first_month") + 1, month_number_of("last_month"))
+    stuck = find_stuck_values(readings).select(*SITE, F.explode(repeats).alias("month_no"), "stuck_temp")
 
     flag = (
         F.when(F.isnotnull("repaired_temp"), F.col("cause"))
@@ -62,9 +63,9 @@ def clean_readings(readings: DataFrame) -> DataFrame:
         .when(F.isnotnull("stuck_temp") & is_finite("avg_temp"), "stuck")
         .otherwise(F.col("cause"))
     )
-    checked = lookup(readings, outliers, reading_key, "left").withColumn("month_start", F.trunc("dt", "month"))
+    checked = lookup(readings, outliers, reading_key, "left").withColumn("month_no", month_number_of("dt"))
     return (
-        lookup(checked, stuck, [*SITE, "month_start"], "left")
+        lookup(checked, stuck, [*SITE, "month_no"], "left")
         # A value that is stuck through half a year can look like a flipped one.
         .withColumn("repaired_temp", F.when(F.isnull("stuck_temp"), F.col("repaired_temp")))
         .withColumns({"raw_temp": F.col("avg_temp"), "flag": flag})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.geo import coordinates
 from isotherm.functions.numeric import array_sum, is_finite
-from isotherm.functions.periods import month_bit, month_number, month_start
+from isotherm.functions.periods import month_bit, month_number_of, month_start
 from isotherm.operators.series import calendar_statistic, month_gaps, month_rows, of_month, year_rows
 from isotherm.schema import CITY, COUNTRY, SITE, Entity
 from isotherm.sources.dataset import city_temps, country_temps
@@ -36,7 +36,7 @@ def describe_sites(readings: DataFrame) -> DataFrame:
     A month is covered if a row dated in it has a finite temperature.
     """
     covered = is_finite("avg_temp")
-    month_no = F.when(covered, month_number(F.year("dt"), F.month("dt")))
+    month_no = F.when(covered, month_number_of("dt"))
     return (
         readings.groupBy(*SITE, F.year("dt"))
         .agg(

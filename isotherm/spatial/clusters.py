@@ -79,7 +79,7 @@ def _boxes(spots: DataFrame, side: float) -> DataFrame:
     )
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
+def _test_boxes(pairs: DataFrame, reach: float) -> DataFrame:
     """The pairs of boxes ``a`` and ``b`` whose bounds are within reach, and whether a link shows."""
     gap = " + ".join(f"pow(greatest(a.low[{i}] - b.high[{i}], b.low[{i}] - a.high[{i}], 0), 2)" for i in AXES)
     distance = " + ".join(f"pow(p[{i}] - q[{i}], 2)" for i in AXES)
@@ -106,9 +106,9 @@ def _linked_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
 
     links = []
     while True:
-        judged = checkpoint(_judge(pairs, reach))
-        links.append(judged.where("linked").select("cell", "other"))
-        in_doubt = judged.where("NOT linked AND NOT complete").join(links[-1], ["cell", "other"], "left_anti")
+        tested = checkpoint(_test_boxes(pairs, reach))
+        links.append(tested.where("linked").select("cell", "other"))
+        in_doubt = tested.where("NOT linked AND NOT complete").join(links[-1], ["cell", "other"], "left_anti")
         if in_doubt.isEmpty():
             return reduce(DataFrame.union, links)
         side /= PARTS_PER_AXIS

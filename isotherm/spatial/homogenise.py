@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import MAD_TO_SIGMA, array_sum
-from isotherm.functions.periods import month_number, month_start
+from isotherm.functions.periods import month_number_of, month_start
 from isotherm.operators.lookup import lookup
 from isotherm.operators.series import calendar_statistic, dated_finite, plausible_departures, year_rows
 from isotherm.operators.sites import located, site_columns, site_struct
@@ -61,7 +61,7 @@ def adjust_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
 
     Undated readings cannot be placed before or after a step and stay as they are.
     """
-    later = F.filter("steps", lambda step: step.month_no > month_number(F.year("dt"), F.month("dt")))
+    later = F.filter("steps", lambda step: step.month_no > month_number_of("dt"))
     adjustment = F.coalesce(array_sum(later["shift"]), F.lit(0.0))
     return (
         lookup(readings, steps.select(*site_columns("site"), "steps"), SITE, "left")
