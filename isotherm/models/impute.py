@@ -93,7 +93,7 @@ def training_years(readings: DataFrame, held_out: str) -> DataFrame:
 def month_features(years: DataFrame) -> DataFrame:
     """All months of the year rows, with the ``departure`` if known, the ``support`` and the features."""
     regions = years.groupBy("region", "year").agg(
-        per_month("sum(departures[{i}])").alias("sums"), per_month("count(departures[{i}])").alias("counts")
+        per_month("sum(departures[{i} + 1])").alias("sums"), per_month("count(departures[{i} + 1])").alias("counts")
     )
     regions = regions.withColumns({array: _with_margins(array, ["region"]) for array in ("sums", "counts")})
     mean_of_others = "nvl(try_divide(sums[i] - nvl(own, 0), counts[i] - nvl2(own, 1, 0)), 0)"
