@@ -20,17 +20,20 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
+    stored: bool = False,
     traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key. Null keys match each other.
 
-    The table is stored and measured first. A small one is broadcast, so ``rows`` stay where they are.
-    A large one is shuffled, and the hot keys of ``rows`` are spread over as many tasks as they fill.
+    The table is checkpointed, unless it is ``stored`` already, and then measured. A small one is broadcast, so
+    ``rows`` stay where they are. A large one is shuffled, and the hot keys of ``rows`` are spread over as many
+    tasks as they fill.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A stream cannot be sampled for hot keys;
     give it a static ``traffic`` table whose keys are distributed alike.
     """
-    table = checkpoint(table)
+    table = table if stored else checkpoint(table)
     size, limit = size_in_bytes(table), settings.broadcast_bytes(rows.sparkSession)
     if size <= limit:
         return _join(rows, table, keys, how, "broadcast")

@@ -22,7 +22,7 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, oversize
     hot = checkpoint(rows.groupBy(*keys).count().where(too_many).select(*keys))
     if hot.isEmpty():
         return ordinary(rows)
-    small, large = (lookup(rows, hot, keys, how) for how in ("left_anti", "left_semi"))
+    small, large = (lookup(rows, hot, keys, how, stored=True) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(oversized(large))
 
 

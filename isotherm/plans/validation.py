@@ -94,7 +94,8 @@ def load_whole_files(lines: DataFrame, entity: Entity, target: Target) -> DataFr
     )
 
     table = f"{entity.name}_records"
-    accepted = lookup(lines, verdicts.where("accepted").select("file_id", "header"), ["file_id"]).where(is_data)
+    accepted_files = verdicts.where("accepted").select("file_id", "header")
+    accepted = lookup(lines, accepted_files, ["file_id"], stored=True).where(is_data)
     target.write(table, parse_lines(accepted, entity).select("file_id", *entity.columns))
 
     return verdicts.join(target.read(table).groupBy("file_id").count(), "file_id", "left").select(

@@ -10,8 +10,8 @@ from isotherm.sinks.stored_table import Batch, StoredTable
 
 
 def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``changes``, which holds one row per key."""
-    return lookup(rows, changes.select(*keys), keys, "left_anti")
+    """The rows whose key does not occur in ``changes``, a checkpoint with one row per key."""
+    return lookup(rows, changes.select(*keys), keys, "left_anti", stored=True)
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:

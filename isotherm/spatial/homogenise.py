@@ -45,13 +45,14 @@ def find_steps(readings: DataFrame, neighbours: int = 10, min_score: float = 5.0
     links = checkpoint(nearest_on_globe(sites, neighbours).select("site", "near_site"))
 
     def with_near_records(some_links: DataFrame) -> DataFrame:
-        return lookup(some_links, records.toDF("near_site", "near_record"), ["near_site"])
+        return lookup(some_links, records.toDF("near_site", "near_record"), ["near_site"], stored=True)
 
     unadjusted = with_near_records(links).withColumn("near_steps", F.lit(None).cast(STEPS_TYPE))
     steps = checkpoint(_compare(records, unadjusted, min_score))
     suspects = with_near_records(links.join(steps, "site", "left_semi"))
     for _ in range(rechecks):
-        adjusted = lookup(suspects, steps.toDF("near_site", "near_steps"), ["near_site"], "left", traffic=links)
+        near_steps = steps.toDF("near_site", "near_steps")
+        adjusted = lookup(suspects, near_steps, ["near_site"], "left", stored=True, traffic=links)
         steps = checkpoint(_compare(records, adjusted, min_score))
     return steps
 

@@ -56,7 +56,7 @@ def compare_with_nearest(readings: DataFrame, min_months: int = 120, min_shared_
     links = nearest_on_globe(records, 1).select("site", "near_site")
     theirs = records.select(*(F.col(column).alias(f"near_{column}") for column in ("site", "series", "usual")))
     years = (
-        lookup(lookup(records, links, ["site"]), theirs, ["near_site"])
+        lookup(lookup(records, links, ["site"]), theirs, ["near_site"], stored=True)
         .withColumn("near_series", F.map_from_entries("near_series"))
         .select("*", F.inline("series"))
         .withColumn("near_temps", F.try_element_at("near_series", "year"))
