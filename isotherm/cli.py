@@ -127,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export)
     export.add_argument("table", help="folder of a stored table, such as OUTPUT/cities_year")
     _add_result_options(export)
+
+    superseded = command("superseded", _superseded)
+    superseded.add_argument("table", help="folder of a stored table")
     return parser
 
 
@@ -178,6 +181,9 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn city and country CSV files into the six result tables."""
     target = _target(spark, options)
     quarantine = ParquetTarget(spark, options.quarantine) if options.quarantine else target
+    journal = Journal(spark, options.journal) if options.journal else None
+    if journal and (finished := journal.finished()):
+        print(f"left as they are, since the journal has them as finished: {', '.join(finished)}")
     run_etl(
         spark,
         options.cities,
@@ -186,7 +192,7 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
         mode=options.mode,
         strict=options.strict,
         quarantine=quarantine,
-        journal=Journal(spark, options.journal) if options.journal else None,
+        journal=journal,
         line_end=LINE_ENDS[options.line_end],
     )
     for table in map(quarantine_table, ENTITIES):
@@ -263,3 +269,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the current rows of a stored table into plain files that any tool can read."""
     _show_or_save(StoredTable(spark, options.table).read(), options)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a stored table that only its earlier versions use, for a retention job to remove."""
+    for folder in StoredTable(spark, options.table).superseded_folders():
+        print(folder)

@@ -26,6 +26,19 @@ def test_etl_then_export(run, tmp_path, capsys):
     assert exported.read_text().splitlines() == ["city,year,avgtemp,maxtemp,mintemp", " A,2000,1.0,1.0,1.0"]
 
 
+def test_a_rerun_supersedes_the_tables_unless_the_journal_has_them(run, tmp_path, capsys):
+    etl = "etl --cities ~/cities.csv --countries ~/countries.csv --output ~/tables"
+    run(f"{etl} --journal ~/journal")
+    run(f"{etl} --journal ~/journal")
+    assert "as finished: cities_century" in capsys.readouterr().out
+    [first_load] = tmp_path.glob("tables/cities_year/load=*")
+
+    run(etl)
+    capsys.readouterr()
+    run("superseded ~/tables/cities_year")
+    assert capsys.readouterr().out == f"{first_load}\n"
+
+
 def test_etl_into_a_database_with_credentials_from_a_file(spark, run, tmp_path):
     write_file(tmp_path / "jdbc.toml", 'user = "loader"', 'password = "made-up"')
     with embedded_database(spark) as embedded:
