@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from isotherm import settings
 from isotherm.scratch import checkpoint
 
-# Every key beyond the most frequent 10,000 holds under 0.01% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 10_000
+# Hot keys are listed by a slot of their hash. However many and however long they are, the list holds at most
+# two integers per slot, which is 24 MiB as Spark rows.
+HOT_SLOTS = 2**20
 # Sampled rows expected of a key that just fills one task.
 SAMPLE_PER_TASK = 100
 
@@ -38,20 +39,23 @@ def lookup(
     if size <= limit:
         return _join(rows, table, keys, how, "broadcast")
 
-    hot = checkpoint(_hot_keys(rows if traffic is None else traffic, keys))
+    # Equal values of different types hash differently, so both sides hash the type that they are compared in.
+    key_types = rows.select(*keys).schema if rows.isStreaming else rows.select(*keys).union(table.select(*keys)).schema
+    slot = F.pmod(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types)), F.lit(HOT_SLOTS))
+    hot = F.broadcast(checkpoint(_hot_slots(rows if traffic is None else traffic, keys, slot)))
     salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        listed = side.withColumn("_slot", slot).join(hot, "_slot", "left")
+        return listed.withColumn("_salt", salt).drop("_slot", "_salts")
+
     # The input partition separates even identical rows and, unlike a random number, survives a retry.
-    salted_rows = _join(rows, hot, keys, "left", "broadcast").withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), salts)
-    )
-    salted_table = _join(table, hot, keys, "left", "broadcast").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salted_rows = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    salted_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     # The table's keys are unique, so it spreads evenly. If a task's share fits in memory, nothing is sorted.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if size / tasks <= limit else "merge"
-    joined = _join(salted_rows.drop("_salts"), salted_table.drop("_salts"), [*keys, "_salt"], how, strategy)
-    return joined.drop("_salt")
+    return _join(salted_rows, salted_table, [*keys, "_salt"], how, strategy).drop("_salt")
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -75,8 +79,8 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     return slot + F.coalesce(content, F.lit(0))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one task, with the number of tasks as estimated from a sample."""
+def _hot_slots(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
+    """The slots of all keys that fill more than one task, with the number of tasks as estimated from a sample."""
     task_rows = settings.rows_per_task(rows.sparkSession)
     fraction = min(1.0, SAMPLE_PER_TASK / task_rows)
     return (
@@ -85,8 +89,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * task_rows)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
+        .groupBy(slot.alias("_slot"))
+        .agg(F.max("_salts").alias("_salts"))
     )
 
 

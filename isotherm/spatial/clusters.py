@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import chord_of, unit_vector
+from isotherm.operators.components import connected_components
 from isotherm.operators.lookup import lookup
 from isotherm.operators.sites import located
 from isotherm.schema import SITE
 from isotherm.scratch import checkpoint
 from isotherm.sources.dataset import city_temps
-from isotherm.spatial.components import connected_components
 
 # A cell's three indexes are the digits of its number in this base, which suffices down to links of 20 m.
 CELL_BASE = 2**21
@@ -39,16 +39,17 @@ def cluster_sites(readings: DataFrame, link_km: float = 25.0) -> DataFrame:
         .withColumn("position", unit_vector(F.col("lat"), F.col("lon")))
         .withColumn("cell", _cell_number(*(_box_key(side)[axis] for axis in AXES)))
     )
-    roots = connected_components(_linked_cells(sites.select("cell", "position").distinct(), side, reach))
+    links = _linked_cells(sites.select("cell", "position").distinct(), side, reach)
+    roots = connected_components(links.withColumnRenamed("cell", "node")).withColumnRenamed("node", "cell")
 
     cells = sites.groupBy("cell").agg(F.count("*").alias("sites"), F.min(F.struct("lat", "lon")).alias("corner"))
-    cells = cells.join(roots, "cell", "left").withColumn("root", F.coalesce("root", "cell"))
+    cells = checkpoint(cells.join(roots, "cell", "left").withColumn("root", F.coalesce("root", "cell")))
     clusters = cells.groupBy("root").agg(
         F.min("corner").lat.alias("cluster_lat"),
         F.min("corner").lon.alias("cluster_lon"),
         F.sum("sites").alias("cluster_sites"),
     )
-    labelled = lookup(sites, cells.select("cell", "root").join(clusters, "root"), ["cell"])
+    labelled = lookup(sites, lookup(cells.select("cell", "root"), clusters, ["root"]), ["cell"])
     return labelled.select(*SITE, "cluster_lat", "cluster_lon", "cluster_sites")
 
 

@@ -11,8 +11,8 @@ from isotherm.functions.geo import EARTH_RADIUS_KM
 from isotherm.schema import CITY
 from isotherm.sources.dataset import city_temps
 from isotherm.spatial import sql
+from isotherm.operators.components import connected_components
 from isotherm.spatial.clusters import cluster_sites, site_clusters
-from isotherm.spatial.components import connected_components
 from isotherm.spatial.homogenise import adjust_readings, find_steps, homogenised_series
 from isotherm.spatial.kriging import krige, kriged_anomaly_field, learn_covariance, monthly_cell_means
 from isotherm.spatial.nearest import nearest_sites
@@ -61,7 +61,7 @@ def test_components_follow_long_chains(spark):
     chains = np.split(np.random.default_rng(7).permutation(700) - 350, [600, 698])
     links = [(int(a), int(b)) for chain in chains for a, b in zip(chain, chain[1:])]
     expected = [(int(cell), int(chain.min())) for chain in chains for cell in chain if cell != chain.min()]
-    assert_same_rows(connected_components(spark.createDataFrame(links, "cell long, other long")), expected)
+    assert_same_rows(connected_components(spark.createDataFrame(links, "node long, other long")), expected)
 
 
 def test_homogenisation_removes_planted_steps_and_keeps_the_shared_climate(spark):
