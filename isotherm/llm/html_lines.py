@@ -38,6 +38,8 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" tells what stands beside an element, not what it is.
 LAYOUT_WORDS = frozenset("has no with without".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -62,7 +64,7 @@ class Line:
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The non-empty lines of a page, and its block elements with parents before their children."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     parser.end_line()
     return parser.lines, parser.elements
