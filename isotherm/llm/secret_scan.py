@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from isotherm.llm.expressions import let, running
 from isotherm.llm.markov import RandomnessModel
 
+MIN_DISTINCT_CHARACTERS = 6
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -35,10 +37,14 @@ PATTERN_DETECTORS = (
 
 
 def markov_detector(model: RandomnessModel, min_length: int = 16, min_evidence: float = 10.0) -> Detector:
-    """Finds tokens, as kind ``random``, whose log-likelihood ratio reaches ``min_evidence``. Numbers are left alone."""
+    """Finds tokens, as kind ``random``, whose log-likelihood ratio reaches ``min_evidence``.
+
+    Plain numbers and repetitions of a few characters fit neither model, and are left alone.
+    """
 
     def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(F.rtrim(token, F.lit("="))) >= min_evidence)
+        varied = token.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARACTERS)
+        return (model.log_likelihood_ratio(F.rtrim(token, F.lit("="))) >= min_evidence) & varied
 
     return Detector("random", rf"([A-Za-z0-9+/_-]{{{min_length},}}={{0,2}})", looks_random)
 
