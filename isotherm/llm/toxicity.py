@@ -30,7 +30,7 @@ KNOWN_SLURS = """
 KNOWN_CONTEXTS = 16
 # A word's precision is estimated as if it had also been seen this often in clean text.
 DOUBT = 4
-MIN_PRECISION, MAX_PRECISION = 0.7, 0.95
+MIN_PRECISION, MAX_PRECISION = 0.6, 0.95
 # The curve without labels: an intercept, and the factors of log evidence and of log length.
 PRIOR_CURVE = (-4.0, 5.0, 0.0)
 # Beyond this many characters, chance matches start to add up.
@@ -60,7 +60,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 2
         return ToxicityModel(_lexicon({}, clean_weight=0))
 
     # Where clean examples are scarce, each of them has to speak for more clean text.
-    clean_weight = max(2.0, 4 * classes[True] / classes[False])
+    clean_weight = max(1.0, 4 * classes[True] / classes[False])
     slurs = _lexicon(_promising_entries(examples, clean_weight), clean_weight)
     features = F.array(*_features(F.col("toxic_clauses"), F.col("text")))
     scored = score_toxicity(examples, ToxicityModel(slurs))
@@ -127,14 +127,14 @@ def _promising_entries(examples: DataFrame, clean_weight: float) -> dict[str, tu
 
 
 def _lexicon(counts: Mapping[str, tuple[int, int]], clean_weight: float) -> dict[str, float]:
-    """The evidence per entry. A stem has to earn its place with the uses that no narrower entry explains."""
+    """The evidence per entry, as log odds. A stem earns its place with the uses that no narrower entry explains."""
     unexplained = {entry: np.array(counts.get(entry, (0, 0))) for entry in (*KNOWN_SLURS, *counts)}
     evidence = {}
     for entry in sorted(unexplained, key=lambda entry: (entry.endswith("*"), -len(entry), entry)):
         toxic, clean = unexplained.pop(entry)
         precision = _precision(toxic + KNOWN_CONTEXTS * (entry in KNOWN_SLURS), clean, clean_weight)
-        if precision >= MIN_PRECISION or entry in KNOWN_SLURS:
-            evidence[entry] = -math.log(1 - min(precision, MAX_PRECISION))
+        if (precision := min(precision, MAX_PRECISION)) >= MIN_PRECISION:
+            evidence[entry] = math.log(precision / (1 - precision))
             for stem in {entry[:size] + "*" for size in STEM_LENGTHS} & unexplained.keys():
                 unexplained[stem] -= (toxic, clean)
     return evidence
