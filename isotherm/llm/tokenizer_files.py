@@ -51,14 +51,14 @@ def make_encoder(definition: str) -> Callable[[str], np.ndarray]:
     parsed = json.loads(definition)
     if not _is_plain_byte_bpe(parsed):
         return encode
-    special = [token["content"] for token in parsed["added_tokens"]]
-    merger = tiktoken.Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=_byte_level_ids(parsed), special_tokens={})
+    ranks, special = _byte_level_ids(parsed), {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    merger = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode_faster(text: str) -> np.ndarray:
         if any(token in text for token in special):
             return encode(text)
         cuts = [0, *(run.start() + 1 for run in END_OF_WHITE_RUN.finditer(text)), len(text)]
-        parts = [merger.encode_to_numpy(text[start:end]) for start, end in zip(cuts, cuts[1:])]
+        parts = [merger.encode_to_numpy(text[start:end], disallowed_special=()) for start, end in zip(cuts, cuts[1:])]
         return np.concatenate(parts, dtype=ID_TYPE)
 
     return encode_faster
@@ -85,4 +85,4 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return False
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
-    return merged == sorted(merged) and len(model["vocab"]) == 256 + len(merged) + len(definition["added_tokens"])
+    return merged == sorted(merged) and len(_byte_level_ids(definition)) == 256 + len(merged)

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from isotherm.llm import tokenizer_files
 from isotherm.llm.corpus import read_table
 from isotherm.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, sequences_used
 from isotherm.llm.packing_plan import linear_groups, plan_packing
@@ -49,6 +50,13 @@ def test_the_encoder_gives_the_tokenizers_ids(encode, true_ids, parts):
     assert encode("".join(parts)).tolist() == true_ids("".join(parts))
 
 
+def test_the_production_tokenizer_takes_the_fast_way(monkeypatch, true_ids):
+    monkeypatch.delattr(tokenizer_files, "Tokenizer")
+    encode = make_encoder(Path(tokenizer_path(TOKENIZER)).read_text(encoding="utf-8"))
+    text = " " * 200_000 + "x" * 50_000
+    assert encode(text).tolist() == true_ids(text)
+
+
 def test_a_tokenizer_that_changes_the_text_is_run_as_it_is():
     definition = json.loads(Path(tokenizer_path(TOKENIZER)).read_text(encoding="utf-8"))
     lowering = make_encoder(json.dumps(definition | {"normalizer": {"type": "Lowercase"}}))
