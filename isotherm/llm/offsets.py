@@ -8,7 +8,7 @@ that holds most rows is still spread over all tasks. The number of stretches cha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STRETCHES_PER_TASK = 8
+STRETCHES_PER_TASK = 2
 
 
 def stretch_totals(rows: DataFrame) -> DataFrame:
