@@ -7,11 +7,9 @@ from isotherm.functions.periods import month_number, month_start
 from isotherm.operators.series import month_rows, year_rows
 from isotherm.sources.dataset import country_temps
 
-# A calendar month is learned from its latest values only, as the climate drifts.
-CLIMATE_YEARS = 40
 # A departure beyond this many median departures is taken for a wrong reading.
 MAX_DEPARTURE = 6
-# The weight of a month halves with every so many years of age.
+# The climate drifts, so the weight of a month halves with every so many years of age.
 HALF_LIFE_YEARS = 10
 # Warm and cold spells last, so about this many months are worth one independent observation.
 SPELL_MONTHS = 4
@@ -24,12 +22,12 @@ def forecast_months(
 ) -> DataFrame:
     """Per name, a forecast for each month of ``years`` years from ``first_year``, beside what happened.
 
-    The forecast is the calendar month's recent median plus a line through the departures from these medians.
+    The forecast is the calendar month's median over all years plus a line through the departures from these medians.
     ``naive_temp`` repeats the calendar month's last value, as a yardstick. Only months before ``first_year``
     are learned from; a name needs ``min_months`` of them, covering all twelve calendar months.
     """
     last_year = first_year + years - 1
-    past = _recent_departures(readings.where(F.year("dt") < first_year), name, min_months)
+    past = _departures(readings.where(F.year("dt") < first_year), name, min_months)
     forecasts = (
         _fit_lines(past, name)
         .where(F.size("calendar") == 12)
@@ -53,14 +51,14 @@ def _years_since_end() -> Column:
     return (F.col("month_no") - F.col("last_month")) / 12
 
 
-def _recent_departures(readings: DataFrame, name: str, min_months: int) -> DataFrame:
-    """The latest month rows of long enough records, each with its ``departure`` from the ``usual`` value."""
+def _departures(readings: DataFrame, name: str, min_months: int) -> DataFrame:
+    """All month rows of long enough records, each with its ``departure`` from the ``usual`` value."""
     series, calendar_month = Window.partitionBy(name), Window.partitionBy(name, "month")
     return (
         month_rows(year_rows(readings, [name]).repartition(name))
         .withColumns({"months": F.count("*").over(series), "last_month": F.max("month_no").over(series)})
         .withColumn("recency", F.row_number().over(calendar_month.orderBy(F.desc("year"))))
-        .where((F.col("months") >= min_months) & (F.col("recency") <= CLIMATE_YEARS))
+        .where(F.col("months") >= min_months)
         .withColumn("usual", F.median("temp").over(calendar_month))
         .withColumn("departure", F.col("temp") - F.col("usual"))
         .withColumn("plausible", F.abs("departure") <= MAX_DEPARTURE * F.median(F.abs("departure")).over(series))
