@@ -6,12 +6,10 @@ Each step is one aggregation over the stored profiles, from which only one row p
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import array_sum
-from isotherm.functions.vectors import as_matrix, distances_between
 from isotherm.operators.series import per_month
 from isotherm.operators.sites import site_profiles
 from isotherm.schema import SITE
@@ -53,13 +51,12 @@ def learn_zones(readings: DataFrame, zones: int = 8, tolerance: float = 0.01, ma
 
 def _nearest(centres: Centres) -> Column:
     """The label of the centre closest to the row's profile."""
-    labels, points = np.array(list(centres), dtype=np.int32), np.array(list(centres.values()))
 
-    @F.arrow_udf("int")
-    def nearest_label(profiles: pa.Array) -> pa.Array:
-        return pa.array(labels[distances_between(as_matrix(profiles), points).argmin(axis=1)])
+    def ranked(label: int) -> str:
+        gaps = (f"(profile[{month}] - double('{temp!r}'))" for month, temp in enumerate(centres[label]))
+        return f"named_struct('squares', {' + '.join(f'{gap} * {gap}' for gap in gaps)}, 'label', {label})"
 
-    return nearest_label("profile")
+    return F.expr(f"array_min(array({', '.join(map(ranked, centres))})).label") if centres else F.lit(0)
 
 
 def _with_distance(sites: DataFrame, membership: Column, centres: Centres) -> DataFrame:
