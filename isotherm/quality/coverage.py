@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import coordinates
 from isotherm.functions.numeric import array_sum, is_finite
 from isotherm.functions.periods import month_bit, month_number_of, month_start
-from isotherm.operators.series import calendar_statistic, month_gaps, month_rows, of_month, year_rows
+from isotherm.operators.series import (
+    calendar_statistic,
+    dated_finite,
+    month_gaps,
+    month_rows,
+    of_month,
+    per_month,
+    year_rows,
+)
+from isotherm.operators.totals import total_aggregates
 from isotherm.schema import CITY, COUNTRY, SITE, Entity
 from isotherm.sources.dataset import city_temps, country_temps
 
@@ -95,22 +104,37 @@ def fill_short_gaps(readings: DataFrame, max_months: int = 3) -> DataFrame:
 
 
 def estimate_season_bias(readings: DataFrame, name: str) -> DataFrame:
-    """The years that lack months, with the ``bias`` that this alone puts into their mean.
+    """The years in which a site of the name lacks months, with the ``bias`` that this puts into the name's mean.
 
-    A year with only its summer measured looks hot. The bias is the usual mean of the months present minus that
-    of all twelve; it is null if the name lacks a calendar month in every year.
+    A year with only its summer measured looks hot. Each site's year is completed with that site's own seasonal
+    cycle, since namesakes may lie in opposite hemispheres, and ``avgtemp``, the mean over readings, is compared with
+    the mean of the completed years. ``months`` is the fewest that a site has. A site that lacks some calendar month in
+    every year counts as it is, and if only such sites lack months, the bias is null.
     """
-    years = year_rows(readings, [name]).withColumn("usual", calendar_statistic([name]))
-    bias = F.avg(of_month("usual") - array_sum("usual") / 12)
+    site = SITE if name == CITY.name else [name]
+    years = (
+        dated_finite(readings)
+        .withColumn("month", F.month("dt"))
+        .groupBy(*site, F.year("dt").alias("year"))
+        .agg(per_month("avg(avg_temp) FILTER (WHERE month = {i} + 1)").alias("temps"), *total_aggregates())
+        .withColumn("usual", calendar_statistic(site))
+    )
+    departures = F.array_compact(F.zip_with("temps", "usual", lambda temp, usual: temp - usual))
+    whole_year = array_sum("usual") / 12 + array_sum(departures) / F.size(departures)
+    weight = F.nvl2("whole_year", F.lit(12), "readings")
+    completed = F.sum(F.coalesce(12 * F.col("whole_year"), "sumtemp")) / F.sum(weight)
+    completed = F.when(F.bool_or((F.col("months") < 12) & F.isnotnull("whole_year")), completed)
+    mean = F.sum("sumtemp") / F.sum("readings")
     return (
-        month_rows(years.where(F.exists("temps", F.isnull)))
+        years.withColumns({"months": F.size(departures), "whole_year": whole_year})
         .groupBy(name, "year")
         .agg(
-            F.count("*").cast("int").alias("months"),
-            F.avg("temp").alias("avgtemp"),
-            bias.alias("bias"),
-            (F.avg("temp") - bias).alias("full_year_avgtemp"),
+            F.min("months").alias("months"),
+            mean.alias("avgtemp"),
+            (mean - completed).alias("bias"),
+            completed.alias("full_year_avgtemp"),
         )
+        .where(F.col("months") < 12)
     )
 
 

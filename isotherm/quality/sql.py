@@ -47,13 +47,21 @@ FROM missing m JOIN usual u ON {same_site("m", "u")} AND u.month = month(missing
 """
 
 INCOMPLETE_YEAR_BIAS = f"""
-WITH month_values AS (FROM {months(keys="city")}),
-usual AS (SELECT city, month, avg(value) AS usual FROM month_values GROUP BY ALL),
-usual_year AS (SELECT city, if(count(*) = 12, avg(usual), NULL) AS usual_year FROM usual GROUP BY city)
-SELECT city, year, count(*)::INT AS months, avg(value) AS avgtemp, avg(usual) - usual_year AS bias,
-    usual_year + avg(value - usual) AS full_year_avgtemp
-FROM month_values JOIN usual USING (city, month) JOIN usual_year USING (city)
-GROUP BY city, year, usual_year HAVING count(*) < 12
+WITH month_values AS (SELECT *, avg(value) OVER (PARTITION BY {SITE}, month) AS usual FROM {months()}),
+usual_years AS (
+    SELECT {SITE}, if(count(*) = 12, avg(usual), NULL) AS usual_year
+    FROM (SELECT {SITE}, month, avg(value) AS usual FROM month_values GROUP BY ALL) GROUP BY {SITE}),
+departures AS (SELECT {SITE}, year, count(*) AS present, avg(value - usual) AS departure FROM month_values GROUP BY ALL),
+totals AS (
+    SELECT {SITE}, year(dt) AS year, count(*) AS readings, sum(avg_temp) AS total
+    FROM city_temps WHERE dt IS NOT NULL AND isfinite(avg_temp) GROUP BY ALL),
+cities AS (
+    SELECT d.city, d.year, min(present)::INT AS months, sum(total) / sum(readings) AS avgtemp,
+        if(bool_or(present < 12 AND usual_year IS NOT NULL), sum(coalesce(12 * (usual_year + departure), total))
+            / sum(if(usual_year IS NULL, readings, 12)), NULL) AS full_year_avgtemp
+    FROM departures d JOIN usual_years u ON {same_site("d", "u")}
+    JOIN totals t ON {same_site("d", "t")} AND d.year = t.year GROUP BY d.city, d.year)
+SELECT city, year, months, avgtemp, avgtemp - full_year_avgtemp AS bias, full_year_avgtemp FROM cities WHERE months < 12
 """
 
 SHARED_CITY_NAMES = f"""
