@@ -11,8 +11,9 @@ from isotherm.functions.numeric import comparable, finite_or_null, is_finite
 from isotherm.functions.periods import month_number_of
 from isotherm.operators.lookup import lookup
 from isotherm.quality.aliases import find_aliases, with_main_spelling
-from isotherm.quality.suspect_readings import find_outliers, find_stuck_values
+from isotherm.quality.suspect_readings import find_outliers, find_stuck_values, is_far_off
 from isotherm.schema import CITY, SITE
+from isotherm.scratch import checkpoint_as_parquet
 from isotherm.sinks.stored_table import StoredTable
 from isotherm.sources.dataset import city_temps
 
@@ -27,6 +28,11 @@ def explain_outliers(readings: DataFrame) -> DataFrame:
 
     ``cause`` is ``fahrenheit`` or ``flipped_sign``, whichever fits better, or else ``unexplained``.
     """
+    return find_outliers(readings).select(*SITE, "dt", "avg_temp", "median_temp", *_explanation())
+
+
+def _explanation() -> list[Column]:
+    """``cause`` and ``repaired_temp`` of readings with a ``median_temp`` and ``sigma``; null unless they are far off."""
     temp = F.col("avg_temp")
 
     def undone(cause: str, repaired: Column) -> Column:
@@ -35,14 +41,8 @@ def explain_outliers(readings: DataFrame) -> DataFrame:
 
     best = F.least(undone("fahrenheit", (temp - 32) / 1.8), undone("flipped_sign", -temp))
     best = best.cast("struct<misfit: double, cause: string, temp: double>")
-    return find_outliers(readings).select(
-        *SITE,
-        "dt",
-        "avg_temp",
-        "median_temp",
-        F.coalesce(best.cause, F.lit("unexplained")).alias("cause"),
-        best.temp.alias("repaired_temp"),
-    )
+    cause = F.coalesce(best.cause, F.lit("unexplained"))
+    return [F.when(is_far_off(), cause).alias("cause"), F.when(is_far_off(), best.temp).alias("repaired_temp")]
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -51,11 +51,13 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     ``raw_temp`` keeps what was reported. ``flag`` says why it was changed: an outlier's cause, ``impossible``,
     or ``stuck`` for the months of a stuck run after its first. It is null for untouched temperatures.
     """
-    readings = with_main_spelling(readings, find_aliases(readings))
-    reading_key = [*SITE, "dt", "avg_temp"]
-    outliers = explain_outliers(readings).select(*reading_key, "cause", "repaired_temp").distinct()
+    readings = checkpoint_as_parquet(with_main_spelling(readings, find_aliases(readings)), "respelled_readings")
+    site_month, month_no = [*SITE, "month_no"], month_number_of("dt").alias("month_no")
+    outliers = find_outliers(readings).select(*SITE, month_no, "median_temp", "sigma")
     repeats = F.sequence(month_number_of("first_month") + 1, month_number_of("last_month"))
     stuck = find_stuck_values(readings).select(*SITE, F.explode(repeats).alias("month_no"), "stuck_temp")
+    findings = [F.max(column).alias(column) for column in ("median_temp", "sigma", "stuck_temp")]
+    suspect_months = outliers.unionByName(stuck, allowMissingColumns=True).groupBy(*site_month).agg(*findings)
 
     flag = (
         F.when(F.isnotnull("repaired_temp"), F.col("cause"))
@@ -63,9 +65,9 @@ def clean_readings(readings: DataFrame) -> DataFrame:
         .when(F.isnotnull("stuck_temp") & is_finite("avg_temp"), "stuck")
         .otherwise(F.col("cause"))
     )
-    checked = lookup(readings, outliers, reading_key, "left").withColumn("month_no", month_number_of("dt"))
     return (
-        lookup(checked, stuck, [*SITE, "month_no"], "left")
+        lookup(readings.select("*", month_no), suspect_months, site_month, "left")
+        .select("*", *_explanation())
         # A value that is stuck through half a year can look like a flipped one.
         .withColumn("repaired_temp", F.when(F.isnull("stuck_temp"), F.col("repaired_temp")))
         .withColumns({"raw_temp": F.col("avg_temp"), "flag": flag})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numeric import MAD_TO_SIGMA, comparable, exceeds, finite_or_null
+from isotherm.functions.numeric import MAD_TO_SIGMA, comparable, exceeds, finite_or_null, is_finite
 from isotherm.operators.lookup import lookup
 from isotherm.operators.percentiles import by_group_size, sorted_percentiles
 from isotherm.operators.series import dated_finite, month_rows, month_runs, of_month, year_rows
@@ -12,6 +12,7 @@ from isotherm.scratch import checkpoint
 from isotherm.sources.dataset import city_temps
 
 SITE_MONTH = (*SITE, "month")
+OUTLIER_SCORE = 5.0
 
 
 def best_readings(readings: DataFrame) -> DataFrame:
@@ -35,21 +36,29 @@ def best_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def find_outliers(readings: DataFrame, threshold: float = 5.0, min_readings: int = 20) -> DataFrame:
+def find_outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE, min_readings: int = 20) -> DataFrame:
     """The readings more than ``threshold`` robust standard deviations from their site's usual calendar month.
 
     The centre ``median_temp`` and the spread ``sigma`` come from exact medians, which wrong values cannot drag.
     """
     rows = dated_finite(readings).select(*SITE, F.month("dt").alias("month"), "dt", "avg_temp")
-    sigma = MAD_TO_SIGMA * F.col("spread")
-    score = F.try_divide(F.col("avg_temp") - F.col("median_temp"), sigma)
     return (
         by_group_size(rows, SITE_MONTH, _with_medians_in_task, _with_medians_across_tasks)
-        .where((F.col("readings") >= min_readings) & exceeds(F.abs(score), F.lit(threshold)))
-        .select(*SITE, "dt", "avg_temp", "median_temp", sigma.alias("sigma"), score.alias("score"))
+        .withColumn("sigma", MAD_TO_SIGMA * F.col("spread"))
+        .where((F.col("readings") >= min_readings) & is_far_off(threshold))
+        .select(*SITE, "dt", "avg_temp", "median_temp", "sigma", _score().alias("score"))
     )
 
 
+def is_far_off(threshold: float = OUTLIER_SCORE) -> Column:
+    """Whether a reading with a ``median_temp`` and a ``sigma`` is an outlier."""
+    return is_finite("avg_temp") & exceeds(F.abs(_score()), F.lit(threshold))
+
+
+def _score() -> Column:
+    return F.try_divide(F.col("avg_temp") - F.col("median_temp"), "sigma")
+
+
 def _deviation() -> Column:
     return F.abs(F.col("avg_temp") - F.col("median_temp"))
 

@@ -58,6 +58,30 @@ def test_a_summer_alone_is_corrected_to_the_level_of_its_year(spark):
     assert tuple(year) == pytest.approx(("Alder", 1960, 1, 18, 10, 8))
 
 
+def test_namesakes_in_opposite_hemispheres_each_keep_their_own_seasons(spark):
+    south = ("Alder", "Sudland", "48.00S", "11.00E")
+    northern = monthly(ALDER, range(1950, 1962), lambda y, m: 10 + season(m) if y < 1960 or m in (6, 7, 8) else None)
+    southern = monthly(south, [*range(1950, 1960), 1961], lambda _, month: 10 - season(month))
+    biases = estimate_season_bias(frame(spark, "city_temps", northern + southern), "city")
+    assert_same_rows(biases, [("Alder", 1960, 3, 19.11, 9.11, 10), ("Alder", 1961, 3, 11.82, 1.82, 10)], 0.005)
+
+
+@pytest.mark.parametrize(("plan", "scans"), [("spark", 2), ("scaled_out", 3)])
+def test_cleaning_scans_the_archive_at_most_three_times(spark, request, plan, scans):
+    request.getfixturevalue(plan)
+    rows, read = monthly(ALDER, range(1950, 1980), max), spark.sparkContext.accumulator(0)
+    rows += monthly(("ALDER", *ALDER[1:]), [1980], max)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    archive = frame(spark, "city_temps", rows)
+    cleaning_effect(clean_readings(archive.mapInArrow(counted, archive.schema))).collect()
+    assert read.value == scans * len(rows)
+
+
 def test_first_reports_are_compared_with_the_last_word(spark):
     january, february, march, april = (date(2020, month, 1) for month in range(1, 5))
     messages = [
