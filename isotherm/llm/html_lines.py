@@ -5,6 +5,7 @@ line knows how many tags it took to write it and in which element it stands.
 """
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -34,7 +35,7 @@ FRAME_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # A class such as "has-sidebar" tells what stands beside an element, not what it is.
 LAYOUT_WORDS = frozenset("has no with without".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -143,6 +144,6 @@ class _LineParser(HTMLParser):
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.frame |= hidden or role in FRAME_ROLES or bool(HIDING_STYLE.search(attributes.get("style", "")))
         for name in f"{element.classes} {attributes.get('id', '')}".split():
-            name_words = {word.lower() for word in NAME_WORD.findall(name)} - exempt
+            name_words = {word.lower().rstrip(string.digits) for word in NAME_WORD.findall(name)} - exempt
             element.named_frame |= bool(name_words & FRAME_WORDS) and not name_words & LAYOUT_WORDS
         return element

@@ -40,10 +40,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     prose = np.array([len(line.text) - line.link_chars if line.element in eligible else 0 for line in lines]).clip(0)
     if not prose.any():
         return ""
-    ratios = prose / np.maximum([line.tags for line in lines], 1)
     # On a log scale, one huge paragraph does not make all others look sparse.
-    smoothed = gaussian_smooth(np.log1p(ratios), sigma)
-    dense = (smoothed >= min(two_means_threshold(smoothed), smoothed[prose > 0].max())) & (prose > 0)
+    ratios = np.log1p(prose / np.maximum([line.tags for line in lines], 1))
+    # Smoothing lifts a short line among long ones; it must not sink a long line among short ones.
+    smoothed = np.maximum(gaussian_smooth(ratios, sigma), ratios)
+    dense = (smoothed >= min(two_means_threshold(smoothed), ratios.max())) & (prose > 0)
     region = _content_region(lines, elements, prose * dense, eligible)
     return " ".join(
         line.text
@@ -71,18 +72,29 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 def _eligible_elements(lines: list[Line], elements: list[Element]) -> set[Element]:
     """The elements outside the frame; and, if the page marks its main part or article, only those inside that."""
-    in_article = _subtrees(elements, {element for element in elements if element.tag == "article"})
-    # A name or a form does not make frame of what wraps the main part or the article's title.
-    wrappers = {each for each in elements if each.tag == "main" or each.tag == "h1" and each in in_article}
+    own_prose = Counter()
+    for line in lines:
+        own_prose[line.element] += max(len(line.text) - 2 * line.link_chars, 0)
+    prose_chars = own_prose.total()
+    mains, articles, titles = ({each for each in elements if each.tag == tag} for tag in ("main", "article", "h1"))
+    in_article = _subtrees(elements, articles)
+
+    # A name or a form does not make frame of what wraps the main part, an article's title, or a title and most prose.
+    wrappers, titled, prose = mains | titles & in_article, set(titles), own_prose.copy()
     for element in reversed(elements):
-        if element in wrappers:
-            wrappers.add(element.parent)
+        prose[element.parent] += prose[element]
+        if element in titled:
+            titled.add(element.parent)
+        if element in wrappers or element in titled and 2 * prose[element] > prose_chars:
+            wrappers |= {element, element.parent}
     frame = {element for element in elements if element.frame or element.named_frame and element not in wrappers}
     eligible = set(elements) - _subtrees(elements, frame)
 
-    with_prose = {line.element for line in lines if len(line.text) > 2 * line.link_chars}
-    for marked in (_subtrees(elements, {element for element in elements if element.tag == "main"}), in_article):
-        if marked & eligible & with_prose:
+    for marked in (_subtrees(elements, mains), in_article):
+        inside, outside = (sum(own_prose[each] for each in part) for part in (eligible & marked, eligible - marked))
+        # Teasers are marked as articles too, but then the title and most prose lie elsewhere.
+        only_teasers = titles & eligible and not titles & eligible & marked and outside > inside
+        if inside and not only_teasers:
             eligible &= marked
     return eligible
 

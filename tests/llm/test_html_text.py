@@ -19,6 +19,7 @@ ARTICLE = f"Title {FIRST} Yes. {SECOND} End."
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{ASIDE}</p></div>" * 6
+FRAGMENTS = '< > </ <! <![ ]]> <!-- <? &# ; " = p td li a svg article x <p> <td> <li> </p>'.split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside>{ASIDE}</aside></main>
         <form><p>{ASIDE}<input></form><footer>{ASIDE}</footer>""",
@@ -36,6 +37,8 @@ LAYOUTS = {
         <p class="sponsored">{ASIDE}<p>Yes.<script>a = "</p><p>no"</script><!-- no --><style>p {{}}</style>
         <div hidden>{ASIDE}</div><p>{SECOND}<button>Like</button></p>{MENU}<p>End.</article>""",
     "wrapped in a form": f"<form>{MENU}<div class='sidebar-layout'><article>{BODY}</article></div></form>",
+    "wrapped in a name": f'<div class="text-sidebar-wrap"><div id="ad3f">{BODY}</div><p class="ad2">{ASIDE}</div>',
+    "teasers": f"<div>{BODY}</div><div>{f'<article><p>{ASIDE}</article>' * 3}</div>",
     "bare": BODY,
 }
 
@@ -57,7 +60,7 @@ def test_smoothing_keeps_a_level_and_clustering_splits_at_the_gap():
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ ]]> <!-- <? &# ; \" = p td li a svg article x <p> <td> <li> </p>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
