@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from isotherm.scratch import checkpoint_as_parquet
 
 INT64 = np.iinfo(np.int64)
-# So many newly seen vectors are scored at a time, which bounds the size of a task's score matrix.
-SCORED_AT_ONCE = 1_024
+# The most scores that a task holds at a time.
+SCORES_AT_ONCE = 2**20
 
 
 def quantise(vector: Column, scale: float) -> Column:
@@ -30,12 +30,12 @@ def quantise(vector: Column, scale: float) -> Column:
 
 
 def top_k_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, *, shard_rows: int = 16_384, block_rows: int = 2_048
+    queries: DataFrame, candidates: DataFrame, k: int, *, shard_rows: int = 32_768, block_rows: int = 16_384
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
     Both tables have a ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to the
-    smaller id. ``shard_rows`` and ``block_rows`` set what one task holds; they change no result.
+    smaller id. ``shard_rows`` and ``block_rows`` bound what one task holds; they change no result.
 
     Rows with a null id, vector or component take no part. An id that occurs twice counts once, with its greatest
     vector. A shorter vector is filled up with zeros, and scores beyond 64 bits stop at the limit. Other columns
@@ -45,7 +45,8 @@ def top_k_inner_products(
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries, "queries"), _usable(candidates, "candidates")
     blocks = max(math.ceil(queries.count() / block_rows), 1)
-    shards = max(math.ceil(candidates.count() / shard_rows), 1)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(max(candidates.count() / shard_rows, cores / blocks))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         hashed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
@@ -83,8 +84,7 @@ def threshold_search(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[
         read = np.hstack([lists[::-1][done:depth], lists[done:depth]])[:, weights[active].any(axis=0)]
         fresh = np.unique(read[~seen[read]])
         seen[fresh] = True
-        for start in range(0, len(fresh), SCORED_AT_ONCE):
-            part = fresh[start : start + SCORED_AT_ONCE]
+        for part in np.array_split(fresh, 1 + len(fresh) * len(active) // SCORES_AT_ONCE):
             offered = _inner_products(queries[active], vectors[part])
             rows[active], scores[active] = _best(rows[active], scores[active], part, offered)
         frontier = np.hstack([values[-depth], values[depth - 1]])
