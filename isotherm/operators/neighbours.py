@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isotherm.functions.vectors import as_matrix, distances_between
 from isotherm.operators.lookup import lookup
@@ -23,8 +24,8 @@ from isotherm.scratch import checkpoint
 # A block is the unit of work of a task, which cuts it again into boxes small enough to compare directly.
 MAX_BLOCK_SIZE = 50_000
 BOX_SIZE = 128
-# Blocks reach their tasks by hash, so only many of them spread evenly.
-BLOCKS_PER_CORE = 8
+# A block holds this many times as many positions as there are blocks, so that both grow with the data.
+BLOCK_ASPECT = 4
 # The borders of the blocks come from a sample of positions, which is all that is ever collected.
 SAMPLE_PER_BLOCK = 32
 MAX_SAMPLE_SIZE = 1_000_000
@@ -87,17 +88,18 @@ def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach:
 
     by_block = candidates.withColumn("block", block_of("position")).groupBy("block")
     questions = by_block.applyInArrow(ask, "asked long, origin array<double>, radius double")
-    site_type = candidates.schema["site"].dataType.simpleString()
-    schema = f"position array<double>, near_site {site_type}, distance double"
+    schema = StructType.fromDDL("position array<double>, distance double")
+    schema.add("near_site", candidates.schema["site"].dataType)
     return questions.groupBy("asked").cogroup(by_block).applyInArrow(answer, schema)
 
 
 def _fit_blocks(candidates: DataFrame) -> SpacePartition:
+    """The borders depend on the sites alone, and not on the cluster or on how the rows are laid out."""
     total = max(candidates.count(), 1)
-    blocks = BLOCKS_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism
-    block_size = np.clip(total / blocks, BOX_SIZE, MAX_BLOCK_SIZE)
+    block_size = np.clip(np.sqrt(BLOCK_ASPECT * total), BOX_SIZE, MAX_BLOCK_SIZE)
     fraction = float(min(SAMPLE_PER_BLOCK / block_size, MAX_SAMPLE_SIZE / total))
-    sample = candidates.select("position").sample(fraction, seed=0).toArrow()
+    drawn = candidates.select("position", (F.xxhash64("site") / 2.0**64 + 0.5).alias("draw"))
+    sample = drawn.where(F.col("draw") < fraction).toArrow().sort_by("draw")
     return SpacePartition.fit(as_matrix(sample["position"]), SAMPLE_PER_BLOCK)
 
 
