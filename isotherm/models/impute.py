@@ -16,6 +16,7 @@ from isotherm.functions.numeric import array_sum
 from isotherm.functions.periods import month_start
 from isotherm.operators.lookup import lookup
 from isotherm.operators.series import (
+    PLAUSIBLE_DEPARTURE,
     calendar_statistic,
     month_rows,
     of_month,
@@ -36,15 +37,18 @@ FEATURES = ("regional", "previous", "next", "previous_regional", "next_regional"
 EVERY_TENTH_MONTH = "pmod(year + {month} + char_length(city), 10) = 0"
 
 
-def impute_months(readings: DataFrame, held_out: str = "false") -> DataFrame:
+def impute_months(
+    readings: DataFrame, held_out: str = "false", max_departure: float = PLAUSIBLE_DEPARTURE
+) -> DataFrame:
     """An ``estimated_temp`` for each site-month that has dated rows but no value.
 
     ``held_out`` is a SQL condition on the site columns, ``year`` and the placeholder ``{month}``. Month values
     that meet it are hidden from all learning, estimated as well and shown in ``actual_temp``, which measures
     the accuracy. ``baseline_temp`` is the yardstick: the mean of the site's other values for the calendar
-    month. A month gets no row unless there are ten of those.
+    month. A month gets no row unless there are ten of those. Values more than ``max_departure`` degrees from the
+    usual one are taken for wrong readings and not learned from.
     """
-    years = checkpoint(training_years(readings, held_out))
+    years = checkpoint(training_years(readings, held_out, max_departure))
     months = month_features(years)
     estimate = of_month("usual") + _predicted_departure(months.where(F.col("departure").isNotNull()))
     wanted = F.expr("temp IS NULL AND getbit(reported, month - 1) = 1") & of_month("baselines").isNotNull()
@@ -65,7 +69,7 @@ def _with_margins(array: str, keys: Sequence[str]) -> Column:
     return F.concat(F.array(december), array, F.array(january))
 
 
-def training_years(readings: DataFrame, held_out: str) -> DataFrame:
+def training_years(readings: DataFrame, held_out: str, max_departure: float = PLAUSIBLE_DEPARTURE) -> DataFrame:
     """Year rows whose ``temps`` lack the held-out values, with their ``region`` and ``departures``.
 
     The departures run from the December before to the January after, so month ``m`` stands at index ``m``.
@@ -81,7 +85,7 @@ def training_years(readings: DataFrame, held_out: str) -> DataFrame:
                 "usual": calendar_statistic(SITE, "median({})", min_years=MIN_BASELINE_YEARS),
             }
         )
-        .withColumn("departures", plausible_departures())
+        .withColumn("departures", plausible_departures(max_departure))
         .withColumn("departures", _with_margins("departures", SITE))
         .withColumns(coordinates())
         .withColumns(map_cell(REGION_DEGREES))

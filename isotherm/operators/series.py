@@ -19,7 +19,7 @@ from isotherm.functions.periods import month_bit, month_number, month_start
 # Anomalies are departures from the mean of these years, of which a calendar month needs at least 15.
 BASE_PERIOD = (1961, 1990)
 MIN_BASE_YEARS = 15
-# A month value further than this many degrees from the usual one is taken for a wrong reading.
+# By default, a month value further than this many degrees from the usual one is taken for a wrong reading.
 PLAUSIBLE_DEPARTURE = 10
 
 
@@ -67,11 +67,9 @@ def calendar_statistic(
     return per_month(statistic)
 
 
-def plausible_departures() -> Column:
+def plausible_departures(max_departure: float) -> Column:
     """For year rows with an array ``usual``: each month's departure from it, or null for a wrong reading."""
-    return F.zip_with(
-        "temps", "usual", lambda temp, usual: F.when(F.abs(temp - usual) <= PLAUSIBLE_DEPARTURE, temp - usual)
-    )
+    return F.zip_with("temps", "usual", lambda temp, usual: F.when(F.abs(temp - usual) <= max_departure, temp - usual))
 
 
 def month_rows(years: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -2,21 +2,30 @@
 
 Neighbours share their weather, so the difference between two of them is flat unless one has a step. A step is
 put down to a site if it shows against most of its neighbours at once, as in Menne and Williams,
-"Homogenization of Temperature Series via Pairwise Comparisons" (2009). The sites that have steps are then compared
-again, with neighbours whose own steps have been taken out, which sharpens true steps and clears false ones.
+"Homogenization of Temperature Series via Pairwise Comparisons" (2009).
+
+Neighbours are chosen for each decade among the sites that report in it, so the early part of a long record is
+compared with the few sites of its time. Whenever a site's steps change, the sites that use it as a neighbour are
+compared again with those steps taken out, which sharpens true steps, clears false ones and uncovers hidden ones.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import MAD_TO_SIGMA, array_sum
-from isotherm.functions.periods import month_number_of, month_start
+from isotherm.functions.periods import decade_of, month_number_of, month_start
 from isotherm.operators.lookup import lookup
-from isotherm.operators.series import calendar_statistic, dated_finite, plausible_departures, year_rows
+from isotherm.operators.series import (
+    PLAUSIBLE_DEPARTURE,
+    calendar_statistic,
+    dated_finite,
+    plausible_departures,
+    year_rows,
+)
 from isotherm.operators.sites import located, site_columns, site_struct
 from isotherm.schema import SITE
 from isotherm.scratch import checkpoint
@@ -31,74 +40,128 @@ SIDE_MONTHS = 120
 MIN_SIDE_MONTHS = 24
 # The least year-to-year noise, in degrees, that is assumed of the difference between two sites.
 MIN_YEARLY_NOISE = 0.05
+# Steps that move by no more than this many months and degrees have not changed.
+SAME_MONTHS, SAME_SHIFT = 12, 0.2
 STEPS_TYPE = "array<struct<month_no: int, shift: double, score: double>>"
+FINDINGS_TYPE = f"steps {STEPS_TYPE}, tested array<struct<start: int, end: int>>"
 
 
-def find_steps(readings: DataFrame, neighbours: int = 10, min_score: float = 5.0, rechecks: int = 2) -> DataFrame:
-    """The ``site`` and ``steps`` of every site that has some, however many.
+def find_steps(
+    readings: DataFrame, neighbours: int = 10, min_score: float = 5.0, max_departure: float = PLAUSIBLE_DEPARTURE
+) -> DataFrame:
+    """Per ``site`` with valid coordinates and ten years of record: its ``steps``, however many, and ``tested``.
 
-    A step has the ``month_no`` of the first month at the new level, its ``shift`` in degrees, and a ``score``
-    in standard errors. Sites without valid coordinates or with a short record cannot be compared.
-    """
-    sites = checkpoint(_departure_records(readings))
-    records = sites.select("site", "record")
-    links = checkpoint(nearest_on_globe(sites, neighbours).select("site", "near_site"))
+    A step has the ``month_no`` of the first month at the new level, its ``shift`` in degrees, and a ``score`` in
+    standard errors. ``tested`` lists the spans of months, from ``start`` up to ``end``, in which three neighbours
+    had enough shared months on both sides to show a step. Values more than ``max_departure`` degrees from the usual
+    one are taken for wrong readings and left out of the comparison.
 
-    def with_near_records(some_links: DataFrame) -> DataFrame:
-        return lookup(some_links, records.toDF("near_site", "near_record"), ["near_site"], stored=True)
+    The passes end when no site's steps change. A site that comes back to a finding for the second time is going in
+    circles with its neighbours and keeps that finding, so the passes always end.
+    """
+    decades = checkpoint(_departure_decades(readings, max_departure))
+    records = checkpoint(decades.groupBy("site").agg(_joined_record().alias("record")))
+    pairs = checkpoint(_neighbour_records(decades, neighbours))
 
-    unadjusted = with_near_records(links).withColumn("near_steps", F.lit(None).cast(STEPS_TYPE))
-    steps = checkpoint(_compare(records, unadjusted, min_score))
-    suspects = with_near_records(links.join(steps, "site", "left_semi"))
-    for _ in range(rechecks):
-        near_steps = steps.toDF("near_site", "near_steps")
-        adjusted = lookup(suspects, near_steps, ["near_site"], "left", stored=True, traffic=links)
-        steps = checkpoint(_compare(records, adjusted, min_score))
-    return steps
+    findings = _compare(records, pairs.withColumn("near_steps", F.lit(None).cast(STEPS_TYPE)), min_score)
+    findings = checkpoint(findings.withColumns({"so_far": F.array("steps"), "changed": F.size("steps") > 0}))
+    while findings.agg(F.bool_or("changed")).first()[0]:
+        news = findings.where("changed OR size(steps) > 0").select("site", "steps", "changed")
+        informed = lookup(pairs, news.toDF("near_site", "near_steps", "changed"), ["near_site"], "left", stored=True)
+        findings = checkpoint(_revised(findings, _compare(records, informed, min_score, only_if=F.col("changed"))))
+    return findings.select("site", "steps", "tested")
 
 
 def adjust_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """All readings with their ``adjustment`` and ``adjusted_temp``, on the level of each site's latest stretch.
 
+    ``tested`` is false where a step could not have been seen, for lack of neighbours or of years on either side.
     Undated readings cannot be placed before or after a step and stay as they are.
     """
-    later = F.filter("steps", lambda step: step.month_no > month_number_of("dt"))
-    adjustment = F.coalesce(array_sum(later["shift"]), F.lit(0.0))
-    return (
-        lookup(readings, steps.select(*site_columns("site"), "steps"), SITE, "left")
-        .select(*readings.columns, adjustment.alias("adjustment"))
-        .withColumn("adjusted_temp", F.col("avg_temp") + F.col("adjustment"))
+    month_no = month_number_of("dt")
+    adjustment = F.coalesce(array_sum(F.filter("steps", lambda step: step.month_no > month_no)["shift"]), F.lit(0.0))
+    tested = F.exists("tested", lambda span: (span["start"] <= month_no) & (month_no < span["end"]))
+    return lookup(readings, steps.select(*site_columns("site"), "steps", "tested"), SITE, "left").select(
+        *readings.columns,
+        adjustment.alias("adjustment"),
+        (F.col("avg_temp") + adjustment).alias("adjusted_temp"),
+        F.coalesce(tested, F.lit(False)).alias("tested"),
     )
 
 
-def _departure_records(readings: DataFrame) -> DataFrame:
-    """One row per comparable site with its ``record``: its ``years`` and, twelve for each, its ``departures``."""
+def _departure_decades(readings: DataFrame, max_departure: float) -> DataFrame:
+    """Per comparable ``site`` and ``decade``: its ``years`` and, twelve for each, its ``departures``."""
     years = (
-        year_rows(dated_finite(readings), SITE)
+        located(year_rows(dated_finite(readings), SITE))
         .withColumn("usual", calendar_statistic(SITE, "median({})"))
-        .withColumn("departures", plausible_departures())
+        .withColumn("record_years", F.count("*").over(Window.partitionBy(*SITE)))
+        .where(F.col("record_years") >= MIN_RECORD_YEARS)
+        .withColumn("departures", plausible_departures(max_departure))
     )
     series = F.sort_array(F.collect_list(F.struct("year", "departures")))
-    records = years.groupBy(*SITE).agg(
-        series.year.alias("years"), F.flatten(series.departures).cast("array<float>").alias("departures")
+    return (
+        years.groupBy(*SITE, "lat", "lon", decade_of(F.col("year")).alias("decade"))
+        .agg(series.year.alias("years"), F.flatten(series.departures).cast("array<float>").alias("departures"))
+        .select(site_struct(), "lat", "lon", "decade", "years", "departures")
+    )
+
+
+def _joined_record() -> Column:
+    """The ``years`` and ``departures`` of a group of decades, end to end."""
+    parts = F.sort_array(F.collect_list(F.struct("decade", "years", "departures")))
+    return F.struct(F.flatten(parts.years).alias("years"), F.flatten(parts.departures).alias("departures"))
+
+
+def _neighbour_records(decades: DataFrame, neighbours: int) -> DataFrame:
+    """Per ``site`` and ``near_site``, the part of the ``near_record`` that the comparison needs.
+
+    These are the decades in which it is a neighbour, and the adjoining ones that the site reports in.
+    """
+    own = decades.withColumn("own", F.sort_array(F.collect_list("decade").over(Window.partitionBy("site"))))
+    around = F.filter("own", lambda decade: F.abs(decade - F.col("decade")) * 12 <= SIDE_MONTHS)
+    reporting = own.where(F.size(F.array_compact("departures")) >= MIN_SIDE_MONTHS).select(
+        F.struct(F.col("site").alias("name"), "decade", around.alias("around")).alias("site"), "lat", "lon", "decade"
     )
-    long_records = located(records.where(F.size("years") >= MIN_RECORD_YEARS))
-    return long_records.select(site_struct(), "lat", "lon", F.struct("years", "departures").alias("record"))
+    links = nearest_on_globe(reporting, neighbours, among="decade")
+    wanted = links.select("site.name", "near_site.name", F.explode("site.around")).toDF("asker", "site", "decade")
+    shipped = lookup(checkpoint(wanted.distinct()), decades.drop("lat", "lon"), ["site", "decade"], stored=True)
+    return shipped.groupBy("asker", "site").agg(_joined_record()).toDF("site", "near_site", "near_record")
 
 
-def _compare(records: DataFrame, links: DataFrame, min_score: float) -> DataFrame:
-    """``site`` and ``steps`` of the sites in ``links`` that have some. A row holds one site and its neighbours."""
+def _compare(records: DataFrame, pairs: DataFrame, min_score: float, only_if: Column | None = None) -> DataFrame:
+    """``site``, ``steps`` and ``tested`` of all sites, or of those with a pair that meets ``only_if``."""
 
-    @F.pandas_udf(STEPS_TYPE)
-    def steps_of(own: pd.DataFrame, neighbours: pd.Series) -> pd.Series:
+    @F.pandas_udf(FINDINGS_TYPE)
+    def findings_of(own: pd.DataFrame, neighbours: pd.Series) -> pd.DataFrame:
         comparisons = map(_Comparison, own.to_dict("records"), neighbours)
-        return pd.Series([comparison.steps(min_score) for comparison in comparisons], dtype=object)
+        findings = [(comparison.steps(min_score), comparison.tested()) for comparison in comparisons]
+        return pd.DataFrame(findings, columns=["steps", "tested"], dtype=object)
 
+    if only_if is not None:
+        pairs = lookup(pairs, pairs.where(only_if).select("site").distinct(), ["site"], "left_semi")
     neighbour = F.struct("near_record.*", F.coalesce("near_steps", F.array()).alias("steps"))
-    around = links.groupBy("site").agg(F.collect_list(neighbour).alias("neighbours"))
-    # Marked so that the filter on the steps does not make Spark search for them a second time.
-    steps = steps_of.asNondeterministic()("record", "neighbours").alias("steps")
-    return around.hint("merge").join(records, "site").select("site", steps).where(F.size("steps") > 0)
+    around = pairs.groupBy("site").agg(F.collect_list(neighbour).alias("neighbours"))
+    found = around.hint("merge").join(records, "site").withColumn("found", findings_of("record", "neighbours"))
+    return found.select("site", "found.*")
+
+
+def _revised(findings: DataFrame, retested: DataFrame) -> DataFrame:
+    """The findings after a pass. ``changed`` marks the sites whose neighbours have to be compared again."""
+    new = F.col("new")
+
+    def differ(one: Column, other: Column) -> Column:
+        return (F.abs(one.month_no - other.month_no) > SAME_MONTHS) | (F.abs(one.shift - other.shift) > SAME_SHIFT)
+
+    def is_like_new(old: Column) -> Column:
+        return (F.size(old) == F.size(new)) & ~F.array_contains(F.zip_with(old, new, differ), True)
+
+    changed = F.isnotnull("new") & ~is_like_new(F.col("steps")) & (F.size(F.filter("so_far", is_like_new)) < 2)
+    return (
+        findings.join(retested.select("site", F.col("steps").alias("new")), "site", "left")
+        .withColumn("changed", changed)
+        .withColumn("so_far", F.when(F.col("changed"), F.array_append("so_far", new)).otherwise(F.col("so_far")))
+        .select("site", F.coalesce(new, "steps").alias("steps"), "tested", "so_far", "changed")
+    )
 
 
 class _Comparison:
@@ -135,6 +198,13 @@ class _Comparison:
             cuts = np.delete(cuts, 1 + scores.argmin())
         return []
 
+    def tested(self) -> list[dict]:
+        """The spans of months at which enough neighbours could show a step."""
+        shifts, _ = self._test(np.arange(1, len(self._months)), np.array([0, len(self._months)]))
+        enough = (~np.isnan(shifts / self._noise[:, None])).sum(axis=0) >= MIN_NEIGHBOURS
+        edges = self._months[1] + np.flatnonzero(np.diff(enough, prepend=False, append=False))
+        return [{"start": start, "end": end} for start, end in edges.reshape(-1, 2)]
+
     def _test(self, at: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a step at each position: every neighbour's shift, and their median score. No side crosses a cut."""
         start = np.maximum(at - SIDE_MONTHS, cuts[np.searchsorted(cuts, at) - 1])

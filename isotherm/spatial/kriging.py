@@ -18,7 +18,7 @@ from isotherm.functions.periods import month_start
 from isotherm.scratch import checkpoint
 from isotherm.sources.dataset import city_temps
 
-# A monthly anomaly beyond this many degrees is taken for a wrong reading, such as one in Fahrenheit.
+# By default, a monthly anomaly beyond this many degrees is taken for a wrong reading, such as one in Fahrenheit.
 PLAUSIBLE_ANOMALY = 12.0
 BAND_KM = 500
 # The covariance models that are tried: ranges, and shapes from exponential to Gaussian.
@@ -83,9 +83,9 @@ class _Grid:
         return EARTH_RADIUS_KM * np.sqrt(np.maximum(2 - 2 * self._centres[cells] @ self._centres.T, 0))
 
 
-def monthly_cell_means(readings: DataFrame, degrees: int) -> DataFrame:
+def monthly_cell_means(readings: DataFrame, degrees: int, max_anomaly: float = PLAUSIBLE_ANOMALY) -> DataFrame:
     """``year``, ``month_no``, the cell and the mean ``anomaly`` of its sites' plausible month values."""
-    plausible = mapped_anomalies(readings, degrees).where(F.abs("anomaly") <= PLAUSIBLE_ANOMALY)
+    plausible = mapped_anomalies(readings, degrees).where(F.abs("anomaly") <= max_anomaly)
     return plausible.groupBy("year", "month_no", *CELL).agg(F.avg("anomaly").alias("anomaly"))
 
 
@@ -179,9 +179,9 @@ def krige(cells: DataFrame, model: CovarianceModel, degrees: int) -> DataFrame:
     return field.select(month_start(F.col("month_no")).alias("month_start"), *field.columns[1:])
 
 
-def anomaly_field(readings: DataFrame, degrees: int = 10) -> DataFrame:
+def anomaly_field(readings: DataFrame, degrees: int = 10, max_anomaly: float = PLAUSIBLE_ANOMALY) -> DataFrame:
     """Learn the covariance of the readings' anomalies and :func:`krige` them."""
-    cells = checkpoint(monthly_cell_means(readings, degrees))
+    cells = checkpoint(monthly_cell_means(readings, degrees, max_anomaly))
     return krige(cells, learn_covariance(cells, degrees), degrees)
 
 

@@ -14,17 +14,23 @@ from isotherm.sources.dataset import city_temps
 
 # Departures of a constant series are floating-point noise; a variance below this counts as none.
 MIN_VARIANCE = 1e-20
+# Separate searches run as one on unit globes that lie this far apart along a fourth axis.
+GLOBE_SPACING = 4.0
 
 
-def nearest_on_globe(sites: DataFrame, count: int) -> DataFrame:
+def nearest_on_globe(sites: DataFrame, count: int, among: str | None = None) -> DataFrame:
     """``site``, ``rank_no``, ``near_site`` and ``distance_km`` for rows of ``site``, ``lat`` and ``lon``.
 
-    The search is exact and has no distance limit. Neighbours at the same whole metre are ordered by site.
+    The search is exact and has no distance limit. Neighbours at the same whole metre are ordered by site. With an
+    integer column ``among``, only rows that agree in it are neighbours.
     """
-    distance_km = great_circle_km(F.col("distance"))
-    points = sites.withColumn("position", unit_vector(F.col("lat"), F.col("lon")))
+    distance_km, position = great_circle_km(F.col("distance")), unit_vector(F.col("lat"), F.col("lon"))
+    if among:
+        position = F.array_append(position, F.col(among) * GLOBE_SPACING)
+    points = sites.withColumn("position", position)
     nearest = nearest_neighbours(points, count, order=F.round(distance_km * 1000), tie_margin=chord_of(0.002))
-    return nearest.select("site", "rank_no", "near_site", distance_km.alias("distance_km"))
+    on_one_globe = nearest.where(F.col("distance") < GLOBE_SPACING)
+    return on_one_globe.select("site", "rank_no", "near_site", distance_km.alias("distance_km"))
 
 
 def find_nearest_sites(readings: DataFrame, count: int = 5) -> DataFrame:

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import EARTH_RADIUS_KM
+from isotherm.operators import components
+from isotherm.operators.components import connected_components
+from isotherm.operators.lookup import lookup
 from isotherm.schema import CITY
 from isotherm.sources.dataset import city_temps
 from isotherm.spatial import sql
-from isotherm.operators.components import connected_components
 from isotherm.spatial.clusters import cluster_sites, site_clusters
-from isotherm.spatial.homogenise import adjust_readings, find_steps, homogenised_series
+from isotherm.spatial.homogenise import adjust_readings, find_steps, homogenised_series, site_steps
 from isotherm.spatial.kriging import krige, kriged_anomaly_field, learn_covariance, monthly_cell_means
 from isotherm.spatial.nearest import nearest_sites
 from tests.builders import frame, monthly, season, site_at
@@ -64,6 +66,41 @@ def test_components_follow_long_chains(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "node long, other long")), expected)
 
 
+def test_no_task_gets_most_edges_of_one_giant_component(spark, scaled_out, monkeypatch):
+    shares = []
+
+    def watched_lookup(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(per_task) / sum(per_task))
+        return joined
+
+    monkeypatch.setattr(components, "lookup", watched_lookup)
+    hubs = spark.range(1, 4_000, numPartitions=8).selectExpr("id AS node", "explode(array(id div 2000, 3999)) AS other")
+    assert_same_rows(connected_components(hubs), [(node, 0) for node in range(1, 4_000)])
+    assert max(shares) < 0.5
+
+
+def test_an_early_step_is_found_although_the_nearest_sites_open_after_it(spark, tmp_path):
+    rng = np.random.default_rng(10)
+    weather = rng.normal(size=(2000, 13))
+
+    def series(name: str, lat: float, first_year: int, step: float = 0.0) -> list[tuple]:
+        def temp(year: int, month: int) -> float:
+            return season(month) + weather[year, month] + rng.normal(0, 0.3) + step * (year >= 1915)
+
+        return monthly(site_at(name, lat, 10 + rng.random()), range(first_year, 1960), temp)
+
+    rows = series("long", 50, 1880, step=3.0) + monthly(site_at("short", 50, 10), [1950], max)
+    rows += [row for number in range(12) for row in series(f"near {number}", 50, 1916)]
+    rows += [row for number in range(4) for row in series(f"far {number}", 55, 1900)]
+    frame(spark, "city_temps", rows).write.parquet(str(tmp_path / "city_temps.parquet"))
+    [step] = site_steps(spark, str(tmp_path)).collect()
+    assert (step.city, step.first_month, step.shift) == ("long", date(1915, 1, 1), pytest.approx(3, abs=0.2))
+    tested = {(row.city, row.dt.year): row.tested for row in homogenised_series(spark, str(tmp_path)).collect()}
+    assert [tested[key] for key in (("long", 1890), ("long", 1910), ("short", 1950))] == [False, True, False]
+
+
 def test_homogenisation_removes_planted_steps_and_keeps_the_shared_climate(spark):
     rng, years = np.random.default_rng(8), range(1940, 2000)
     weather = {
@@ -84,7 +121,7 @@ def test_homogenisation_removes_planted_steps_and_keeps_the_shared_climate(spark
     rows = [row for number in range(14) for row in series(f"s{number}")]
     readings = frame(spark, "city_temps", [*rows, (None, 5.0, None, *rows[0][3:])])
     steps = find_steps(readings)
-    found = {row.site.city: row.steps for row in steps.collect()}
+    found = {row.site.city: row.steps for row in steps.collect() if row.steps}
     assert found.keys() == planted.keys()
     for name, truth in planted.items():
         assert [step.month_no for step in found[name]] == pytest.approx([y * 12 + m - 1 for (y, m), _ in truth], abs=2)
@@ -104,7 +141,7 @@ def test_any_number_of_steps_is_found_even_a_few_years_apart(spark):
         return monthly(site, years, lambda year, month: season(month) + move * (year // 5 % 2) + rng.normal(0, 0.3))
 
     rows = series("restless", 2.0) + [row for number in range(6) for row in series(f"s{number}", 0.0)]
-    (found,) = find_steps(frame(spark, "city_temps", rows)).collect()
+    (found,) = find_steps(frame(spark, "city_temps", rows)).where("size(steps) > 0").collect()
     assert [step.month_no for step in found.steps] == pytest.approx([year * 12 for year in years[5::5]], abs=2)
     assert [step.shift for step in found.steps] == pytest.approx([2, -2] * 7 + [2], abs=0.25)
 
