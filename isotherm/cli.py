@@ -3,6 +3,7 @@
 import argparse
 import tomllib
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from pathlib import Path
 
@@ -13,7 +14,10 @@ from isotherm.plans.archive import CenturyArchive
 from isotherm.plans.corrections import ReadingStore
 from isotherm.plans.deliveries import Deliveries
 from isotherm.plans.etl import ingest_csv, quarantine_table, run_etl
+from isotherm.plans.history import ReadingHistory
+from isotherm.plans.restatement import restate_cities
 from isotherm.plans.validation import load_whole_files, quarantine_defects
+from isotherm.plans.warehouse import SiteWarehouse
 from isotherm.reports import REPORTS
 from isotherm.schema import CITY, COUNTRY, ENTITIES, FEED_SCHEMA, Entity
 from isotherm.session import build_session
@@ -52,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error("a job with a --journal must replace its tables: appending could double rows")
     try:
         options.run(spark or build_session(), options)
-    except (MalformedNumberError, FileNotFoundError) as error:
+    except (MalformedNumberError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"isotherm: {error}\n")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -110,6 +114,23 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("--archive", help="Parquet table of city readings that a new store starts from")
     _add_result_options(correct)
 
+    restate = command("restate", _restate)
+    restate.add_argument("--archive", required=True, help="Parquet table of the city readings behind the tables")
+    restate.add_argument("--messages", nargs="+", required=True, metavar="PATH", help="the whole feed since then")
+    _add_target_options(restate)
+
+    history = command("history", _history)
+    history.add_argument("store", help="folder of the history")
+    history.add_argument("--archive", help="Parquet table of city readings that a new history starts from")
+    history.add_argument("--messages", nargs="+", metavar="PATH", help="Parquet files of the feed")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="an instant such as 2022-03-01T00:00Z")
+    _add_result_options(history)
+
+    warehouse = command("warehouse", _warehouse)
+    warehouse.add_argument("store", help="folder of the site and reading tables")
+    warehouse.add_argument("number", type=int, help="a load whose number is stored already changes nothing")
+    warehouse.add_argument("--readings", nargs="+", required=True, metavar="PATH", help="Parquet city readings")
+
     listing = "\n".join(f"  {name:28} {report.__doc__.splitlines()[0]}" for name, report in REPORTS.items())
     report = command("report", _report, epilog=f"reports:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
@@ -247,12 +268,35 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge new, revised and withdrawn readings into stored city readings."""
     store = ReadingStore(spark, options.store)
-    if options.archive and store.table.version == 0:
+    if options.archive and store.base.version == 0:
         store.start_from(spark.read.parquet(options.archive))
     store.merge(spark.read.schema(FEED_SCHEMA).parquet(*options.messages))
     _show_or_save(store.read(), options)
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct the rows of the three city result tables that messages affect, and print how many there were."""
+    messages = spark.read.schema(FEED_SCHEMA).parquet(*options.messages)
+    changes = restate_cities(_target(spark, options), spark.read.parquet(options.archive), messages)
+    for table, rows in changes.items():
+        print(f"rows restated in {table.name}: {rows.count()}")
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extend the history of city readings, and show all its versions or those of one instant."""
+    history = ReadingHistory(spark, options.store)
+    if options.archive:
+        history.start_from(spark.read.parquet(options.archive))
+    if options.messages:
+        history.extend(spark.read.schema(FEED_SCHEMA).parquet(*options.messages))
+    _show_or_save(history.as_of(options.as_of.astimezone()) if options.as_of else history.read(), options)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load city readings into a table of sites with lasting ids and a table of readings that refers to it."""
+    SiteWarehouse(spark, options.store).load(options.number, spark.read.schema(CITY.schema).parquet(*options.readings))
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one analysis on a dataset."""
     _show_or_save(REPORTS[options.name](spark, options.data), options)
@@ -267,7 +311,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the current rows of a stored table into plain files that any tool can read."""
+    """Print the first rows of a stored table, or copy it into ORC, CSV, JSON or other Parquet files."""
     _show_or_save(StoredTable(spark, options.table).read(), options)
 
 

@@ -111,30 +111,6 @@ def zonal_series(readings: DataFrame, degrees: int = GRID_DEGREES) -> DataFrame:
     )
 
 
-def yearly_global_mean(grid: DataFrame, degrees: int = GRID_DEGREES, sector_degrees: int = 30) -> DataFrame:
-    """Per year of a :func:`yearly_grid`: the area-weighted ``anomaly``, its ``coverage`` and its ``stderr``.
-
-    Neighbouring cells share their weather, so treating them as independent would understate the error. It is
-    taken from how the mean moves when one sector of longitude is left out (a block jackknife), and is null if
-    only one sector was observed.
-    """
-    area, year = _share_of_globe(degrees), Window.partitionBy("year")
-    sectors = grid.groupBy("year", F.floor(F.col("cell_lon") / sector_degrees)).agg(
-        F.count("*").alias("cells"), F.sum(area).alias("area"), F.sum(area * F.col("anomaly")).alias("total")
-    )
-    of_the_others = F.try_divide(F.sum("total").over(year) - F.col("total"), F.sum("area").over(year) - F.col("area"))
-    return (
-        sectors.withColumn("mean_of_others", of_the_others)
-        .groupBy("year")
-        .agg(
-            F.sum("cells").cast("int").alias("cells"),
-            F.sum("area").alias("coverage"),
-            (F.sum("total") / F.sum("area")).alias("anomaly"),
-            F.sqrt((F.count("*") - 1) * F.var_pop("mean_of_others")).alias("stderr"),
-        )
-    )
-
-
 def decade_histogram(readings: DataFrame, bins_per_degree: int = 2, degrees: int = 10) -> DataFrame:
     """Per decade, the number and share of site-month anomalies in each bin.
 
@@ -172,11 +148,6 @@ def global_anomaly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal_series(city_temps(spark, data_dir))
 
 
-def global_anomaly_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly global anomaly with the error that comes from observing only part of the globe."""
-    return yearly_global_mean(yearly_grid(city_temps(spark, data_dir)))
-
-
 def anomaly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A half-degree histogram of monthly anomalies per decade, showing how the whole distribution shifts."""
     return decade_histogram(city_temps(spark, data_dir))

@@ -29,16 +29,10 @@ FROM (
 GROUP BY ALL
 """
 
-GLOBAL_ANOMALY_UNCERTAINTY = f"""
-WITH cells AS (
-    SELECT *, floor(cell_lon / 30) AS sector, (sin(radians(cell_lat + 5)) - sin(radians(cell_lat))) / 144 AS area
-    FROM ({GRID_YEAR_ANOMALIES})),
-left_out AS (
-    SELECT year, s.sector, sum(area * anomaly) / sum(area) AS mean
-    FROM (SELECT DISTINCT year, sector FROM cells) s JOIN cells c USING (year) WHERE c.sector != s.sector GROUP BY ALL),
-errors AS (SELECT year, sqrt((count(*) - 1) * var_pop(mean)) AS stderr FROM left_out GROUP BY year)
-SELECT year, count(*)::INT AS cells, sum(area) AS coverage, sum(area * anomaly) / sum(area) AS anomaly, stderr
-FROM cells LEFT JOIN errors USING (year) GROUP BY year, stderr
+YEARLY_GLOBAL_MEAN = f"""
+SELECT year, count(*)::INT AS cells, sum(area) AS coverage, sum(area * anomaly) / sum(area) AS anomaly
+FROM (SELECT *, (sin(radians(cell_lat + 5)) - sin(radians(cell_lat))) / 144 AS area FROM ({GRID_YEAR_ANOMALIES}))
+GROUP BY year
 """
 
 ANOMALY_DISTRIBUTION = f"""

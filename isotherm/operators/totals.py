@@ -63,7 +63,7 @@ def yearly_totals(readings: DataFrame, name: str) -> DataFrame:
     return measured.groupBy(name, F.year("dt").alias("year")).agg(*total_aggregates())
 
 
-def _with_period(rows: DataFrame, year: Column, grain: Grain) -> DataFrame:
+def with_period(rows: DataFrame, year: Column, grain: Grain) -> DataFrame:
     """Add the grain's period column. Undated rows count only for the whole period."""
     if grain is Grain.WHOLE_PERIOD:
         return rows
@@ -73,13 +73,13 @@ def _with_period(rows: DataFrame, year: Column, grain: Grain) -> DataFrame:
 
 def totals_at(readings: DataFrame, name: str, grain: Grain) -> DataFrame:
     """Totals per name and period of one grain. A group with only null temperatures gives no row."""
-    measured = _with_period(readings.where(F.col("avg_temp").isNotNull()), F.year("dt"), grain)
+    measured = with_period(readings.where(F.col("avg_temp").isNotNull()), F.year("dt"), grain)
     return measured.groupBy(name, *grain.columns).agg(*total_aggregates())
 
 
 def coarsen(yearly: DataFrame, name: str, grain: Grain) -> DataFrame:
     """What :func:`totals_at` gives, derived from :func:`yearly_totals`."""
-    totals = _with_period(yearly, F.col("year"), grain)
+    totals = with_period(yearly, F.col("year"), grain)
     return totals if grain is Grain.YEAR else add_up(totals, [name, *grain.columns])
 
 

@@ -1,22 +1,36 @@
 """The main job: from city and country CSV files to the six result tables."""
 
+import logging
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.plans.result_tables import Publication
-from isotherm.schema import CITY, COUNTRY, Entity
+from isotherm.schema import CITY, COUNTRY, ENTITIES, Entity
+from isotherm.scratch import checkpoint
 from isotherm.session import side_by_side
 from isotherm.sinks.journal import Journal
 from isotherm.sinks.modes import Mode
-from isotherm.sinks.targets import Target
-from isotherm.sources.csv_records import CsvLoad, load_records, load_yearly_totals
+from isotherm.sinks.targets import ParquetTarget, Target, write_each
+from isotherm.sources.csv_records import TotalsLoad, load_records, load_yearly_totals
+from isotherm.sources.dataset import read_line_table
 from isotherm.sources.lines import Paths, read_lines
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine_table(entity: Entity) -> str:
     """The name of the table that keeps an entity's rejected lines."""
     return f"{entity.plural}_rejected"
 
 
+def report_table(entity: Entity) -> str:
+    """The name of the table that accounts for the lines of an entity's files."""
+    return f"{entity.plural}_load_report"
+
+
 def run_etl(
     spark: SparkSession,
     city_paths: Paths,
@@ -28,24 +42,51 @@ def run_etl(
     quarantine: Target | None = None,
     journal: Journal | None = None,
     line_end: str | None = None,
-) -> None:
-    """Read the CSV files once and write the six result tables to ``target``.
+) -> DataFrame:
+    """Read the CSV files once, write the six result tables to ``target``, and return the load report.
 
     Lines with a malformed number go to ``cities_rejected`` and ``countries_rejected`` in ``quarantine``, by
     default the target itself. If ``strict``, such a line fails the job before any table is written. A rerun
     replaces the tables or, with ``mode="append"``, adds to them. With a ``journal``, a rerun only completes
     what a stopped run left undone. Without a ``line_end``, LF, CR and CRLF all end a line.
+
+    The report accounts for every line of every file (see :class:`TotalsLoad`) and is stored beside the rejected
+    lines. Bad dates never stop the job, but they keep readings out of the year and century tables, so their number
+    is logged as a warning.
     """
     paths = {CITY: city_paths, COUNTRY: country_paths}
-    publication = Publication(spark, target, mode, journal)
+    options = {"mode": mode, "strict": strict, "quarantine": quarantine, "journal": journal}
+    return run_etl_on_lines(spark, lambda entity: read_lines(spark, paths[entity], line_end), target, **options)
+
+
+def run_etl_on_lines(
+    spark: SparkSession,
+    lines_of: Callable[[Entity], DataFrame],
+    target: Target,
+    *,
+    mode: Mode | str = Mode.REPLACE,
+    strict: bool = False,
+    quarantine: Target | None = None,
+    journal: Journal | None = None,
+) -> DataFrame:
+    """:func:`run_etl` for files that are given as rows of ``file_id``, ``line_no`` and ``line``."""
+    publication, quarantine = Publication(spark, target, mode, journal), quarantine or target
 
-    def load(entity: Entity) -> CsvLoad:
-        return load_yearly_totals(read_lines(spark, paths[entity], line_end), entity, strict)
+    def load(entity: Entity) -> TotalsLoad:
+        loaded = load_yearly_totals(lines_of(entity), entity, strict)
+        report = checkpoint(loaded.report)
+        bad_dates, undated = report.agg(F.sum("bad_dates"), F.sum("undated_readings")).first()
+        if bad_dates:
+            warning = "%s lines with a bad date: %d; readings that the year and century tables lack: %d"
+            logger.warning(warning, entity.name, bad_dates, undated)
+        return TotalsLoad(loaded.rows, loaded.rejected, report)
 
     loads = dict(zip(publication.entities, side_by_side(spark, load, publication.entities)))
-    for entity, loaded in loads.items():
-        (quarantine or target).write(quarantine_table(entity), loaded.rejected, mode)
+    findings = {quarantine_table(entity): loaded.rejected for entity, loaded in loads.items()}
+    findings |= {report_table(entity): loaded.report for entity, loaded in loads.items()}
+    write_each(spark, quarantine, lambda name: quarantine.write(name, findings[name], mode), list(findings))
     publication.write({entity: loaded.rows for entity, loaded in loads.items()})
+    return reduce(DataFrame.unionByName, (quarantine.read(report_table(entity)) for entity in ENTITIES))
 
 
 def ingest_csv(
@@ -65,3 +106,8 @@ def ingest_csv(
     loaded = load_records(read_lines(spark, paths, line_end), entity, strict)
     quarantine.write(quarantine_table(entity), loaded.rejected, mode)
     return loaded.rows
+
+
+def etl_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on the dataset's CSV lines, and account for every line of every file."""
+    return run_etl_on_lines(spark, partial(read_line_table, spark, data_dir), ParquetTarget.in_scratch(spark))

@@ -120,3 +120,37 @@ SELECT city, year,
 FROM named LEFT JOIN ({CITIES_YEAR}) s USING (city, year) LEFT JOIN restated r USING (city, year)
 WHERE s.avgtemp IS NOT NULL OR r.avgtemp IS NOT NULL
 """
+
+ETL_LOAD_REPORT = f"""
+SELECT entity, file_id, count(*) AS total_lines, count(*) FILTER (fate = 'skipped') AS skipped_lines,
+    count(*) FILTER (fate = 'rejected') AS rejected_lines, count(*) FILTER (fate = 'null') AS null_temps,
+    count(*) FILTER (fate = 'undated') AS undated_readings, count(*) FILTER (fate = 'dated') AS dated_readings,
+    count(*) FILTER (bad_date) AS bad_dates, min(line_no) FILTER (bad_date) AS first_bad_date_line
+FROM (
+    SELECT *, CASE WHEN blank OR like_header THEN 'skipped' WHEN bad_temperature OR bad_uncertainty THEN 'rejected'
+            WHEN coalesce(fields[2], '') = '' THEN 'null' WHEN dt IS NULL THEN 'undated' ELSE 'dated' END AS fate,
+        fate NOT IN ('skipped', 'rejected') AND dt IS NULL AS bad_date
+    FROM {_ALL_LINES})
+GROUP BY entity, file_id
+"""
+
+_NAMED_GROUPS = " UNION ".join(
+    f"SELECT 'cities_{grain}', city, {period} FROM city_feed WHERE dt IS NOT NULL" for grain, period in PERIODS.items()
+)
+_SAME_GROUP = "o.table_name = r.table_name AND o.name = r.name AND o.period IS NOT DISTINCT FROM r.period"
+
+DATABASE_KEYED_UPDATE = f"""
+WITH corrected AS ({CITY_READINGS_UPSERT}), named(table_name, name, period) AS ({_NAMED_GROUPS})
+SELECT *, CASE WHEN NOT EXISTS (FROM ({six_tables()}) o WHERE {_SAME_GROUP}) THEN 'inserted'
+    WHEN EXISTS (FROM named o WHERE {_SAME_GROUP}) THEN 'updated' ELSE 'untouched' END AS action
+FROM ({six_tables("corrected")}) r
+"""
+
+SITE_WAREHOUSE_WITHOUT_IDS = f"""
+SELECT {SITE}, min(load_no) AS first_load, count(*) FILTER (load_no = 1) AS archive_rows,
+    count(*) FILTER (load_no = 2) AS feed_rows, min(dt) AS first_date, max(dt) AS last_date
+FROM (
+    SELECT {SITE}, dt, 1 AS load_no FROM city_temps
+    UNION ALL SELECT {SITE}, dt, 2 FROM (SELECT DISTINCT * FROM city_feed WHERE kind = 'new'))
+GROUP BY ALL
+"""

@@ -4,51 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.periods import century_of, utc_day, utc_new_year
+from isotherm.operators.keyed import unseen_messages
 from isotherm.operators.totals import Grain, all_grains, statistics, summed_totals, yearly_totals
 from isotherm.scratch import scratch_path
 from isotherm.sinks.merges import add_to_totals
 from isotherm.sinks.stored_table import Batch, StoredTable
 from isotherm.sources.dataset import city_feed, city_temps, country_temps
 
-WHOLE_PERIOD_PARTITION = 0
-
 
 class CityStatistics:
     """The city statistics at all three grains, kept current by merging batches of new readings.
 
-    The grains share one table, so a batch reaches all of them or none. The table has one folder per century,
-    and a batch rewrites only the centuries it touches.
+    The table holds yearly totals, to which a batch appends its own, and the ids of the messages that were counted.
+    Both are written together, so no stop can part a message from the record that it was counted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, partition_by="century")
+        self.table = StoredTable(spark, path)
 
     def start_from(self, archive: DataFrame) -> None:
-        self.table.write(self._totals(archive))
+        self.table.write(_totals(archive))
 
     def add(self, readings: DataFrame, batch: Batch) -> None:
         """Count ``readings`` in. A batch that is delivered twice is counted once."""
-        add_to_totals(self.table, self._totals(readings), batch)
+        add_to_totals(self.table, _totals(readings), batch)
 
-    def add_feed_by_year(self, feed: DataFrame) -> None:
-        """Count each ``new`` message in once, in one batch per UTC year of sending.
+    def add_messages(self, delivery: DataFrame) -> None:
+        """Count in each ``new`` message that no earlier delivery held."""
+        self.table.recover()
+        new = delivery.where(F.col("kind") == "new").select("msg_id", "city", "dt", "avg_temp")
+        unseen = unseen_messages(new, self.table.read().where(F.col("msg_id").isNotNull()))
+        if not unseen.isEmpty():
+            add_to_totals(self.table, _totals(unseen).unionByName(unseen.select("msg_id"), allowMissingColumns=True))
 
-        Copies of a message share its sending time and so its batch. ``feed`` must hold each of its years in
-        full, because a year that was merged is not looked at again.
-        """
-        new, sent_at = feed.where(F.col("kind") == "new"), F.col("sent_at")
-        for year in sorted(new.agg(F.collect_set(F.year(utc_day(sent_at)))).first()[0]):
-            messages = new.where((sent_at >= utc_new_year(year)) & (sent_at < utc_new_year(year + 1)))
-            self.add(messages.select("msg_id", "city", "dt", "avg_temp").distinct(), Batch(f"feed-{year}"))
+    def add_feed_by_year(self, feed: DataFrame) -> None:
+        """Take in any part of the feed, in one batch per UTC year of sending."""
+        sent_at = F.col("sent_at")
+        for year in sorted(feed.agg(F.collect_set(F.year(utc_day(sent_at)))).first()[0]):
+            self.add_messages(feed.where((sent_at >= utc_new_year(year)) & (sent_at < utc_new_year(year + 1))))
 
     def read(self) -> DataFrame:
         """``grain``, ``city``, ``period`` (the year, the century or null), ``readings`` and the statistics."""
-        period = F.when(F.col("grain") != Grain.WHOLE_PERIOD.value, F.coalesce("year", "century"))
-        return self.table.read().select("grain", "city", period.alias("period"), "readings", *statistics())
+        totals = all_grains(self.table.read().where(F.col("msg_id").isNull()), "city")
+        return totals.select("grain", "city", F.coalesce("year", "century").alias("period"), "readings", *statistics())
+
 
-    @staticmethod
-    def _totals(readings: DataFrame) -> DataFrame:
-        return all_grains(yearly_totals(readings, "city"), "city").fillna({"century": WHOLE_PERIOD_PARTITION})
+def _totals(readings: DataFrame) -> DataFrame:
+    return yearly_totals(readings, "city").withColumn("msg_id", F.lit(None).cast("long"))
 
 
 def coarse_statistics(yearly: DataFrame, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ def explain_outliers(readings: DataFrame) -> DataFrame:
 
 
 def _explanation() -> list[Column]:
-    """``cause`` and ``repaired_temp`` of readings with a ``median_temp`` and ``sigma``; null unless they are far off."""
+    """``cause`` and ``repaired_temp`` of readings with a ``median_temp`` and ``sigma``; null unless far off."""
     temp = F.col("avg_temp")
 
     def undone(cause: str, repaired: Column) -> Column:

@@ -51,7 +51,8 @@ WITH month_values AS (SELECT *, avg(value) OVER (PARTITION BY {SITE}, month) AS
 usual_years AS (
     SELECT {SITE}, if(count(*) = 12, avg(usual), NULL) AS usual_year
     FROM (SELECT {SITE}, month, avg(value) AS usual FROM month_values GROUP BY ALL) GROUP BY {SITE}),
-departures AS (SELECT {SITE}, year, count(*) AS present, avg(value - usual) AS departure FROM month_values GROUP BY ALL),
+departures AS (
+    SELECT {SITE}, year, count(*) AS present, avg(value - usual) AS departure FROM month_values GROUP BY ALL),
 totals AS (
     SELECT {SITE}, year(dt) AS year, count(*) AS readings, sum(avg_temp) AS total
     FROM city_temps WHERE dt IS NOT NULL AND isfinite(avg_temp) GROUP BY ALL),

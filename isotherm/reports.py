@@ -1,6 +1,6 @@
 """The analyses that the command line can run on a dataset, by name."""
 
-from isotherm.climate import anomalies, records, trends
+from isotherm.climate import anomalies, coverage_error, records, trends
 from isotherm.models import country_series, forecast, impute, patterns, seasonal, twins, zones
 from isotherm.plans import result_tables, validation
 from isotherm.quality import aliases, breakpoints, cleaning, coverage, names, revisions, suspect_readings
@@ -52,7 +52,7 @@ REPORTS = {
         anomalies.site_monthly_anomalies,
         anomalies.grid_year_anomalies,
         anomalies.global_anomaly_series,
-        anomalies.global_anomaly_uncertainty,
+        coverage_error.global_anomaly_uncertainty,
         anomalies.anomaly_distribution,
         trends.site_warming_trend,
         trends.country_robust_trend,

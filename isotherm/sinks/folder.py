@@ -1,6 +1,7 @@
-"""Small JSON records in a folder of any file system that Spark can write to."""
+"""Small JSON records and renames in a folder of any file system that Spark can write to."""
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -9,27 +10,43 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
+        self._spark, context = spark, spark.sparkContext
         self._path_class = context._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
-        return self._path_class(self._root, name)
+        return self._path_class(self._root, posixpath.normpath(name))
 
-    def _entries(self, name: str):
-        return self._files.listStatus(self._path(name)) if self.exists(name) else []
+    def split(self) -> tuple["Folder", str]:
+        """The folder above this one, and this one's name in it."""
+        absolute = self._files.makeQualified(self._root)
+        return Folder(self._spark, absolute.getParent().toString()), absolute.getName()
+
+    def url(self, name: str) -> str:
+        return self._path(name).toString()
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in a sub-folder; 0 if it is absent."""
-        return len(self._entries(name))
+    def size(self, name: str) -> int:
+        """The bytes of all files below a sub-folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
-    def names(self, name: str = ".") -> list[str]:
+    def names(self, name: str) -> list[str]:
         """The entries of a sub-folder; none if it is absent."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+        entries = self._files.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make(self, name: str) -> None:
+        if not self.exists(name):
+            self._files.mkdirs(self._path(name))
+
+    def rename(self, source: str, destination: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self.make(posixpath.dirname(posixpath.normpath(destination)))
+        if self.exists(destination) or not self._files.rename(self._path(source), self._path(destination)):
+            raise FileExistsError(f"another writer created {self.url(destination)} first")
 
     def read(self, name: str) -> Any:
         stream = self._files.open(self._path(name))
@@ -40,12 +57,10 @@ class Folder:
 
     def create(self, name: str, record: Any) -> None:
         """Write a new record. It appears whole or not at all, and never replaces another one."""
-        draft, final = self._path(f"_draft-{uuid.uuid4().hex}"), self._path(name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        self._files.mkdirs(final.getParent())
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"another writer created {final.toString()} first")
+        self.rename(draft, name)

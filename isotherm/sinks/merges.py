@@ -4,22 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from isotherm.operators.lookup import lookup
 from isotherm.operators.totals import TOTALS, add_up
+from isotherm.scratch import checkpoint
+from isotherm.sinks.modes import Mode
 from isotherm.sinks.stored_table import Batch, StoredTable
 
 
-def without_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``changes``, a checkpoint with one row per key."""
-    return lookup(rows, changes.select(*keys), keys, "left_anti", stored=True)
-
-
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert ``rows`` or replace the stored rows with their keys. Doing it again changes nothing."""
-    table.merge(rows, lambda stored, changes: without_keys(stored, changes, keys).unionByName(changes))
+    rows = checkpoint(rows)
+    table.create_if_absent(rows.schema)
+    table.replace_keys(rows.select(*keys), rows)
+
+
+def add_to_totals(table: StoredTable, totals: DataFrame, batch: Batch | None = None) -> None:
+    """Count ``totals`` in, once per ``batch``.
+
+    They are only appended, so a batch costs what it holds and readers add up the rows of a key. The table is
+    condensed when appends have come to make up half of it.
+    """
+    table.write(totals, Mode.APPEND, batch)
+    if table.fragmented:
+        table.rewrite(stored_totals(table))
 
 
-def add_to_totals(table: StoredTable, totals: DataFrame, batch: Batch) -> None:
-    """Add ``totals`` to the stored rows that agree in all other columns, once per ``batch``."""
-    keys = [column for column in totals.columns if column not in TOTALS]
-    table.merge(totals, lambda stored, changes: add_up(stored.unionByName(changes), keys), batch)
+def stored_totals(table: StoredTable) -> DataFrame:
+    """One row of totals for each combination of the table's other columns."""
+    rows = table.read()
+    return add_up(rows, [column for column in rows.columns if column not in TOTALS])

@@ -1,25 +1,35 @@
-"""A Parquet table that changes all at once or not at all.
+"""A plain Parquet folder that a failed write never damages.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a failed job loses the table, and a
-job cannot rewrite the table it reads. Here each write goes to new ``load=<id>`` folders, and one small record
-under ``versions/`` then names the folders that make up the table. Nothing is ever deleted;
-:meth:`StoredTable.superseded_folders` tells a retention job what is no longer needed.
+Spark's overwrite mode deletes a table before it writes the new one, so a failed job loses the table, and a job
+cannot rewrite the table it reads. Here Spark writes to the sibling folder ``_<name>.history``. Only finished files
+are renamed into the table, and the files they supersede are renamed out of it. So the table's folder holds exactly
+its current rows, for any Parquet reader.
 
-A table takes one writer at a time and any number of readers.
+The renames are recorded before they start, and if they are interrupted, the next write completes them. Nothing is
+ever deleted; :meth:`StoredTable.superseded_folders` tells a retention job what is no longer needed. A table takes
+one writer at a time, and a query that reads files while they are being superseded must be run again.
 """
 
+import time
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterator
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.scratch import checkpoint, scratch_path
+from isotherm.operators.keyed import with_keys, without_keys
+from isotherm.scratch import scratch_path
 from isotherm.sinks.folder import Folder
 from isotherm.sinks.modes import Mode
 
+WHOLE_TABLE = "."
+# To a reader, even the smallest append costs as much as this many bytes.
+APPEND_COST = 4 * 1024**2
+TOLERATED_APPENDS = 16
+SECONDS_FOR_RENAMES = 10
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -30,29 +40,26 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
+class _State:
+    version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Collection[int]) -> set[str]:
-        wanted = {f"{self.partition_by}={partition}" for partition in partitions}
-        return {folder for folder in self.folders if folder.split("/")[0] in wanted}
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
+    appended_bytes: int = 0
+    renames: list[tuple[str, str]] = field(default_factory=list)
 
 
 class StoredTable:
     """The table at ``path``. A new table gets one folder per value of the integer column ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0):
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
-        self._folder = Folder(spark, path)
+        self._rows_per_file = rows_per_file
+        self._parent, self._name = Folder(spark, path).split()
+        self._history = f"_{self._name}.history"
+        self._current, self._pending = f"{self._history}/current.json", f"{self._history}/pending.json"
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, name: str, partition_by: str | None = None) -> "StoredTable":
@@ -60,98 +67,134 @@ class StoredTable:
 
     @property
     def version(self) -> int:
-        """The number of finished writes; 0 for a table that does not exist yet."""
-        return self._folder.count("versions")
+        """The number of writes that took effect; 0 for a table that does not exist yet."""
+        return self._state().version
+
+    @property
+    def size(self) -> int:
+        return self._parent.size(self._name)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it stood at an earlier version."""
-        state = self._state(version)
-        if state.number == 0:
+    @property
+    def fragmented(self) -> bool:
+        """Whether appends make up so much of the table that they have paid for a :meth:`rewrite`."""
+        appended = self._state().appended_bytes
+        return appended > TOLERATED_APPENDS * APPEND_COST and 2 * appended > self.size
+
+    def read(self) -> DataFrame:
+        deadline = time.monotonic() + SECONDS_FOR_RENAMES
+        while self._parent.exists(self._pending):
+            if time.monotonic() > deadline:
+                raise RuntimeError(f"a write to {self.path} is unfinished; if its job stopped, call recover()")
+            time.sleep(0.05)
+        state = self._state()
+        if state.version == 0:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._scan(state, state.folders)
+        return self._scan(state, [WHOLE_TABLE])
 
     def create_if_absent(self, schema: StructType) -> None:
         """Give readers a table without rows until the first ones are written."""
-        if self.version == 0:
-            self._commit(_Version(1, schema.jsonValue(), self._partition_by))
+        if (state := self._recovered()).version == 0:
+            self._commit(replace(state, schema=schema.jsonValue()))
 
     def write(self, rows: DataFrame, mode: Mode | str = Mode.REPLACE, batch: Batch | None = None) -> None:
         """Create, replace or extend the table. A ``batch`` is recorded with its rows and taken only once."""
-        state = self._state()
-        if state.holds(batch):
+        state, retired = self._recovered(), []
+        if batch and state.batches.get(batch.source, -1) >= batch.number:
             return
         if Mode(mode) is Mode.REPLACE:
-            state = _Version(state.number, partition_by=state.partition_by)
-        self._add(rows, state, set(), batch)
+            state, retired = _State(state.version, partition_by=state.partition_by), [WHOLE_TABLE]
+        batches = state.batches | ({batch.source: batch.number} if batch else {})
+        self._add(rows, replace(state, batches=batches), retired)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table with a condensed form of itself. The batches that it has taken stay taken."""
+        self._add(rows, replace(self._recovered(), appended_bytes=0), [WHOLE_TABLE])
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Replace the given partitions with their share of ``rows`` and leave all others untouched."""
-        state = self._state()
-        self._add(rows.where(F.col(state.partition_by).isin(*partitions)), state, state.folders_of(partitions))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their stored rows, changes)``.
-
-        Other partitions are neither read nor written. ``changes`` are rows of the table, and are stored as
-        they are if they meet none. A ``batch`` is recorded with its result and taken only once.
+        state = self._recovered()
+        folders = [f"{state.partition_by}={partition}" for partition in partitions]
+        self._add(rows.where(F.col(state.partition_by).isin(*partitions)), state, folders)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows with the listed ``keys``, a checkpoint, and add ``rows``.
+
+        Only the files that hold such a key are rewritten, so ``rows_per_file`` bounds what one key costs.
         """
-        state = self._state()
-        if state.holds(batch):
-            return
-        touched = set(state.folders)
-        if touched:
-            changes = checkpoint(changes)
-        if touched and state.partition_by:
-            touched = state.folders_of(changes.agg(F.collect_set(state.partition_by)).first()[0])
-        self._add(combine(self._scan(state, touched), changes) if touched else changes, state, touched, batch)
+        state = self._recovered()
+        folder = F.concat(F.lit(f"{state.partition_by}="), state.partition_by) if state.partition_by else F.lit(".")
+        stored = self._scan(state, [WHOLE_TABLE]).withColumn("_file", F.concat_ws("/", folder, "_metadata.file_name"))
+        files = with_keys(stored, keys).agg(F.collect_set("_file")).first()[0]
+        self._add(without_keys(self._scan(state, files), keys).unionByName(rows) if files else rows, state, files)
+
+    def recover(self) -> None:
+        """Complete the renames of a write that was interrupted. Every write starts with this."""
+        if self._parent.exists(self._pending):
+            for source, destination in self._state().renames:
+                if self._parent.exists(source) and not self._parent.exists(destination):
+                    self._parent.rename(source, destination)
+            self._parent.make(self._name)
+            self._parent.rename(self._pending, self._current)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions use."""
-        current = self._state()
-        earlier = {folder for number in range(1, current.number) for folder in self._state(number).folders}
-        return [f"{self.path}/{folder}" for folder in sorted(earlier - set(current.folders))]
-
-    def _state(self, version: int | None = None) -> _Version:
-        number = self.version if version is None else version
-        if number == 0:
-            return _Version(partition_by=self._partition_by)
-        return _Version(**self._folder.read(f"versions/{number}.json"))
-
-    def _scan(self, state: _Version, folders: Collection[str]) -> DataFrame:
+        """One folder per earlier version, with the files that the next one replaced."""
+        versions = sorted(self._parent.names(f"{self._history}/superseded"), key=int)
+        return [self._parent.url(f"{self._history}/superseded/{version}") for version in versions]
+
+    def _state(self) -> _State:
+        for record in (self._pending, self._current):
+            if self._parent.exists(record):
+                return _State(**self._parent.read(record))
+        return _State(partition_by=self._partition_by)
+
+    def _recovered(self) -> _State:
+        self.recover()
+        state = self._state()
+        if state.version == 0 and self._parent.names(self._name):
+            raise FileExistsError(f"{self.path} holds files that are not a stored table")
+        return replace(state, renames=[])
+
+    def _scan(self, state: _State, entries: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(StructType(list(schema)).add("load", "string"))
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
-
-    def _add(self, rows: DataFrame, state: _Version, superseded: set[str], batch: Batch | None = None) -> None:
-        """Write ``rows`` to new folders, then record the version in which they succeed ``superseded``."""
+        paths = [self._parent.url(f"{self._name}/{entry}") for entry in sorted(entries)]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.fieldNames())
+
+    def _add(self, rows: DataFrame, state: _State, retired: Collection[str]) -> None:
+        """Write ``rows`` beside the table, then let them succeed its ``retired`` files and folders."""
         schema = StructType.fromJson(state.schema) if state.schema else rows.schema
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        written = self._write_files(rows.select(*schema.fieldNames()), state.partition_by)
-        folders = [folder for folder in state.folders if folder not in superseded] + written
-        batches = state.batches | ({batch.source: batch.number} if batch else {})
-        self._commit(_Version(state.number + 1, schema.jsonValue(), state.partition_by, folders, batches))
-
-    def _write_files(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        load_id = uuid.uuid4().hex
-        load = f"load={load_id}"
-        if partition_by is None:
-            rows.write.parquet(f"{self.path}/{load}")
-            return [load]
-        partition = F.coalesce(partition_by, F.raise_error(F.lit(f"{partition_by} must not be null")))
-        labelled = rows.withColumns({partition_by: partition, "load": F.lit(load_id)})
-        labelled.write.partitionBy(partition_by, "load").parquet(self.path, mode="append")
-        partitions = [name for name in self._folder.names() if name.startswith(f"{partition_by}=")]
-        return [f"{name}/{load}" for name in partitions if self._folder.exists(f"{name}/{load}")]
-
-    def _commit(self, state: _Version) -> None:
-        self._folder.create(f"versions/{state.number}.json", asdict(state))
+        load, attic = f"{self._history}/unfinished/{uuid.uuid4().hex}", f"{self._history}/superseded/{state.version}"
+        self._write_files(rows.select(*schema.fieldNames()), self._parent.url(load), state.partition_by)
+
+        def arriving(entry: str) -> Iterator[str]:
+            """A folder that the table lacks arrives whole, any other entry by entry."""
+            if entry in retired or not self._parent.exists(f"{self._name}/{entry}"):
+                yield entry
+            else:
+                for name in self._parent.names(f"{load}/{entry}"):
+                    yield from arriving(f"{entry}/{name}".removeprefix("./")) if not name.startswith("_") else ()
+
+        leaving = [entry for entry in retired if self._parent.exists(f"{self._name}/{entry}")]
+        renames = [
+            *((f"{self._name}/{entry}", f"{attic}/{entry}") for entry in leaving),
+            *((f"{load}/{entry}", f"{self._name}/{entry}") for entry in arriving(WHOLE_TABLE)),
+            (load, f"{attic}/_load"),
+        ]
+        appended = state.appended_bytes + (0 if retired else max(self._parent.size(load), APPEND_COST))
+        self._commit(replace(state, schema=schema.jsonValue(), appended_bytes=appended, renames=renames))
+
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
+        if partition_by:
+            refusal = F.raise_error(F.lit(f"{partition_by} must not be null"))
+            rows = rows.withColumn(partition_by, F.coalesce(partition_by, refusal))
+        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(folder, partitionBy=partition_by)
+
+    def _commit(self, state: _State) -> None:
+        old_record = self._current, f"{self._history}/superseded/{state.version}/_state.json"
+        following = replace(state, version=state.version + 1, renames=[*state.renames, old_record])
+        if self.version != state.version:
+            raise FileExistsError(f"another writer changed {self.path} first")
+        self._parent.create(self._pending, asdict(following))
+        self.recover()

@@ -1,16 +1,23 @@
 """A target is a place for named tables."""
 
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isotherm.operators.lookup import lookup
 from isotherm.scratch import scratch_path
+from isotherm.session import Item, side_by_side
 from isotherm.sinks.modes import Mode
 from isotherm.sinks.stored_table import StoredTable
 
+# A correction rewrites the files that hold its keys, so this bounds what one key costs.
+ROWS_PER_FILE = 1_000_000
+
 
 class Target(Protocol):
-    """A write creates the table if it is absent, and takes effect wholly or not at all."""
+    """A write creates the table if it is absent. Every change takes effect wholly or not at all."""
 
     takes_parallel_writes: bool
 
@@ -18,25 +25,52 @@ class Target(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def update(self, name: str, values: DataFrame, keys: Sequence[str]) -> None:
+        """Set the other columns of ``values``, which has one row per key, on the stored rows with these keys."""
+
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """For each of the listed ``keys``, a checkpoint: store its row out of ``rows``, or delete it if it has none."""
+
+
+def write_each(spark: SparkSession, target: Target, write: Callable[[Item], None], items: Sequence[Item]) -> None:
+    """Call ``write`` for all items: at once if the target allows it, else in order."""
+    if target.takes_parallel_writes:
+        side_by_side(spark, write, items)
+    else:
+        for item in items:
+            write(item)
+
 
 class ParquetTarget:
     """One :class:`StoredTable` per name under the folder ``root``."""
 
     takes_parallel_writes = True
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.root = root
+        self._rows_per_file = rows_per_file
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "ParquetTarget":
         return cls(spark, scratch_path(spark, "tables"))
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}")
+        return StoredTable(self.spark, f"{self.root}/{name}", rows_per_file=self._rows_per_file)
 
     def write(self, name: str, rows: DataFrame, mode: Mode | str = Mode.REPLACE) -> None:
         self.table(name).write(rows, mode)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
+
+    def update(self, name: str, values: DataFrame, keys: Sequence[str]) -> None:
+        """This writes the whole table anew, which suits filling a column; :meth:`replace_keys` suits a few rows."""
+        table, columns = self.table(name), [column for column in values.columns if column not in keys]
+        table.recover()
+        matched = lookup(table.read(), values.select(*keys, F.struct(*columns).alias("_new")), keys, "left")
+        updated = matched.withColumns({column: F.nvl2("_new", F.col("_new")[column], column) for column in columns})
+        table.rewrite(updated.drop("_new"))
+
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        self.table(name).replace_keys(keys, rows)

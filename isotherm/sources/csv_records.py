@@ -7,7 +7,7 @@ uncertainty is *rejected*. Text is never trimmed; an empty name stays empty and
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField
 
@@ -20,10 +20,10 @@ from isotherm.functions.csv_fields import (
     split_fields,
 )
 from isotherm.operators.lookup import lookup
-from isotherm.operators.totals import TOTALS, total_aggregates, yearly_totals
+from isotherm.operators.totals import TOTALS, total_aggregates
 from isotherm.schema import CITY, COUNTRY, Entity
 from isotherm.scratch import checkpoint
-from isotherm.sources.lines import data_lines
+from isotherm.sources.lines import blank_headers, data_lines
 
 TEXT_KEY = ("file_id", "line")
 
@@ -40,6 +40,18 @@ class CsvLoad:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class TotalsLoad(CsvLoad):
+    """Yearly totals, with a ``report`` that accounts for every line of every file.
+
+    Each of a file's ``total_lines`` counts under the first that applies of ``skipped_lines`` (blank or like the
+    header), ``rejected_lines``, ``null_temps``, ``undated_readings`` and ``dated_readings``. ``bad_dates`` counts the
+    records with a bad date, with or without a temperature, and ``first_bad_date_line`` points at the first.
+    """
+
+    report: DataFrame
+
+
 def only_doubtful_text(lines: DataFrame, entity: Entity) -> DataFrame:
     """Make ``line`` null where it is plainly sound, which spares a search for defects nearly all its parsing."""
     line = F.col("line")
@@ -77,21 +89,38 @@ def load_records(lines: DataFrame, entity: Entity, strict: bool = False) -> CsvL
     return CsvLoad(screening.records(lines, entity), screening.rejected(strict))
 
 
-def load_yearly_totals(lines: DataFrame, entity: Entity, strict: bool = False) -> CsvLoad:
-    """The stored yearly totals of the records. One scan and one shuffle also yield headers and rejected lines."""
-    keys = [entity.name, "year"]
-    groups = checkpoint(
+def load_yearly_totals(lines: DataFrame, entity: Entity, strict: bool = False) -> TotalsLoad:
+    """The stored yearly totals. One scan and one shuffle also yield the headers, rejected lines and report."""
+    if "row_id" not in lines.columns:
+        lines = lines.withColumns({"block_start": F.lit(None).cast("long"), "row_id": F.col("line_no")})
+    of_file = F.col("file_id").isNotNull()
+    groups = _tally(lines, entity)
+    screening = _Screening(groups.where(of_file))
+    if screening.a_header_parses:
+        groups = _tally(blank_headers(lines), entity)
+        screening = _Screening(groups.where(of_file))
+    totals = groups.where(~of_file & (F.col("readings") > 0)).select(entity.name, "year", *TOTALS)
+    report = screening.report().select(F.lit(entity.name).alias("entity"), "*")
+    return TotalsLoad(totals, screening.rejected(strict), report)
+
+
+def _tally(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Totals per name and year, and counts per block of a file for its records and for each other text."""
+    by_text, by_year = [*TEXT_KEY, "block_start"], [entity.name, "year"]
+    undated = F.col("dt").isNull()
+    return checkpoint(
         _without_record_text(parse_lines(lines, entity))
         .withColumns({"year": F.year("dt"), "avg_temp": F.when(~F.col("rejected"), F.col("avg_temp"))})
-        .groupingSets([TEXT_KEY, keys], *TEXT_KEY, *keys)
-        .agg(*_occurrences(), *total_aggregates())
+        .groupingSets([by_text, by_year], *by_text, *by_year)
+        .agg(
+            *_occurrences(),
+            *total_aggregates(),
+            F.count_if(undated).alias("undated"),
+            F.count_if(undated & F.col("avg_temp").isNotNull()).alias("undated_readings"),
+            F.min("row_id").alias("first_row"),
+            F.min(F.when(undated, F.col("row_id"))).alias("first_undated_row"),
+        )
     )
-    screening = _Screening(groups.where(F.col("file_id").isNotNull()))
-    rejected = screening.rejected(strict)
-    if screening.a_header_parses:
-        return CsvLoad(checkpoint(yearly_totals(screening.records(lines, entity), entity.name)), rejected)
-    totals = groups.where(F.col("file_id").isNull() & (F.col("readings") > 0))
-    return CsvLoad(totals.select(*keys, *TOTALS), rejected)
 
 
 def _without_record_text(parsed: DataFrame) -> DataFrame:
@@ -112,21 +141,47 @@ class _Screening:
     """
 
     def __init__(self, texts: DataFrame):
-        self._texts = checkpoint(texts.select(*TEXT_KEY, "first_line_no", "copies"))
-        self._headers = self._texts.groupBy("file_id").agg(F.min_by("line", "first_line_no").alias("header"))
-        self.a_header_parses = not self._headers.where(F.col("header").isNull()).isEmpty()
+        texts = checkpoint(texts)
+        headers = checkpoint(texts.groupBy("file_id").agg(F.min_by("line", "first_line_no").alias("header")))
+        self._texts = lookup(texts, headers, ["file_id"], stored=True)
+        self.a_header_parses = not headers.where(F.col("header").isNull()).isEmpty()
 
     def records(self, lines: DataFrame, entity: Entity) -> DataFrame:
         lines = data_lines(lines) if self.a_header_parses else lines.where(~is_blank(F.col("line")))
         return parse_lines(lines, entity).where(~F.col("rejected")).select(*entity.columns)
 
     def rejected(self, strict: bool) -> DataFrame:
-        line = F.col("line")
-        rejected = (
-            lookup(self._texts.where(~is_blank(line)), self._headers, ["file_id"])
-            .where(~equal_ignoring_case(line, F.col("header")))
-            .select("file_id", "line", "copies")
-        )
+        rejected = self._texts.where(_is_rejected()).groupBy(*TEXT_KEY).agg(F.sum("copies").alias("copies"))
         if strict and (example := rejected.first()):
             raise MalformedNumberError(f"not a number in file {example.file_id}: {example.line!r}")
         return rejected
+
+    def report(self) -> DataFrame:
+        """The figures of :class:`TotalsLoad` per file, for texts that come from :func:`_tally`."""
+        record, copies, readings = F.col("line").isNull(), F.col("copies"), F.col("readings")
+        figures = {
+            "total_lines": (F.lit(True), copies),
+            "skipped_lines": (~record & ~_is_rejected(), copies),
+            "rejected_lines": (_is_rejected(), copies),
+            "null_temps": (record, copies - readings),
+            "undated_readings": (record, F.col("undated_readings")),
+            "dated_readings": (record, readings - F.col("undated_readings")),
+            "bad_dates": (record, F.col("undated")),
+        }
+        blocks = self._texts.groupBy("file_id", "block_start").agg(
+            *(F.sum(F.when(applies, count).otherwise(0)).alias(name) for name, (applies, count) in figures.items()),
+            F.min("first_row").alias("first_row"),
+            F.min(F.when(record, F.col("first_undated_row"))).alias("bad_row"),
+        )
+        so_far = F.sum("total_lines").over(Window.partitionBy("file_id").orderBy("block_start"))
+        counted = so_far - F.col("total_lines") + F.col("bad_row") - F.col("first_row") + 1
+        return (
+            blocks.withColumn("bad_line", F.nvl2("block_start", counted, "bad_row"))
+            .groupBy("file_id")
+            .agg(*(F.sum(name).alias(name) for name in figures), F.min("bad_line").alias("first_bad_date_line"))
+        )
+
+
+def _is_rejected() -> Column:
+    """For screened texts; null for the records, whose text is null."""
+    return ~is_blank(F.col("line")) & ~equal_ignoring_case(F.col("line"), F.col("header"))

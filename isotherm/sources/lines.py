@@ -37,10 +37,12 @@ def with_origin(text: DataFrame) -> DataFrame:
 def in_file_order(blocks: DataFrame) -> DataFrame:
     """Give :func:`with_origin` rows a ``line_no`` that rises through a file's first block and is null later.
 
-    That needs no shuffle and is enough to find each file's first line.
+    That needs no shuffle and is enough to find each file's first line. ``block_start`` and ``row_id``, which counts
+    up within a block, let an aggregation work out the true number of any line afterwards.
     """
-    line_no = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
-    return blocks.select("file_id", line_no.alias("line_no"), "line")
+    numbered = blocks.withColumn("row_id", F.monotonically_increasing_id())
+    line_no = F.when(F.col("block_start") == 0, F.col("row_id"))
+    return numbered.select("file_id", line_no.alias("line_no"), "line", "block_start", "row_id")
 
 
 def _read_blocks(spark: SparkSession, paths: Paths, line_end: str | None) -> DataFrame:
@@ -75,6 +77,12 @@ def with_header(lines: DataFrame) -> DataFrame:
     return lookup(lines, headers, ["file_id"])
 
 
+def blank_headers(lines: DataFrame) -> DataFrame:
+    """All lines, with those made blank that equal the header of their file, ignoring case."""
+    line = F.when(equal_ignoring_case(F.col("line"), F.col("header")), "").otherwise(F.col("line"))
+    return with_header(lines).withColumn("line", line).select(*lines.columns)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor, ignoring case, equal to the header of their file."""
     line = F.col("line")

@@ -56,4 +56,6 @@ class StreamingJob(ABC):
         """Store the changed groups of a streaming aggregation. A replayed batch stores the same rows again."""
         table = self._table(partition_by)
         table.create_if_absent(groups.schema)
+        # The partition follows from the key; as part of it, it keeps the search for old rows out of other folders.
+        keys = [*keys, partition_by]
         return groups.writeStream.outputMode("update").foreachBatch(lambda changed, _: upsert(table, changed, keys))

@@ -1,14 +1,13 @@
 """City statistics that follow arriving CSV files or the message feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from isotherm.functions.periods import century_of
 from isotherm.operators.totals import Grain, coarsen, statistics, totals_at
 from isotherm.schema import CITY
-from isotherm.sinks.merges import add_to_totals
+from isotherm.scratch import checkpoint
+from isotherm.sinks.merges import add_to_totals, stored_totals
 from isotherm.sinks.modes import Mode
 from isotherm.sinks.stored_table import Batch, StoredTable
 from isotherm.sources.csv_records import load_yearly_totals
@@ -16,7 +15,10 @@ from isotherm.sources.lines import in_file_order
 from isotherm.sources.streams import stream_feed, stream_lines, without_copies
 from isotherm.streaming.job import StreamingJob
 
-CENTURY_TOTALS_SCHEMA = "city string, century int, readings bigint, sumtemp double, maxtemp double, mintemp double"
+
+def _totals_schema(grain: Grain) -> StructType:
+    totals = "readings bigint, sumtemp double, maxtemp double, mintemp double"
+    return StructType.fromDDL(f"city string, {grain.value} int, {totals}")
 
 
 class CsvCenturyStatistics(StreamingJob):
@@ -31,11 +33,11 @@ class CsvCenturyStatistics(StreamingJob):
         return StoredTable(self.spark, f"{self.home}/rejected")
 
     def writer(self) -> DataStreamWriter:
-        self._table("century").create_if_absent(StructType.fromDDL(CENTURY_TOTALS_SCHEMA))
+        self._table().create_if_absent(_totals_schema(Grain.CENTURY))
         return stream_lines(self.spark, self.inbox, self._line_end).writeStream.foreachBatch(self._load_files)
 
     def read(self) -> DataFrame:
-        return self._table().read().select("city", "century", "readings", *statistics())
+        return stored_totals(self._table()).select("city", "century", "readings", *statistics())
 
     def _load_files(self, lines: DataFrame, batch_id: int) -> None:
         """Both tables record the batch with their rows, so a replay completes what is missing and no more."""
@@ -50,8 +52,13 @@ class FeedYearStatistics(StreamingJob):
     def writer(self) -> DataStreamWriter:
         new = stream_feed(self.spark, self.inbox).where("kind = 'new' AND dt IS NOT NULL AND avg_temp IS NOT NULL")
         readings = without_copies(new.select("msg_id", "city", "dt", "avg_temp"))
-        totals = totals_at(readings, "city", Grain.YEAR).withColumn("century", century_of(F.col("year")))
-        return self._upserting(totals, ["city", "year"], partition_by="century")
+        self._table().create_if_absent(_totals_schema(Grain.YEAR))
+        return readings.writeStream.foreachBatch(self._add_readings)
 
     def read(self) -> DataFrame:
-        return self._table().read().select("city", "year", "readings", *statistics())
+        return stored_totals(self._table()).select("city", "year", "readings", *statistics())
+
+    def _add_readings(self, readings: DataFrame, batch_id: int) -> None:
+        """A replayed batch is not stored again, but it is still computed, or the stream would forget its ids."""
+        totals = checkpoint(totals_at(readings, "city", Grain.YEAR))
+        add_to_totals(self._table(), totals, Batch("stream", batch_id))

@@ -63,14 +63,15 @@ def test_a_record_needs_thirty_earlier_years_and_a_tie_is_none(readings):
 
 
 def test_a_warm_spell_crosses_the_new_year_but_no_gap_or_ordinary_month(readings):
-    rows = readings(monthly(ALDER, range(1961, 1976), lambda *_: 0.0), months_from(1999, 11, [1, 3, 2, 0, 1, 1, None, 1]))
+    base = monthly(ALDER, range(1961, 1976), lambda *_: 0.0)
+    rows = readings(base, months_from(1999, 11, [1, 3, 2, 0, 1, 1, None, 1]))
     assert_same_rows(records.find_warm_spells(rows), [(*ALDER, date(1999, 11, 1), date(2000, 1, 1), 3, 3.0)])
 
 
 def test_trends_use_complete_years_and_the_robust_one_ignores_a_wild_year(readings):
     temps = {2000: 0.0, 2001: 1.0, 2002: 2.0, 2003: 3.0, 2004: -6.0}
     rows = readings(monthly(ALDER, temps, lambda year, _: temps[year]), months_from(2005, 1, [50] * 11))
-    assert_same_rows(trends.least_squares_trend(rows, ["city"], 5), [("Alder", 5, 2000, 2004, -100, 200 / math.sqrt(3))])
+    assert_same_rows(trends.least_squares_trend(rows, ["city"], 5), [("Alder", 5, 2000, 2004, -100, 200 / 3**0.5)])
     assert_same_rows(trends.theil_sen_trend(rows, ["city"], 5), [("Alder", 5, 100.0, 6, 4, 0.2)])
     assert trends.least_squares_trend(rows, ["city"], 6).isEmpty()
 

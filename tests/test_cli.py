@@ -1,6 +1,7 @@
 """The command line, end to end. The spoiled line and the credentials are made up for these tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -31,12 +32,13 @@ def test_a_rerun_supersedes_the_tables_unless_the_journal_has_them(run, tmp_path
     run(f"{etl} --journal ~/journal")
     run(f"{etl} --journal ~/journal")
     assert "as finished: cities_century" in capsys.readouterr().out
-    [first_load] = tmp_path.glob("tables/cities_year/load=*")
+    first_file = next(tmp_path.glob("tables/cities_year/*.parquet"))
 
     run(etl)
     capsys.readouterr()
     run("superseded ~/tables/cities_year")
-    assert capsys.readouterr().out == f"{first_load}\n"
+    [superseded] = capsys.readouterr().out.splitlines()
+    assert Path(superseded.removeprefix("file:"), first_file.name).exists() and not first_file.exists()
 
 
 def test_etl_into_a_database_with_credentials_from_a_file(spark, run, tmp_path):

@@ -16,6 +16,7 @@ from isotherm.sinks.targets import ParquetTarget
 from isotherm.sources.csv_records import MalformedNumberError
 from tests.builders import CITY_HEADER, COUNTRY_HEADER, files_under, write_file
 from tests.comparison import assert_same_rows
+from tests.conftest import configured
 
 CITY_LINES = [
     "1999-01-01,1,0.1,A,X,1N,2E",
@@ -73,6 +74,16 @@ def test_the_job_writes_appends_and_replaces_its_tables(spark, inputs, target):
     assert_same_rows(read_result_tables(target), RESULT)
 
 
+def test_the_job_accounts_for_every_line_and_warns_of_bad_dates(spark, inputs, folder, tmp_path, caplog):
+    lines = [*CITY_LINES[:4] * 50, "", CITY_HEADER.upper(), "01.02.2000,,,A", "01.03.2000,5,,A", "x,n/a,,A"]
+    cities = write_file(tmp_path / "long.csv", CITY_HEADER, *lines)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        report = run_etl(spark, cities, inputs[1], folder)
+    expected = [("city", 206, 3, 1, 1, 1, 200, 2, 204), ("country", 3, 1, 1, 0, 0, 1, 0, None)]
+    assert_same_rows(report.drop("file_id"), expected)
+    assert caplog.messages == ["city lines with a bad date: 2; readings that the year and century tables lack: 1"]
+
+
 def test_a_strict_job_fails_before_it_writes_any_table(spark, inputs, folder):
     with pytest.raises(MalformedNumberError):
         run_etl(spark, *inputs, folder, strict=True)
@@ -148,6 +159,7 @@ def test_one_century_of_the_archive_is_reloaded_alone(spark, inputs, folder, tmp
     older = [files_under(tmp_path / f"archive/century={century}") for century in (0, 20)]
     archive.reload(records.where("avg_temp IS NOT NULL").withColumn("avg_temp", F.lit(7.0)), 21)
     assert all(older) and older == [files_under(tmp_path / f"archive/century={century}") for century in (0, 20)]
+    assert spark.read.parquet(str(tmp_path / "archive/century=21")).count() == 1
     expected = [
         (0, 1, 1, 1, None, None, 12.0),
         (20, 3, 3, 1, date(1900, 1, 1), date(1999, 2, 1), 4.0),

@@ -1,8 +1,9 @@
 """Stored tables and the database target, above all when a write fails or is repeated."""
 
+import itertools
 import math
-from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -55,13 +56,47 @@ def test_tasks_that_are_lost_while_writing_leave_no_extra_rows(table, rows):
     assert_same_rows(table.read(), many)
 
 
-def test_replace_and_append_keep_earlier_versions_readable(table, rows):
+def assert_holds(table: StoredTable, expected: list[tuple]) -> None:
+    """The library, plain Spark and a glob in DuckDB all see just these rows."""
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.spark.read.parquet(table.path).select("city", "century", "avgtemp"), expected)
+    globbed = duckdb.read_parquet(f"{table.path}/**/*.parquet").select("city", "avgtemp")
+    assert sorted(globbed.fetchall()) == sorted((city, avgtemp) for city, _, avgtemp in expected)
+
+
+def test_any_reader_sees_the_current_rows_and_superseded_ones_are_kept_aside(spark, table, rows):
     table.write(rows(FIRST))
     table.write(rows(FIRST[:1]).select("avgtemp", "century", "city"), "append")
+    assert_holds(table, FIRST + FIRST[:1])
+    table.write(rows(FIRST[1:]))
+    assert_holds(table, FIRST[1:])
+    before = spark.read.parquet(table.superseded_folders()[-1])
+    assert_same_rows(before.select("city", "century", "avgtemp"), FIRST + FIRST[:1])
     table.write(rows([]))
     assert_same_rows(table.read(), rows([]))
-    assert_same_rows(table.read(2), FIRST + FIRST[:1])
-    assert table.superseded_folders() and all(Path(folder).is_dir() for folder in table.superseded_folders())
+
+
+@pytest.mark.parametrize("renames_done", [1, 2, 3, 4])
+def test_a_write_that_stops_between_its_renames_is_completed_by_the_next(table, rows, monkeypatch, renames_done):
+    table.write(rows(FIRST[:1]))
+    rename, calls = Folder.rename, itertools.count()
+
+    def rename_until_the_stop(folder, source, destination):
+        if next(calls) == renames_done:
+            raise InterruptedError
+        rename(folder, source, destination)
+
+    monkeypatch.setattr(Folder, "rename", rename_until_the_stop)
+    with pytest.raises(InterruptedError):
+        table.write(rows(FIRST[1:2]))
+    table.write(rows(FIRST[2:]), "append")
+    assert_holds(table, FIRST[1:])
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError, match="not a stored table"):
+        StoredTable(spark, str(tmp_path)).write(rows(FIRST))
 
 
 @pytest.mark.parametrize("mode", ["replace", "append"])
@@ -69,6 +104,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows, mode):
     table.write(rows(FIRST))
     with pytest.raises(Exception, match="made up"):
         table.write(failing(rows(FIRST)), mode)
+    assert_holds(table, FIRST)
     table.write(rows([("d", 20, 4.0)]), "append")
     assert_same_rows(table.read(), [*FIRST, ("d", 20, 4.0)])
 
@@ -91,14 +127,16 @@ def test_an_upsert_can_be_repeated(table, rows):
     upsert(table, rows(FIRST), ["city"])
     for _ in range(2):
         upsert(table, rows([("b", 20, 9.0), ("d", 21, 4.0)]), ["city"])
-        assert_same_rows(table.read(), [FIRST[0], ("b", 20, 9.0), FIRST[2], ("d", 21, 4.0)])
+        assert_holds(table, [FIRST[0], ("b", 20, 9.0), FIRST[2], ("d", 21, 4.0)])
 
 
-def test_a_merge_leaves_other_partitions_alone_and_can_empty_its_own(spark, tmp_path, rows):
+def test_a_reload_or_removal_leaves_other_partitions_alone(spark, tmp_path, rows):
     StoredTable(spark, str(tmp_path), "century").write(rows(FIRST))
     table, untouched = StoredTable(spark, str(tmp_path)), files_under(tmp_path / "century=19")
-    table.merge(rows(FIRST[1:2]), lambda stored, changes: stored.exceptAll(changes))
-    assert_same_rows(table.read(), [FIRST[0], FIRST[2]])
+    table.replace_partitions(rows([("a", 19, 9.0), ("e", 20, 5.0)]), [20])
+    assert_holds(table, [FIRST[0], ("e", 20, 5.0), FIRST[2]])
+    table.replace_keys(rows([("e", 20, 5.0)]).select("city"), rows([]))
+    assert_holds(table, [FIRST[0], FIRST[2]])
     assert files_under(tmp_path / "century=19") == untouched
 
 
@@ -107,7 +145,7 @@ def test_a_record_is_never_replaced(spark, tmp_path):
     folder.create("versions/1.json", {"name": "Süd"})
     with pytest.raises(FileExistsError):
         folder.create("versions/1.json", {})
-    assert folder.read("versions/1.json") == {"name": "Süd"} and folder.count("versions") == 1
+    assert folder.read("versions/1.json") == {"name": "Süd"} and folder.names("versions") == ["1.json"]
 
 
 def test_names_and_numbers_come_back_from_the_database_unchanged(database, rows):
@@ -122,10 +160,10 @@ def test_names_and_numbers_come_back_from_the_database_unchanged(database, rows)
 def test_rows_of_a_task_that_ran_twice_reach_the_database_once(database, rows, monkeypatch):
     insert, repeated = Database._insert, []
 
-    def insert_with_one_repeat(self, batch, table, save_mode):
-        insert(self, batch, table, save_mode)
-        if save_mode == "append" and not repeated:
-            repeated.append(insert(self, batch.limit(1), table, save_mode))
+    def insert_with_one_repeat(self, batch, table, options):
+        insert(self, batch, table, options)
+        if not repeated:
+            repeated.append(insert(self, batch.limit(1), table, options))
 
     monkeypatch.setattr(Database, "_insert", insert_with_one_repeat)
     database.write("cities", rows(FIRST), "append")
@@ -143,3 +181,21 @@ def test_a_load_that_the_database_refuses_leaves_the_old_rows(database, rows):
 def test_only_plain_identifiers_enter_statements(database, rows):
     with pytest.raises(ValueError, match="identifier"):
         database.write("cities; --", rows(FIRST))
+
+
+def test_corrections_by_key_write_no_other_row_and_apply_wholly_or_not_at_all(database, rows):
+    alike = [("pad", 20, 1.0), ("pad ", 20, 2.0), ("PAD", 20, 3.0), ("", 20, 4.0), (" ", 20, 5.0)]
+    database.write("cities", rows(alike))
+    database._transact(
+        "CREATE TABLE written (n INT)",
+        "CREATE TRIGGER watch AFTER UPDATE ON cities FOR EACH ROW INSERT INTO written VALUES (1)",
+        'ALTER TABLE cities ADD CHECK ("avgtemp" < 99)',
+    )
+    keys = rows([alike[1], alike[3], ("pad  ", 20, None)]).select("city", "century")
+    with pytest.raises(Exception, match="check constraint"):
+        database.replace_keys("cities", keys, rows([("pad ", 20, 7.0), ("pad  ", 20, 99.0)]))
+    assert_same_rows(database.read("cities"), alike)
+
+    database.replace_keys("cities", keys, rows([("pad ", 20, 7.0), ("pad  ", 20, 8.0)]))
+    assert_same_rows(database.read("cities"), [alike[0], ("pad ", 20, 7.0), ("pad  ", 20, 8.0), alike[2], alike[4]])
+    assert database._count("written") == 1

@@ -1,17 +1,27 @@
 """Merging later readings and corrections into stored tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.operators.totals import Grain
 from isotherm.plans.column_fill import fill_column
-from isotherm.plans.corrections import CITIES_YEAR, ReadingStore, corrected_readings, restate_cities_year
-from isotherm.plans.sql import CITY_READINGS_UPSERT
+from isotherm.plans.corrections import ReadingStore, corrected_readings
+from isotherm.plans.history import ReadingHistory
+from isotherm.plans.restatement import CITIES_YEAR, restate_cities
+from isotherm.plans.result_tables import ResultTable
+from isotherm.plans.sql import CITY_READINGS_UPSERT, CITY_STATS_INCREMENTAL, SITE_WAREHOUSE_WITHOUT_IDS
 from isotherm.plans.stored_totals import CityStatistics
-from isotherm.sinks.stored_table import Batch, StoredTable
+from isotherm.plans.warehouse import BrokenReferenceError, SiteWarehouse, site_warehouse_load
+from isotherm.schema import COUNTRY
+from isotherm.sinks import stored_table
+from isotherm.sinks.database import embedded_database
+from isotherm.sinks.stored_table import Batch
+from isotherm.sinks.targets import ParquetTarget
 from isotherm.sources.dataset import city_feed, city_temps
-from tests.builders import ALDER, BIRCH, frame, message
+from tests.builders import ALDER, BIRCH, FEED_START, files_under, frame, message, monthly
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 OLD, RECENT, NEW = date(1950, 1, 1), date(2000, 1, 1), date(2021, 1, 1)
@@ -23,11 +33,23 @@ def archive(spark):
     return frame(spark, "city_temps", [(day, temp, None, *site) for day, temp, site in readings])
 
 
-def test_a_late_message_neither_overwrites_nor_revives(spark, tmp_path, archive):
+@pytest.fixture(params=["folder", "database"])
+def target(request, spark, tmp_path):
+    if request.param == "folder":
+        yield ParquetTarget(spark, str(tmp_path))
+    else:
+        with embedded_database(spark) as database:
+            yield database
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_late_message_neither_overwrites_nor_revives(spark, tmp_path, archive, compacted):
     store = ReadingStore(spark, str(tmp_path))
     store.start_from(archive)
     corrections = [message(5, 9, "revised", OLD, 3.0), message(6, 9, "withdrawn", OLD, None, BIRCH)]
     store.merge(frame(spark, "city_feed", corrections))
+    if compacted:
+        store.compact()
     store.merge(frame(spark, "city_feed", [message(4, 9, "revised", OLD, 8.0), message(7, 8, "new", OLD, 8.0, BIRCH)]))
     expected = [(OLD, 3.0, "Alder", 5), (RECENT, 6.0, "Alder", None), (None, 7.0, "Alder", None)]
     assert_same_rows(store.read().select("dt", "avg_temp", "city", "msg_id"), expected)
@@ -41,18 +63,52 @@ def test_order_batching_and_repetition_of_messages_do_not_matter(spark, odd_dir,
     assert_matches_sql(store.read().drop("sent_at"), odd_dir, CITY_READINGS_UPSERT)
 
 
-def test_a_restated_table_equals_one_computed_afresh(spark, tmp_path, archive):
+def test_a_restated_table_equals_one_computed_afresh(spark, target, archive):
     corrections = [message(1, 0, "revised", OLD, 3.0), message(2, 0, "withdrawn", OLD, None, BIRCH)]
     corrections += [message(3, 0, "new", NEW, 4.0), message(4, 0, "withdrawn", NEW, None, BIRCH)]
-    table, messages = StoredTable(spark, str(tmp_path)), frame(spark, "city_feed", corrections)
-    table.write(CITIES_YEAR.from_readings(archive))
+    messages = frame(spark, "city_feed", corrections)
+    target.write(CITIES_YEAR.name, CITIES_YEAR.from_readings(archive))
     expected = [
         ("Alder", 1950, "update", 1.5, 3.0, 3.0, 3.0),
         ("Birch", 1950, "delete", 5.0, None, None, None),
         ("Alder", 2021, "insert", None, 4.0, 4.0, 4.0),
     ]
-    assert_same_rows(restate_cities_year(table, archive, messages), expected)
-    assert_same_rows(table.read(), CITIES_YEAR.from_readings(corrected_readings(archive, messages)))
+    assert_same_rows(restate_cities(target, archive, messages, [Grain.YEAR])[CITIES_YEAR], expected)
+    afresh = CITIES_YEAR.from_readings(corrected_readings(archive, messages)).collect()
+    assert_same_rows(target.read(CITIES_YEAR.name), afresh)
+    restate_cities(target, archive, messages, [Grain.YEAR])
+    assert_same_rows(target.read(CITIES_YEAR.name), afresh)
+
+
+def test_one_message_writes_a_few_rows_however_large_the_table(spark, tmp_path):
+    places = [ALDER, *((f"city {number}", *ALDER[1:]) for number in range(50))]
+    large = frame(spark, "city_temps", [row for place in places for row in monthly(place, range(1930, 1970), max)])
+    store, stats = ReadingStore(spark, str(tmp_path / "store")), CityStatistics(spark, str(tmp_path / "stats"))
+    tables = ParquetTarget(spark, str(tmp_path / "tables"), rows_per_file=100)
+    store.start_from(large)
+    stats.start_from(large)
+    tables.write(CITIES_YEAR.name, CITIES_YEAR.from_readings(large))
+    one = frame(spark, "city_feed", [message(1, 0, "new", OLD, 3.0)])
+
+    def rows_written(change) -> int:
+        before = {path.name for path in tmp_path.rglob("*.parquet")}
+        change(one)
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet") if path.name not in before)
+
+    base = files_under(store.base.path)
+    assert [rows_written(store.merge) for _ in range(2)] == [1, 0] and files_under(store.base.path) == base
+    assert [rows_written(stats.add_messages) for _ in range(2)] == [2, 0]
+    assert 0 < rows_written(lambda messages: restate_cities(tables, large, messages, [Grain.YEAR])) <= 100
+
+
+def test_overlapping_parts_of_one_year_equal_one_computation_even_if_condensed(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "TOLERATED_APPENDS", 0)
+    stats, feed = CityStatistics(spark, str(tmp_path)), city_feed(spark, odd_dir)
+    stats.start_from(city_temps(spark, odd_dir))
+    stats.add_feed_by_year(feed.where("pmod(msg_id, 3) != 0"))
+    stats.add_messages(feed.where("pmod(msg_id, 3) != 1"))
+    assert_matches_sql(stats.read(), odd_dir, CITY_STATS_INCREMENTAL)
+    assert stats.table.read().groupBy("city", "year", "msg_id").count().where("count > 1").isEmpty()
 
 
 def test_a_batch_that_is_delivered_twice_is_counted_once(spark, tmp_path, archive):
@@ -70,11 +126,57 @@ def test_a_batch_that_is_delivered_twice_is_counted_once(spark, tmp_path, archiv
     assert_same_rows(stats.read(), expected)
 
 
-def test_a_fill_adds_no_row_touches_no_other_value_and_can_be_repeated(spark, tmp_path):
-    schema = "country string, avgtemp double, maxtemp double"
-    table = StoredTable(spark, str(tmp_path))
-    table.write(spark.createDataFrame([("a", 1.0, None), ("b", 2.0, 3.0)], schema))
-    values = spark.createDataFrame([("a", 9.0), ("unknown", 9.0)], "country string, maxtemp double")
+def test_a_fill_adds_no_row_touches_no_other_value_and_can_be_repeated(spark, target):
+    table, schema = ResultTable(COUNTRY, Grain.WHOLE_PERIOD), "country string, avgtemp double, maxtemp double"
+    target.write(table.name, spark.createDataFrame([("a", 1.0, None), ("a ", 2.0, 3.0)], schema))
+    values = spark.createDataFrame([("a", 9.0), ("a ", None), ("unknown", 9.0)], "country string, maxtemp double")
+    for _ in range(2):
+        fill_column(target, table, values.withColumn("avgtemp", F.lit(0.0)), "maxtemp")
+        assert_same_rows(target.read(table.name), [("a", 1.0, 9.0), ("a ", 2.0, 3.0)])
+
+
+def test_a_late_message_takes_its_place_among_the_versions(spark, tmp_path, archive):
+    history = ReadingHistory(spark, str(tmp_path))
+    history.start_from(archive)
+    first = [message(3, 20, "revised", OLD, 1.0), message(4, 30, "withdrawn", OLD, None)]
+    first += [message(5, 40, "new", OLD, 7.0), message(6, 40, "revised", OLD, None), message(7, 0, "new", None, 1.0)]
+    late = frame(spark, "city_feed", [message(2, 10, "revised", OLD, 4.0), first[0]])
+    history.extend(frame(spark, "city_feed", first))
+    history.extend(late)
+    stored = files_under(tmp_path)
+    history.extend(late)
+    assert files_under(tmp_path) == stored
+
+    day = {number: FEED_START + timedelta(days=number) for number in (10, 20, 30, 40)}
+    expected = [
+        (1, 1.0, None, None, day[10]),
+        (2, 4.0, 2, day[10], day[20]),
+        (3, 1.0, 3, day[20], day[30]),
+        (4, None, 6, day[40], None),
+    ]
+    versions = history.read().where((F.col("city") == "Alder") & (F.col("dt") == OLD))
+    assert_same_rows(versions.select("version", "avg_temp", "msg_id", "valid_from", "valid_to"), expected)
+    for instant, temps in ((FEED_START, [1.0, 5.0, 6.0]), (day[10], [4.0, 5.0, 6.0]), (day[30], [5.0, 6.0])):
+        assert sorted(row.avg_temp for row in history.as_of(instant).collect()) == temps
+
+
+def test_a_later_load_keeps_all_ids_and_the_tables_give_back_the_readings(spark, tmp_path, archive):
+    warehouse = SiteWarehouse(spark, str(tmp_path))
+    warehouse.load(1, archive)
+    first_sites = warehouse.sites.read().collect()
+    later = frame(spark, "city_temps", [(OLD, 1.0, None, *site) for site in (BIRCH, ("Birch", "Norland", "", None))])
     for _ in range(2):
-        fill_column(table, values.withColumn("avgtemp", F.lit(0.0)), ["country"], "maxtemp")
-        assert_same_rows(table.read(), [("a", 1.0, 9.0), ("b", 2.0, 3.0)])
+        warehouse.load(2, later)
+    sites = warehouse.sites.read().collect()
+    assert set(first_sites) < set(sites) and len({site.site_id for site in sites}) == len(sites) == 3
+    assert_same_rows(warehouse.read(), archive.unionByName(later))
+
+    warehouse.sites.write(warehouse.sites.read().limit(1), "append")
+    with pytest.raises(BrokenReferenceError, match="names 2 sites"):
+        warehouse.validate()
+
+
+def test_the_warehouse_describes_every_site_under_its_own_id(spark, data_dir):
+    sites = site_warehouse_load(spark, data_dir)
+    assert_matches_sql(sites.drop("site_id"), data_dir, SITE_WAREHOUSE_WITHOUT_IDS)
+    assert sites.agg(F.count_distinct("site_id") == F.count("*")).first()[0]
