@@ -1,5 +1,8 @@
 """Calendar keys. None of them depends on the session's time zone."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +42,13 @@ def month_bit(date: str) -> Column:
     return F.expr(f"shiftleft(1, month({date}) - 1)")
 
 
+def dated_in(years: set[int]) -> Column:
+    """Whether ``dt`` lies in one of the years, as one range per run of years, which reaches the Parquet scan."""
+    firsts, lasts = (sorted(year for year in years if year + step not in years) for step in (-1, 1))
+    spans = (f"dt >= make_date({a}, 1, 1) AND dt <= make_date({b}, 12, 31)" for a, b in zip(firsts, lasts))
+    return reduce(operator.or_, map(F.expr, spans), F.lit(False))
+
+
 def utc_new_year(year: int) -> Column:
     """The first instant of a UTC year, as a constant that reaches the Parquet scan in a comparison."""
     return F.make_timestamp(*map(F.lit, (year, 1, 1, 0, 0, 0, "UTC")))

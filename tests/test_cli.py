@@ -90,6 +90,22 @@ def test_corrections_build_on_the_stored_readings(spark, run, tmp_path):
         assert spark.read.parquet(str(tmp_path / f"after{month}")).count() == 12 - month
 
 
+def test_restate_history_and_warehouse_follow_one_revision(spark, run, tmp_path):
+    def read(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    january, site = date(2000, 1, 1), (" A", "X", "1N", "1E")
+    frame(spark, "city_temps", [(january, 1.0, None, *site)]).write.parquet(str(tmp_path / "archive"))
+    frame(spark, "city_feed", [message(1, 5, "revised", january, 4.0, site)]).write.parquet(str(tmp_path / "feed"))
+    run("etl --cities ~/cities.csv --countries ~/countries.csv --output ~/tables")
+    run("restate --archive ~/archive --messages ~/feed --output ~/tables")
+    assert_same_rows(read("tables/cities_century"), [(" A", 21, 4.0, 4.0, 4.0)])
+    run("history ~/history --archive ~/archive --messages ~/feed --as-of 2021-01-03T00:00Z --output ~/then")
+    assert_same_rows(read("then").select("version", "avg_temp"), [(1, 1.0)])
+    run("warehouse ~/warehouse 1 --readings ~/archive")
+    assert_same_rows(read("warehouse/readings").join(read("warehouse/sites"), "site_id").select("city"), [(" A",)])
+
+
 @pytest.mark.parametrize(
     "command",
     [
