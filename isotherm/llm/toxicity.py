@@ -30,6 +30,8 @@ KNOWN_SLURS = """
 KNOWN_CONTEXTS = 16
 # A word's precision is estimated as if it had also been seen this often in clean text.
 DOUBT = 4
+# Each narrower entry leaves its stem this many contexts: a stem with many toxic endings is likely to have more.
+FAMILY_CONTEXTS = 2
 MIN_PRECISION, MAX_PRECISION = 0.6, 0.95
 # The curve without labels: an intercept, and the factors of log evidence and of log length.
 PRIOR_CURVE = (-4.0, 5.0, 0.0)
@@ -136,7 +138,7 @@ def _lexicon(counts: Mapping[str, tuple[int, int]], clean_weight: float) -> dict
         if (precision := min(precision, MAX_PRECISION)) >= MIN_PRECISION:
             evidence[entry] = math.log(precision / (1 - precision))
             for stem in {entry[:size] + "*" for size in STEM_LENGTHS} & unexplained.keys():
-                unexplained[stem] -= (toxic, clean)
+                unexplained[stem] -= (toxic - FAMILY_CONTEXTS, clean)
     return evidence
 
 
