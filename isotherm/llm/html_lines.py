@@ -58,9 +58,16 @@ class Element:
 class Line:
     text: str
     tags: int
+    links: int
     link_chars: int
     element: Element
 
+    @property
+    def is_menu(self) -> bool:
+        """Mostly links, and not just one linked heading or paragraph."""
+        linked = self.link_chars + len(" | ") * max(self.links - 1, 0)
+        return 4 * linked >= 3 * len(self.text) and (self.links > 1 or self.element.tag in ("li", "div"))
+
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The non-empty lines of a page, and its block elements with parents before their children."""
@@ -80,12 +87,13 @@ class _LineParser(HTMLParser):
         self._open = [("", self.elements[0], False)]
         self._open_counts = Counter()
         self._parts: list[str] = []
-        self._tags = self._link_chars = 0
+        self._tags = self._links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag == "br":
             self.end_line()
         self._tags += 1
+        self._links += tag == "a"
         if tag in VOID:
             return
         if tag in BLOCKS and not self._open[-1][2]:
@@ -120,9 +128,9 @@ class _LineParser(HTMLParser):
 
     def end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._open[-1][1]))
+            self.lines.append(Line(text, self._tags, self._links, self._link_chars, self._open[-1][1]))
             self._tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._links, self._link_chars = [], 0, 0
 
     def _close(self, tag: str) -> None:
         closed = None

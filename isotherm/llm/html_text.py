@@ -46,11 +46,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = np.maximum(gaussian_smooth(ratios, sigma), ratios)
     dense = (smoothed >= min(two_means_threshold(smoothed), ratios.max())) & (prose > 0)
     region = _content_region(lines, elements, prose * dense, eligible)
-    return " ".join(
-        line.text
-        for line, own_chars in zip(lines, prose)
-        if line.element in region and (line.element.tag not in ("li", "div") or 4 * own_chars > len(line.text))
-    )
+    kept = [at for at, line in enumerate(lines) if line.element in region and not line.is_menu]
+    if any(element.tag in ("html", "body") for element in region):
+        kept = _without_margins(lines, kept, dense)
+    return " ".join(lines[at].text for at in kept)
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -115,6 +114,17 @@ def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.
     return _subtrees(elements, members) & eligible | ({title} if best == titled else set())
 
 
+def _without_margins(lines: list[Line], kept: list[int], dense: np.ndarray) -> list[int]:
+    """Where the region is the whole page: leave out the sparse containers before and after the dense lines."""
+    core = [at for at in kept if dense[at]] or kept
+    kinds = {(lines[at].element.tag, lines[at].element.parent) for at in core}
+
+    def belongs(element: Element) -> bool:
+        return element.tag not in CONTAINERS or (element.tag, element.parent) in kinds
+
+    return [at for at in kept if core[0] <= at <= core[-1] or belongs(lines[at].element)]
+
+
 def _regions(lines: list[Line], elements: list[Element]) -> dict[Element, object]:
     """The region of each element: its outermost article, or else its nearest container.
 

@@ -39,6 +39,7 @@ LAYOUTS = {
     "wrapped in a form": f"<form>{MENU}<div class='sidebar-layout'><article>{BODY}</article></div></form>",
     "wrapped in a name": f'<div class="text-sidebar-wrap"><div id="ad3f">{BODY}</div><p class="ad2">{ASIDE}</div>',
     "teasers": f"<div>{BODY}</div><div>{f'<article><p>{ASIDE}</article>' * 3}</div>",
+    "no container": f"<p><a>Home</a> | <a>News</a> | <a>Shop</a><div>Log in</div>{BODY}<div>&copy; Site</div>",
     "bare": BODY,
 }
 
