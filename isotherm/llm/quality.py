@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.expressions import WORD, let, words
+from isotherm.llm.quantile_sketch import bucket_of, quantile
 from isotherm.operators.lookup import lookup
 from isotherm.scratch import checkpoint, checkpoint_as_parquet
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
-# The rank error of a sketch is at most one in this many documents.
-SKETCH_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -118,29 +117,39 @@ def measure(docs: DataFrame) -> DataFrame:
 def adaptive_fences(measured: DataFrame, signals: Sequence[Signal], reach: float, min_documents: int) -> DataFrame:
     """Per ``lang`` and ``source``, the ``fences`` (low and high per signal) that apply to it.
 
-    Every task sketches its own rows and only the sketches are shuffled and merged, so a large source is no burden.
+    Every task sketches its own rows. The sketches are merged per group, and these again per language and for the
+    whole corpus, always bucket by bucket, so a large source burdens no single task.
     """
-    sound = ~F.col("base_failed")
-    quartiles = [
-        F.percentile_approx(F.when(sound, signal.value), [0.25, 0.75], SKETCH_ACCURACY).alias(signal.name)
-        for signal in signals
+    buckets = F.array(*(bucket_of(signal.value) for signal in signals))
+    slot, levels = ["signal", "bucket"], (["lang", "source"], ["lang"], [])
+    sketches = [
+        F.sort_array(F.collect_list(F.when(F.col("signal") == number, F.struct("bucket", "count")))).alias(signal.name)
+        for number, signal in enumerate(signals)
     ]
-    sketched = measured.rollup("lang", "source").agg(
-        F.grouping_id().alias("level"), F.count_if(sound).alias("documents"), *quartiles
+    sketched = (
+        measured.where(~F.col("base_failed"))
+        .select("lang", "source", F.posexplode(buckets).alias(*slot))
+        .groupBy("lang", "source", *slot)
+        .count()
+        .groupingSets([slot + level for level in levels], *slot, "lang", "source")
+        .agg(F.grouping_id().alias("level"), F.sum("count").alias("count"))
+        .groupBy("level", "lang", "source")
+        .agg((F.sum("count") / len(signals)).alias("documents"), *sketches)
     )
     group, language, corpus = (F.col("level") == level for level in (0b00, 0b01, 0b11))
     own = F.struct(*(_fence(signal, reach).alias(signal.name) for signal in signals))
-    levels = checkpoint(sketched.withColumn("fences", F.when(corpus | (F.col("documents") >= min_documents), own)))
+    trusted = F.when(corpus | (F.col("documents") >= min_documents), own)
+    fences = checkpoint(sketched.select("level", "lang", "source", trusted.alias("fences")))
 
-    of_languages = levels.where(language).select("lang", F.col("fences").alias("of_language"))
-    of_corpus = levels.where(corpus).select("fences").scalar()
-    return lookup(levels.where(group), of_languages, ["lang"], stored=True).select(
+    of_languages = fences.where(language).select("lang", F.col("fences").alias("of_language"))
+    of_corpus = fences.where(corpus).select("fences").scalar()
+    return lookup(fences.where(group), of_languages, ["lang"], stored=True).select(
         "lang", "source", F.coalesce("fences", "of_language", of_corpus).alias("fences")
     )
 
 
 def _fence(signal: Signal, reach: float) -> Column:
-    lower, upper = F.col(signal.name)[0], F.col(signal.name)[1]
+    lower, upper = (quantile(F.col(signal.name), fraction) for fraction in (0.25, 0.75))
     margin = reach * F.greatest(upper - lower, F.lit(signal.min_spread))
     return F.struct((lower - margin).alias("low"), (upper + margin).alias("high"))
 

@@ -4,11 +4,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from isotherm.llm.corpus import read_table
 from isotherm.llm.quality import MEASURES, judge_quality, keep_good_documents
+from isotherm.llm.quantile_sketch import RELATIVE_ERROR, bucket_of, quantile
 from isotherm.llm.reports import quality_verdicts
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import assert_extras_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import assert_extras_kept, documents, odd_rows, prose, table, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,6 +41,14 @@ def test_measures_and_base_rules_equal_brute_force(spark):
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_sketched_quantiles_lie_within_their_relative_error(spark):
+    values, fractions = [0.0] * 300 + np.random.default_rng(7).lognormal(0, 3, 900).tolist(), [0, 0.25, 0.26, 0.75, 1]
+    counts = table(spark, "value double", zip(values)).groupBy(bucket_of(F.col("value")).alias("bucket")).count()
+    merged = counts.agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("sketch"))
+    sketched = merged.select(*(quantile(F.col("sketch"), fraction) for fraction in fractions)).first()
+    assert list(sketched) == pytest.approx(np.quantile(values, fractions, method="inverted_cdf"), rel=RELATIVE_ERROR)
+
+
 def test_fences_adapt_to_each_language_and_source(spark, scaled_out):
     def marked_up(seed: int) -> str:
         return prose(seed, 100).replace(" ", "* ")
