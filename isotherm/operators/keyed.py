@@ -13,9 +13,9 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(_within_range(rows, keys), keys, keys.columns, "left_semi", stored=True)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, costly: bool = False) -> DataFrame:
     """The rows whose key is not listed."""
-    return lookup(rows, keys, keys.columns, "left_anti", stored=True)
+    return lookup(rows, keys, keys.columns, "left_anti", stored=True, costly=costly)
 
 
 def unseen_messages(messages: DataFrame, seen: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from isotherm import settings
-from isotherm.scratch import checkpoint
+from isotherm.scratch import checkpoint, checkpoint_as_parquet
 
 # Hot keys are listed by a slot of their hash. However many and however long they are, the list holds at most
 # two integers per slot, which is 24 MiB as Spark rows.
@@ -23,13 +23,14 @@ def lookup(
     how: str = "inner",
     *,
     stored: bool = False,
+    costly: bool = False,
     traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key. Null keys match each other.
 
     The table is checkpointed, unless it is ``stored`` already, and then measured. A small one is broadcast, so
     ``rows`` stay where they are. A large one is shuffled, and the hot keys of ``rows`` are spread over as many
-    tasks as they fill.
+    tasks as they fill. Finding those keys reads ``rows`` once more, so ``costly`` ones are stored first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A stream cannot be sampled for hot keys;
     give it a static ``traffic`` table whose keys are distributed alike.
@@ -39,6 +40,7 @@ def lookup(
     if size <= limit:
         return _join(rows, table, keys, how, "broadcast")
 
+    rows = checkpoint_as_parquet(rows, "lookup") if costly else rows
     # Equal values of different types hash differently, so both sides hash the type that they are compared in.
     key_types = rows.select(*keys).schema if rows.isStreaming else rows.select(*keys).union(table.select(*keys)).schema
     slot = F.pmod(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types)), F.lit(HOT_SLOTS))

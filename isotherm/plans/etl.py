@@ -1,6 +1,7 @@
 """The main job: from city and country CSV files to the six result tables."""
 
 import logging
+import operator
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -73,22 +74,29 @@ def run_etl_on_lines(
     publication, quarantine = Publication(spark, target, mode, journal), quarantine or target
 
     def load(entity: Entity) -> TotalsLoad:
-        loaded = load_yearly_totals(lines_of(entity), entity, strict)
-        report = checkpoint(loaded.report)
-        bad_dates, undated = report.agg(F.sum("bad_dates"), F.sum("undated_readings")).first()
-        if bad_dates:
-            warning = "%s lines with a bad date: %d; readings that the year and century tables lack: %d"
-            logger.warning(warning, entity.name, bad_dates, undated)
-        return TotalsLoad(loaded.rows, loaded.rejected, report)
+        return load_yearly_totals(lines_of(entity), entity, strict)
 
     loads = dict(zip(publication.entities, side_by_side(spark, load, publication.entities)))
-    findings = {quarantine_table(entity): loaded.rejected for entity, loaded in loads.items()}
-    findings |= {report_table(entity): loaded.report for entity, loaded in loads.items()}
-    write_each(spark, quarantine, lambda name: quarantine.write(name, findings[name], mode), list(findings))
-    publication.write({entity: loaded.rows for entity, loaded in loads.items()})
+    findings = []
+    for entity, loaded in loads.items():
+        findings.append(partial(quarantine.write, quarantine_table(entity), loaded.rejected, mode))
+        findings.append(partial(_keep_report, quarantine, entity, loaded.report, mode))
+    tables = [partial(publication.write, {entity: loaded.rows for entity, loaded in loads.items()})]
+    # A resumed job does not read an entity whose tables are finished, so its findings must be stored before them.
+    for steps in (findings, tables) if journal or not target.takes_parallel_writes else (findings + tables,):
+        write_each(spark, quarantine, operator.call, steps)
     return reduce(DataFrame.unionByName, (quarantine.read(report_table(entity)) for entity in ENTITIES))
 
 
+def _keep_report(quarantine: Target, entity: Entity, report: DataFrame, mode: Mode | str) -> None:
+    report = checkpoint(report)
+    bad_dates, undated = report.agg(F.sum("bad_dates"), F.sum("undated_readings")).first()
+    if bad_dates:
+        warning = "%s lines with a bad date: %d; readings that the year and century tables lack: %d"
+        logger.warning(warning, entity.name, bad_dates, undated)
+    quarantine.write(report_table(entity), report, mode)
+
+
 def ingest_csv(
     spark: SparkSession,
     paths: Paths,
