@@ -69,13 +69,13 @@ class Line:
         return 4 * linked >= 3 * len(self.text) and (self.links > 1 or self.element.tag in ("li", "div"))
 
 
-def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The non-empty lines of a page, and its block elements with parents before their children."""
+def parse_lines(html: str) -> tuple[list[Line], list[Element], str]:
+    """The non-empty lines of a page, its block elements with parents before their children, and its tab's title."""
     parser = _LineParser()
     parser.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     parser.end_line()
-    return parser.lines, parser.elements
+    return parser.lines, parser.elements, " ".join("".join(parser.title_parts).split())
 
 
 class _LineParser(HTMLParser):
@@ -83,6 +83,7 @@ class _LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.elements = [Element("html")]
+        self.title_parts: list[str] = []
         # Per open tag: its name, the block that text goes to, and whether that text is left out.
         self._open = [("", self.elements[0], False)]
         self._open_counts = Counter()
@@ -121,6 +122,8 @@ class _LineParser(HTMLParser):
         if not self._open[-1][2]:
             self._parts.append(data)
             self._link_chars += len(" ".join(data.split())) if self._open_counts["a"] else 0
+        elif self._open[-1][0] == "title" and not self._open_counts["svg"]:
+            self.title_parts.append(data)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment, where the base class would reject the page."""

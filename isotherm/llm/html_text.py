@@ -20,6 +20,9 @@ from isotherm.llm.per_text import map_texts
 
 # A region counts this many times over if it holds the page's title or follows right after it.
 TITLE_BONUS = 3
+# It counts this many times over if the browser tab confirms that title.
+CONFIRMED_TITLE_BONUS = 10
+HEADINGS = ("h1", "h2", "h3")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -35,7 +38,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
-    lines, elements = parse_lines(html)
+    lines, elements, tab_title = parse_lines(html)
     eligible = _eligible_elements(lines, elements)
     prose = np.array([len(line.text) - line.link_chars if line.element in eligible else 0 for line in lines]).clip(0)
     if not prose.any():
@@ -45,7 +48,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # Smoothing lifts a short line among long ones; it must not sink a long line among short ones.
     smoothed = np.maximum(gaussian_smooth(ratios, sigma), ratios)
     dense = (smoothed >= min(two_means_threshold(smoothed), ratios.max())) & (prose > 0)
-    region = _content_region(lines, elements, prose * dense, eligible)
+    region = _content_region(lines, elements, prose * dense, eligible, tab_title)
     kept = [at for at, line in enumerate(lines) if line.element in region and not line.is_menu]
     if any(element.tag in ("html", "body") for element in region):
         kept = _without_margins(lines, kept, dense)
@@ -98,20 +101,47 @@ def _eligible_elements(lines: list[Line], elements: list[Element]) -> set[Elemen
     return eligible
 
 
-def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.ndarray, eligible: set) -> set[Element]:
-    """The eligible elements of the region with the most dense text, and the title that leads to it."""
+def _content_region(
+    lines: list[Line], elements: list[Element], dense_chars: np.ndarray, eligible: set[Element], tab_title: str
+) -> set[Element]:
+    """The eligible elements of the region with the most dense text, and the title that leads to it.
+
+    Dense text counts by its share of all text in the region, which tells against a sidebar of links with one blurb.
+    """
     region_of = _regions(lines, elements)
-    mass = Counter()
+    shown = [(line, int(chars)) for line, chars in zip(lines, dense_chars) if line.element in eligible]
+    echo = _echo_of(tab_title, [line for line, _ in shown])
+    dense, total = Counter(), Counter()
     title = titled = None
-    for line, chars in zip(lines, dense_chars):
-        mass[region_of[line.element]] += chars
-        if titled is None and line.element.tag == "h1" and line.element in eligible:
+    for line, chars in shown:
+        region = region_of[line.element]
+        dense[region] += chars
+        total[region] += len(line.text)
+        if line is echo and line.element.tag not in HEADINGS:
+            titled = region
+        elif titled is None and (line is echo if echo else line.element.tag == "h1"):
             title = line.element
         elif titled is None and title and chars:
-            titled = region_of[line.element]
-    best = max(mass, key=lambda region: mass[region] * (TITLE_BONUS if region == titled else 1))
+            titled = region
+    bonus = CONFIRMED_TITLE_BONUS if echo else TITLE_BONUS
+    best = max(dense, key=lambda region: dense[region] ** 2 / total[region] * (bonus if region == titled else 1))
     members = {element for element in elements if region_of[element] == best}
-    return _subtrees(elements, members) & eligible | ({title} if best == titled else set())
+    return _subtrees(elements, members) & eligible | ({title} if title and best == titled else set())
+
+
+def _echo_of(tab_title: str, lines: list[Line]) -> Line | None:
+    """The longest heading that the tab's title repeats, or on a page without an ``h1`` the line that it opens.
+
+    A tab often adds the name of the site or cuts a long title short, so the two need not be equal.
+    """
+
+    def echoes(line: Line) -> bool:
+        return line.text.startswith(tab_title) or 2 * len(line.text) > len(tab_title) and line.text in tab_title
+
+    found = [line for line in lines if tab_title and not line.is_menu and echoes(line)]
+    if headings := [line for line in found if line.element.tag in HEADINGS]:
+        return max(headings, key=lambda line: len(line.text))
+    return found[0] if found and not any(line.element.tag == "h1" for line in lines) else None
 
 
 def _without_margins(lines: list[Line], kept: list[int], dense: np.ndarray) -> list[int]:

@@ -49,6 +49,24 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<html><head><title>Tab</title></head><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2", "p"])
+@pytest.mark.parametrize("tab_title", ["Rain at last", "Rain at last | Site", "Rain at l"])
+def test_the_title_of_the_tab_tells_a_short_article_from_longer_comments(heading, tab_title):
+    article, comments = f"<{heading}>Rain at last</{heading}><p>{SECOND}", f"<p><a>Reader</a> {ASIDE}" * 8
+    page = f"<title>{tab_title}</title><svg><title>Logo</title></svg><div>{article}</div><div>{comments}</div>"
+    assert main_text(page) == f"Rain at last {SECOND}"
+
+
+def test_the_name_of_the_site_is_not_taken_for_the_title():
+    banner, article = f"<h1>Site</h1><p>{FIRST}", f"<h2>Rain at last</h2><p>{SECOND}"
+    page = f"<title>Site: Rain at last</title><div>{banner}</div><div>{article}</div>"
+    assert main_text(page) == f"Rain at last {SECOND}"
+
+
+def test_a_blurb_among_links_loses_to_a_shorter_article():
+    assert main_text(f"<div>{MENU * 5}<p>{FIRST}</div><div><p>{SECOND}</div>") == SECOND
+
+
 def test_references_are_decoded_once_and_only_blocks_part_words():
     page = "<p> A&amp;B &amp;lt; caf&eacute;\n\t&#x1F600; un<b>bro</b>ken <a href=x>link</a><br>next<ul><li>x<li>y</ul>"
     assert main_text(page) == "A&B &lt; café \U0001f600 unbroken link next x y"
