@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm import recipe
-from isotherm.llm.corpus import read_table
+from isotherm.llm.corpus import read_table, with_stored_position
 from isotherm.llm.mixing import in_training_order
 from isotherm.llm.secret_scan import redact_secrets
 from isotherm.llm.simhash import drop_near_duplicates
@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece in the training sequences. A document that the mix repeats is packed each time."""
-    return recipe.packing_manifest(docs)
+    """The place of every piece in the training sequences. A document that the mix repeats is packed each time.
+
+    Reading the sequences by ``sequence_position`` follows the order in which the mix stored the documents.
+    """
+    return recipe.curriculum_manifest(with_stored_position(docs))
 
 
 STAGES = [

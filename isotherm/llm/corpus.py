@@ -1,8 +1,12 @@
 """A corpus is a folder of Parquet tables: documents, their labels, embeddings and raw web pages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm.llm.expressions import set_aside
+from isotherm.operators.lookup import lookup
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -15,6 +19,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``, from 0 to 1: how far into its Parquet table a row is stored, files taken by their paths.
+
+    Spark reads files in any order, so this is how the order of a sorted table is recovered. Rows that do not come
+    straight from Parquet files have no order, and are spread by a hash of ``doc_id`` and ``text``.
+    """
+    hidden, restored = set_aside(docs, "position")
+    try:
+        origin = docs.metadataColumn("_metadata")
+        rows = docs.select(*hidden, origin["file_path"].alias("path"), origin["row_index"].alias("row"))
+    except AnalysisException:
+        return docs.withColumn("position", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
+
+    rows = rows.withColumn("file", F.xxhash64("path"))
+    files = rows.groupBy("file", "path").agg((F.max("row") + 1).alias("rows"))
+    # These windows hold one row per file, as many as Spark itself lists in order to read the table.
+    by_path = Window.orderBy("path")
+    total = F.sum("rows").over(by_path.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    starts = files.select("file", (F.sum("rows").over(by_path) - F.col("rows")).alias("start"), total.alias("total"))
+    position = (F.col("start") + F.col("row") + 0.5) / F.col("total")
+    return lookup(rows, starts, ["file"]).select(*restored, position.alias("position"))
+
+
 def training_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows to fit a model on: those whose ``key`` hashes lowest, in any file layout.
 

@@ -10,9 +10,9 @@ from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from isotherm.llm.offsets import stretch_totals, with_offsets
 from isotherm.llm.packing_plan import Placement, plan_packing
@@ -25,41 +25,46 @@ PIECES = pa.schema(
 )
 PLACEMENTS = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
 TOKENS_PER_BATCH = 2**20
+GROUPS, SMALL_SHARES = 256, (1 / 3, 1 / 4)
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Tokenise every whole ``text``, append ``end_id`` and cut what is longer than ``capacity`` into full pieces.
 
     Per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. Only a document's first piece may be shorter than the capacity.
 
     A null or empty text gives one piece with the end id alone. Every row is a document, also with a null or
-    repeated id. Other columns are ignored. The tokenizer file is read here and sent to the executors.
+    repeated id. Pieces inherit the columns named in ``keep``, and others are ignored. The tokenizer file is read
+    here and sent to the executors.
     """
+    schema = pa.schema([*PIECES, *to_arrow_schema(docs.select(*keep).schema)])
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, width = end_id.to_bytes(ID_TYPE.itemsize, "little"), ID_TYPE.itemsize
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encode = make_encoder(definition.value)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for text, doc_id, *kept in zip(batch["text"], *(batch[name].to_pylist() for name in ("doc_id", *keep))):
                 ids = encode(text.as_py()).tobytes() + end
                 total = len(ids) // width
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    yield doc_id, piece, start, stop - start, ids[start * width : stop * width]
+                    yield doc_id, piece, start, stop - start, ids[start * width : stop * width], *kept
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pieces(batches)
         while chunk := list(islice(rows, max(TOKENS_PER_BATCH // capacity, 1))):
-            yield _batch(chunk, PIECES)
+            yield _batch(chunk, schema)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable(F.col("text")).alias("text"))
-    return texts.mapInArrow(in_batches, from_arrow_schema(PIECES))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable(F.col("text")).alias("text"), *keep)
+    return texts.mapInArrow(in_batches, from_arrow_schema(schema))
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, *, groups: int = 256, small_shares: Sequence[float] = (1 / 3, 1 / 4)
+    pieces: DataFrame, capacity: int, *, groups: int = GROUPS, small_shares: Sequence[float] = SMALL_SHARES
 ) -> DataFrame:
     """Add a ``sequence_id`` and the ``offset`` in that sequence to rows with a ``length``. Sequences have no gaps.
 
@@ -70,27 +75,33 @@ def pack_pieces(
     long pieces take their places in the order of a hash of ``doc_id`` and ``piece``, so reruns agree. Other columns
     are kept, unless they bear the name of a result.
     """
-    queue = checkpoint_as_parquet(pieces.drop("sequence_id", "offset"), "pieces").select(
-        F.struct("*").alias("row"),
-        F.coalesce("length", F.lit(0)).cast("long").alias("group"),
-        F.xxhash64("doc_id", "piece").alias("draw"),
-        F.lit(1).alias("amount"),
-    )
-    stretches = checkpoint(stretch_totals(queue))
-    histogram = dict(stretches.groupBy("group").sum("stretch_amount").collect())
-    plan = min((plan_packing(histogram, capacity, groups, share) for share in small_shares), key=sequences_used)
-    placements = pieces.sparkSession.createDataFrame(pa.Table.from_batches([_batch(plan, PLACEMENTS)]))
+    turn = F.xxhash64("doc_id", "piece")
+    placed = _placed(pieces.drop("sequence_id", "offset"), turn, capacity, groups, small_shares)
+    return placed.select("row.*", "sequence_id", "offset")
 
-    place = F.col("before") - F.col("first_rank")
-    fits = (F.col("group") == F.col("length")) & (place >= 0) & (F.col("before") < F.col("end_rank"))
+
+def pack_in_order(
+    pieces: DataFrame, capacity: int, *, groups: int = GROUPS, small_shares: Sequence[float] = SMALL_SHARES
+) -> DataFrame:
+    """Like :func:`pack_pieces` and in as few sequences, for pieces that are due at a ``position`` of training.
+
+    Positions should spread evenly from 0 to 1; a null one counts as 1. Every sequence draws a ``sequence_position``
+    in that range, and the places for each length go to the pieces of that length in the order of both. Reading the
+    sequences by their position then follows the curriculum, the more closely the more pieces share a length.
+    """
+    due = F.greatest(F.least("position", F.lit(1.0)), F.lit(0.0))
+    turn = ((due - 0.5) * 2.0**64).cast("long").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 44))
+    placed = _placed(pieces.drop("sequence_id", "offset", "sequence_position"), turn, capacity, groups, small_shares)
+    placed = checkpoint_as_parquet(placed, "placed-pieces")
+
+    drawn = F.xxhash64("sequence_id")
+    places = placed.select("group", "sequence_id", "offset").withColumns(
+        {"draw": drawn.bitwiseXOR(F.col("offset")), "amount": F.lit(1)}
+    )
     return (
-        with_offsets(queue, stretches)
-        .join(F.broadcast(placements), fits)
-        .select(
-            "row.*",
-            (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
-        )
+        placed.select("row", "group", "before")
+        .join(with_offsets(places, stretch_totals(places)), ["group", "before"])
+        .select("row.*", "sequence_id", "offset", (drawn / 2.0**64 + 0.5).alias("sequence_position"))
     )
 
 
@@ -110,5 +121,33 @@ def sequences_used(plan: Sequence[Placement]) -> int:
     return max(ends, default=0)
 
 
+def _placed(pieces: DataFrame, draw: Column, capacity: int, groups: int, small_shares: Sequence[float]) -> DataFrame:
+    """Per piece: its ``row``, its length ``group``, its rank ``before`` in that by ``draw``, and its place."""
+    queue = checkpoint_as_parquet(pieces, "pieces").select(
+        F.struct("*").alias("row"),
+        F.coalesce("length", F.lit(0)).cast("long").alias("group"),
+        draw.alias("draw"),
+        F.lit(1).alias("amount"),
+    )
+    stretches = checkpoint(stretch_totals(queue))
+    histogram = dict(stretches.groupBy("group").sum("stretch_amount").collect())
+    plan = min((plan_packing(histogram, capacity, groups, share) for share in small_shares), key=sequences_used)
+    placements = pieces.sparkSession.createDataFrame(pa.Table.from_batches([_batch(plan, PLACEMENTS)]))
+
+    place = F.col("before") - F.col("first_rank")
+    fits = (F.col("group") == F.col("length")) & (place >= 0) & (F.col("before") < F.col("end_rank"))
+    return (
+        with_offsets(queue, stretches)
+        .join(F.broadcast(placements), fits)
+        .select(
+            "row",
+            "group",
+            "before",
+            (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+        )
+    )
+
+
 def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

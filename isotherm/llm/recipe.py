@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.corpus import read_table
 from isotherm.llm.markov import fit_randomness_model, labelled_samples
 from isotherm.llm.mixing import plan_mix, rotating_schedules
-from isotherm.llm.packing import cut_into_pieces, pack_pieces
+from isotherm.llm.packing import cut_into_pieces, pack_in_order, pack_pieces
 from isotherm.llm.secret_scan import scan_secrets
 from isotherm.llm.tokenizer_files import tokenizer_path
 from isotherm.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -50,10 +50,19 @@ def curriculum_mix(docs: DataFrame) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece goes, with a checksum in place of its ids, by which a loader verifies what it assembles."""
-    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_checksummed_pieces(docs), SEQUENCE_TOKENS)
+
+
+def curriculum_manifest(docs: DataFrame) -> DataFrame:
+    """The :func:`packing_manifest` of documents with a ``position``, and the ``sequence_position`` to read it by."""
+    return pack_in_order(_checksummed_pieces(docs, "position"), SEQUENCE_TOKENS).drop("position")
 
 
 def url_rules(spark: SparkSession) -> DataFrame:
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     return spark.tvf.inline(rules).toDF("host", "path", "verdict")
+
+
+def _checksummed_pieces(docs: DataFrame, *keep: str) -> DataFrame:
+    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT, keep)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

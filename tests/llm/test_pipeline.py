@@ -65,5 +65,5 @@ def test_the_mix_repeats_documents_and_every_reading_is_packed(results):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == "doc_id piece start length ids_crc32 sequence_id offset sequence_position".split()
     assert packed.isEmpty()
