@@ -66,17 +66,20 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     The row with the lowest id stays, and one with a null id only if the group has no other. Rows that share an id
     are told apart by their text, and of rows that share both, any one stays.
+
+    The texts are joined only with the rows that must go. While these are few enough to broadcast, no text moves.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), **options)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("identity")).count()
-    leaders = checkpoint(leaders)
+    members = groups.select(F.col("doc_id").alias("identity"), F.expr("doc_id = component_id").alias("leads"))
+    surplus = checkpoint(members.groupBy("identity", "leads").count().where("NOT leads OR count > 1"))
     rows = docs.select(F.struct("*").alias("document"), identity.alias("identity"))
+    matched = partial(lookup, rows, keys=["identity"], stored=True, traffic=members)
 
-    kept = rows.join(leaders.where("count = 1"), "identity", "left_semi")
+    kept = matched(surplus.select("identity"), how="left_anti")
     # Picking among identical rows sorts whole texts, so only the rows that need it go that way.
-    if (repeated := leaders.where("count > 1")).count():
-        kept = kept.unionByName(lookup(rows, repeated, ["identity"], "left_semi").dropDuplicates(["identity"]))
+    if (repeated := surplus.where("leads").select("identity")).count():
+        kept = kept.unionByName(matched(repeated, how="left_semi").dropDuplicates(["identity"]))
     return kept.select("document.*")
 
 

@@ -92,6 +92,13 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert Counter(row.doc_id for row in kept) == Counter(lowest[min(group)] for group in plain_groups(set(lowest), 2))
 
 
+def test_duplicates_that_are_too_many_to_broadcast_go_all_the_same(spark, scaled_out):
+    singles = [(number, prose(number, 40)) for number in range(20)]
+    copies = [(number, singles[3][1]) for number in range(100, 400)]
+    kept = drop_near_duplicates(documents(spark, singles + copies + [singles[5]] * 250 + [(None, singles[7][1])]))
+    assert_same_rows(kept.select("doc_id", "text"), singles)
+
+
 def test_the_report_on_the_sample_corpus_equals_brute_force(spark, sample_dir):
     texts = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", lowest) for doc_id, value, lowest in plain_components(texts)]
