@@ -40,8 +40,8 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity_model(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
-    return scan_secrets(docs, fit_randomness_model(labelled_samples(docs)))
+def with_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
+    return scan_secrets(docs, fit_randomness_model(labelled_samples(docs)), whole_matches)
 
 
 def curriculum_mix(docs: DataFrame) -> DataFrame:

@@ -49,19 +49,23 @@ def markov_detector(model: RandomnessModel, min_length: int = 16, min_evidence:
     return Detector("random", rf"([A-Za-z0-9+/_-]{{{min_length},}}={{0,2}})", looks_random)
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, **options) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False, **options) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every secret in the whole ``text``.
 
     Offsets count code points from 0, and the end is exclusive. Matches of one kind are the leftmost ones that do
     not overlap; different kinds may overlap. Spans are sorted by start, then in the order of the detectors, the
     Markov detector last. ``options`` go to :func:`markov_detector`.
 
+    The span of an assignment is its value, which is what a redaction removes. With ``whole_matches`` it starts at
+    the keyword, such as ``password``.
+
     A null or empty text has no secrets. Each row is scanned on its own, whatever its other columns hold, and
     these are kept, unless one is named ``secrets``.
     """
     detectors = (*PATTERN_DETECTORS, markov_detector(model, **options))
     text = F.coalesce("text", F.lit(""))
-    spans = F.sort_array(F.concat(*(_spans(text, detector, order) for order, detector in enumerate(detectors))))
+    by_kind = (_spans(text, detector, order, whole_matches) for order, detector in enumerate(detectors))
+    spans = F.sort_array(F.concat(*by_kind))
     public = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return docs.withColumn("secrets", public)
 
@@ -85,7 +89,7 @@ def redact_secrets(scanned: DataFrame, placeholder: str = "[SECRET]") -> DataFra
     return scanned.withColumn("text", redacted)
 
 
-def _spans(text: Column, detector: Detector, order: int) -> Column:
+def _spans(text: Column, detector: Detector, order: int, whole_matches: bool) -> Column:
     """The accepted matches. No function tells where matches lie, but the text up to each of them has a length."""
 
     def located(found: Column) -> Column:
@@ -99,10 +103,11 @@ def _spans(text: Column, detector: Detector, order: int) -> Column:
         fields = start.alias("start"), F.lit(order).alias("order"), end.alias("end"), kind.alias("kind")
         return F.when(match["accepted"], F.struct(*fields))
 
-    matches = F.transform(
-        F.regexp_extract_all(text, F.lit(detector.pattern), 1),
-        lambda secret: F.struct(F.length(secret).alias("length"), detector.accepts(secret).alias("accepted")),
-    )
+    def judged(spanned: Column) -> Column:
+        secret = F.regexp_extract(spanned, detector.pattern, 1) if whole_matches else spanned
+        return F.struct(F.length(spanned).alias("length"), let(secret, detector.accepts).alias("accepted"))
+
+    matches = F.transform(F.regexp_extract_all(text, F.lit(detector.pattern), 0 if whole_matches else 1), judged)
     return let(
         matches,
         lambda found: F.when(F.exists(found, lambda match: match["accepted"]), located(found)).otherwise(F.array()),
