@@ -29,6 +29,8 @@ BLOCK_ASPECT = 4
 # The borders of the blocks come from a sample of positions, which is all that is ever collected.
 SAMPLE_PER_BLOCK = 32
 MAX_SAMPLE_SIZE = 1_000_000
+# Sites on one spot are spread this far along an extra axis, so that a border can pass between them.
+CROWD_WIDTH = 1e-9
 
 
 def nearest_neighbours(
@@ -57,14 +59,17 @@ def nearest_neighbours(
     )
 
 
+def regions(sites: DataFrame, max_size: int) -> DataFrame:
+    """``site`` and ``region``, a number that up to about ``max_size`` sites with a nearby ``position`` share."""
+    apart = F.array_append("position", F.xxhash64("position", "site") / 2.0**64 * CROWD_WIDTH)
+    spread = sites.select("site", apart.alias("position"))
+    return spread.select("site", _block_in(_fit_blocks(spread, max_size)).alias("region"))
+
+
 def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach: float) -> DataFrame:
     """``position``, ``near_site`` and ``distance``, holding at least the ``wanted`` nearest of each position."""
     blocks = _fit_blocks(candidates)
 
-    @F.arrow_udf("long")
-    def block_of(positions: pa.Array) -> pa.Array:
-        return pa.array(blocks.box_of(as_matrix(positions)))
-
     def ask(block: pa.Table) -> pa.Table:
         points = as_matrix(block["position"])
         askers = np.flatnonzero(block["rank_no"].to_numpy() == 1)
@@ -86,17 +91,25 @@ def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach:
             }
         )
 
-    by_block = candidates.withColumn("block", block_of("position")).groupBy("block")
+    by_block = candidates.withColumn("block", _block_in(blocks)).groupBy("block")
     questions = by_block.applyInArrow(ask, "asked long, origin array<double>, radius double")
     schema = StructType.fromDDL("position array<double>, distance double")
     schema.add("near_site", candidates.schema["site"].dataType)
     return questions.groupBy("asked").cogroup(by_block).applyInArrow(answer, schema)
 
 
-def _fit_blocks(candidates: DataFrame) -> SpacePartition:
+def _block_in(blocks: SpacePartition) -> Column:
+    @F.arrow_udf("long")
+    def block_of(positions: pa.Array) -> pa.Array:
+        return pa.array(blocks.box_of(as_matrix(positions)))
+
+    return block_of("position")
+
+
+def _fit_blocks(candidates: DataFrame, max_size: int = MAX_BLOCK_SIZE) -> SpacePartition:
     """The borders depend on the sites alone, and not on the cluster or on how the rows are laid out."""
     total = max(candidates.count(), 1)
-    block_size = np.clip(np.sqrt(BLOCK_ASPECT * total), BOX_SIZE, MAX_BLOCK_SIZE)
+    block_size = np.clip(np.sqrt(BLOCK_ASPECT * total), BOX_SIZE, max_size)
     fraction = float(min(SAMPLE_PER_BLOCK / block_size, MAX_SAMPLE_SIZE / total))
     drawn = candidates.select("position", (F.xxhash64("site") / 2.0**64 + 0.5).alias("draw"))
     sample = drawn.where(F.col("draw") < fraction).toArrow().sort_by("draw")
