@@ -1,6 +1,8 @@
 """How much a piece of work shuffles, and an archive that is large enough for it to show."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -26,18 +28,20 @@ def stored_archive(spark: SparkSession, folder: Path) -> DataFrame:
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The size of the shuffle files that ``work`` leaves in a local session."""
-    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    """The size of the shuffle files of ``work`` in a local session, noted as they appear since Spark removes them."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
 
     def sizes() -> dict[Path, int]:
         found = {}
         for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
-            try:
+            with suppress(FileNotFoundError):
                 found[path] = path.stat().st_size
-            except FileNotFoundError:
-                continue
         return found
 
-    before = sizes()
-    work()
-    return sum(size for path, size in sizes().items() if path not in before)
+    before, seen = sizes(), {}
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(work)
+        while wait([running], timeout=0.1).not_done:
+            seen |= sizes()
+        running.result()
+    return sum(size for path, size in (seen | sizes()).items() if path not in before)
