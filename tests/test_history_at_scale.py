@@ -25,7 +25,7 @@ def test_extending_and_reading_a_history_leave_the_archive_unshuffled(spark, tmp
     assert shuffled_bytes(spark, work) < 3 * READINGS
 
 
-@pytest.mark.parametrize("blocks", [1, keyed.MAX_BLOCKS], ids=["overfull", "roomy"])
+@pytest.mark.parametrize("blocks", [1, 1_000], ids=["overfull", "roomy"])
 def test_selection_by_keys_is_exact_however_full_the_filter(spark, scaled_out, monkeypatch, blocks):
     monkeypatch.setattr(keyed, "MAX_BLOCKS", blocks)
     stored = [(name, number) for name in ("a", "", None) for number in (None, *range(300))] * 2
