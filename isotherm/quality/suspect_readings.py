@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.numeric import MAD_TO_SIGMA, comparable, exceeds, finite_or_null, is_finite
 from isotherm.operators.lookup import lookup
 from isotherm.operators.percentiles import by_group_size, sorted_percentiles
+from isotherm.operators.repeats import VALUES, most_certain
 from isotherm.operators.series import dated_finite, month_rows, month_runs, of_month, year_rows
 from isotherm.schema import SITE
 from isotherm.scratch import checkpoint
@@ -21,19 +22,7 @@ def best_readings(readings: DataFrame) -> DataFrame:
     A row with a temperature is preferred, then the lowest uncertainty, then the lowest temperature. NaN and
     infinite numbers count as null.
     """
-    temp, uncertainty = "avg_temp", "avg_temp_uncertainty"
-    preference = F.struct(F.isnull(temp), F.isnull(uncertainty), uncertainty, temp)
-    return (
-        readings.where(F.col("dt").isNotNull())
-        .withColumns({column: finite_or_null(column) for column in (temp, uncertainty)})
-        .groupBy(*SITE, "dt")
-        .agg(
-            F.min(preference).alias("best"),
-            F.count("*").alias("copies"),
-            (~F.min(temp).eqNullSafe(F.max(temp))).alias("conflicting"),
-        )
-        .select(*SITE, "dt", f"best.{temp}", f"best.{uncertainty}", "copies", "conflicting")
-    )
+    return most_certain(readings.withColumns({column: finite_or_null(column) for column in VALUES}))
 
 
 def find_outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE, min_readings: int = 20) -> DataFrame:
