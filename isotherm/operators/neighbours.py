@@ -3,17 +3,17 @@
 1. Sites with the same position are cut down to the few that can be anyone's neighbour.
 2. A sample of bounded size cuts the space into blocks of equal population, so crowds cause no skew.
 3. Within its block, each position learns a radius that certainly holds its nearest neighbours.
-4. It then asks every block within that radius, mostly just its own, and Spark merges the answers.
+4. It then asks the other blocks within that radius, mostly none, and its own block merges their answers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from isotherm.functions.vectors import as_matrix, distances_between
 from isotherm.operators.lookup import lookup
@@ -34,7 +34,11 @@ CROWD_WIDTH = 1e-9
 
 
 def nearest_neighbours(
-    sites: DataFrame, count: int, order: Column | None = None, tie_margin: float = 0.0, reach: float = 1.0
+    sites: DataFrame,
+    count: int,
+    order: Callable[[Column], Column] = lambda distance: distance,
+    tie_margin: float = 0.0,
+    reach: float = 1.0,
 ) -> DataFrame:
     """``site``, ``rank_no``, ``near_site`` and Euclidean ``distance`` of each site's ``count`` nearest others.
 
@@ -46,14 +50,22 @@ def nearest_neighbours(
     wanted = count + 1
     sites = checkpoint(sites.select("site", "position"))
     candidates = checkpoint(top_per_group(sites, ["position"], ["site"], wanted))
+
+    def ranked(near_site: Column, distance: Column) -> Column:
+        return F.struct(order(distance).alias("order"), near_site.alias("near_site"), distance.alias("distance"))
+
+    nearest = F.slice(F.sort_array(F.zip_with("near_sites", "distances", ranked)), 1, wanted)
+    nearest = F.transform(nearest, lambda near: near.dropFields("order")).alias("nearest")
     found = _search_blocks(candidates, wanted, tie_margin, reach)
-    found = found.withColumn("order", F.col("distance") if order is None else order)
+    per_position = checkpoint(found.select("position", "residents", nearest))
 
-    nearest = F.sort_array(F.collect_list(F.struct("rank_no", "near_site", "distance"))).alias("nearest")
-    per_position = top_per_group(found, ["position"], ["order", "near_site"], wanted).groupBy("position").agg(nearest)
+    # Only a position that may have been cut down has to be joined with its sites; the others list them all.
+    crowded = F.size("residents") >= wanted
+    listed = per_position.where(~crowded).select(F.explode("residents").alias("site"), "nearest")
+    crowds = lookup(sites, per_position.where(crowded).drop("residents"), ["position"], stored=True)
     others = F.slice(F.filter("nearest", lambda near: near.near_site != F.col("site")), 1, count)
     return (
-        lookup(sites, per_position, ["position"])
+        listed.union(crowds.select("site", "nearest"))
         .select("site", F.posexplode(others))
         .select("site", (F.col("pos") + 1).alias("rank_no"), "col.near_site", "col.distance")
     )
@@ -67,35 +79,72 @@ def regions(sites: DataFrame, max_size: int) -> DataFrame:
 
 
 def _search_blocks(candidates: DataFrame, wanted: int, tie_margin: float, reach: float) -> DataFrame:
-    """``position``, ``near_site`` and ``distance``, holding at least the ``wanted`` nearest of each position."""
+    """Per ``position``: its ``residents``, and at least its ``wanted`` ``near_sites`` with their ``distances``.
+
+    Matches within a block are never shuffled. Between blocks, a position goes by its place in its ``home`` block.
+    """
     blocks = _fit_blocks(candidates)
 
+    def search(block: pa.Table, origins: np.ndarray, radius: np.ndarray, sight: np.ndarray) -> pd.DataFrame:
+        matches = pd.DataFrame({"asker": [], "point": [], "distance": []}).astype({"asker": int, "point": int})
+        if len(origins) and len(block):
+            within = pd.concat([matches, *_within(as_matrix(block["position"]), origins, radius, sight)])
+            matches = _closest(within, wanted, tie_margin)
+        return matches
+
     def ask(block: pa.Table) -> pa.Table:
-        points = as_matrix(block["position"])
-        askers = np.flatnonzero(block["rank_no"].to_numpy() == 1)
-        radius = _safe_radius(points, wanted)[askers] + tie_margin
-        asker, asked = blocks.boxes_near(points[askers], radius * reach)
-        return pa.table({"asked": asked, "origin": block["position"].take(askers[asker]), "radius": radius[asker]})
+        points, home = as_matrix(block["position"]), block["block"][0].as_py()
+        origins, first = np.unique(points, axis=0, return_index=True)
+        safe = _safe_radius(points, wanted)[first] + tie_margin
+        last = search(block, origins, safe, safe * reach).groupby("asker").nth(wanted - 1)
+        radius = safe.copy()
+        radius[last["asker"]] = last["distance"] + tie_margin
+        sight = np.minimum(radius, safe * reach)
+        asker, asked = blocks.boxes_near(origins, sight)
+        questions = {"asked": asked, "home": np.full(len(asker), home), "asker": asker}
+        questions |= {"origin": block["position"].take(first[asker]), "radius": radius[asker], "sight": sight[asker]}
+        return pa.table(questions).filter(asked != home)
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
-        matches = pd.DataFrame({"asker": [], "point": [], "distance": []}).astype({"asker": int, "point": int})
-        if len(questions) and len(block):
-            origins, radius = as_matrix(questions["origin"]), questions["radius"].to_numpy()
-            within = pd.concat([matches, *_within(as_matrix(block["position"]), origins, radius, reach)])
-            matches = _closest(within, wanted, tie_margin)
+        radius, sight = questions["radius"].to_numpy(), questions["sight"].to_numpy()
+        matches = search(block, as_matrix(questions["origin"]), radius, sight)
+        answers = questions.select(["home", "asker"]).take(matches["asker"].to_numpy())
+        answers = answers.append_column("distance", pa.array(matches["distance"].to_numpy()))
+        return answers.append_column("near_site", block["site"].take(matches["point"].to_numpy()))
+
+    def merge(answers: pa.Table, block: pa.Table) -> pa.Table:
+        points = as_matrix(block["position"])
+        origins, first, origin_of = np.unique(points, axis=0, return_index=True, return_inverse=True)
+        safe = _safe_radius(points, wanted)[first] + tie_margin
+        own = search(block, origins, safe, safe * reach)
+        asker, distance = (np.append(own[name], answers[name].to_numpy()) for name in ("asker", "distance"))
+        near = [block["site"].take(own["point"].to_numpy()).combine_chunks(), *answers["near_site"].chunks]
         return pa.table(
             {
-                "position": questions["origin"].take(matches["asker"].to_numpy()),
-                "near_site": block["site"].take(matches["point"].to_numpy()),
-                "distance": matches["distance"].to_numpy(),
+                "position": block["position"].take(first),
+                "distances": _lists(pa.array(distance), asker, len(origins)),
+                "near_sites": _lists(pa.concat_arrays(near), asker, len(origins)),
+                "residents": _lists(block["site"].combine_chunks(), origin_of.ravel(), len(origins)),
             }
         )
 
-    by_block = candidates.withColumn("block", _block_in(blocks)).groupBy("block")
-    questions = by_block.applyInArrow(ask, "asked long, origin array<double>, radius double")
-    schema = StructType.fromDDL("position array<double>, distance double")
-    schema.add("near_site", candidates.schema["site"].dataType)
-    return questions.groupBy("asked").cogroup(by_block).applyInArrow(answer, schema)
+    site = candidates.schema["site"].dataType
+    question_type = "asked long, home long, asker long, origin array<double>, radius double, sight double"
+    answer_type = StructType.fromDDL("home long, asker long, distance double").add("near_site", site)
+    merged_type = StructType.fromDDL("position array<double>, distances array<double>")
+    merged_type.add("near_sites", ArrayType(site)).add("residents", ArrayType(site))
+
+    by_block = candidates.select("site", "position", _block_in(blocks).alias("block")).groupBy("block")
+    questions = by_block.applyInArrow(ask, question_type)
+    answers = questions.groupBy("asked").cogroup(by_block).applyInArrow(answer, answer_type)
+    return answers.groupBy("home").cogroup(by_block).applyInArrow(merge, merged_type)
+
+
+def _lists(values: pa.Array, owner: np.ndarray, owners: int) -> pa.ListArray:
+    """For each number below ``owners``, the list of the values that have it for their ``owner``."""
+    order = np.argsort(owner, kind="stable")
+    borders = np.searchsorted(owner[order], np.arange(owners + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(borders, values.take(order))
 
 
 def _block_in(blocks: SpacePartition) -> Column:
@@ -131,11 +180,11 @@ def _safe_radius(points: np.ndarray, wanted: int) -> np.ndarray:
     return radius
 
 
-def _within(points: np.ndarray, origins: np.ndarray, radius: np.ndarray, reach: float) -> Iterator[pd.DataFrame]:
-    """Box by box, the points that lie within the radius of an origin."""
+def _within(points: np.ndarray, origins: np.ndarray, radius: np.ndarray, sight: np.ndarray) -> Iterator[pd.DataFrame]:
+    """For each box in ``sight`` of an origin, the points that lie within its radius."""
     boxes = SpacePartition.fit(points, BOX_SIZE)
     members = _members(boxes.box_of(points))
-    origin, visited = boxes.boxes_near(origins, radius * reach)
+    origin, visited = boxes.boxes_near(origins, sight)
     for box, visits in _members(visited).items():
         askers = origin[visits]
         distances = distances_between(origins[askers], points[members[box]])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numeric import finite_or_null, is_finite
 from isotherm.functions.periods import month_bit, month_number, month_start
+from isotherm.operators.month_totals import month_totals
 
 # Anomalies are departures from the mean of these years, of which a calendar month needs at least 15.
 BASE_PERIOD = (1961, 1990)
@@ -33,8 +34,12 @@ def dated_finite(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("dt").isNotNull() & is_finite("avg_temp"))
 
 
-def year_rows(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and year with a dated reading. ``reported`` has a bit for each month with any row."""
+def year_rows(readings: DataFrame, keys: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """One row per key and year with a dated reading. ``reported`` has a bit for each month with any row.
+
+    With ``ranges``, the same rows come in that many ranges of keys, so that windows over a series and sorting by
+    the key need no further shuffle. That reads the readings twice, since Spark samples them for the borders.
+    """
     dated = readings.where(F.col("dt").isNotNull()).select(
         *keys,
         F.year("dt").alias("year"),
@@ -43,6 +48,12 @@ def year_rows(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
         finite_or_null("avg_temp").alias("temp"),
     )
     temps = per_month("avg(temp) FILTER (WHERE month = {i} + 1)")
+    if ranges:
+        totals = month_totals(dated.withColumn("month_no", month_number(F.col("year"), F.col("month"))), keys, ranges)
+        year, month = F.floor(F.col("month_no") / 12).cast("int"), F.pmod("month_no", F.lit(12)) + 1
+        dated = totals.withColumns({"year": year, "month": month}).withColumn("bit", F.expr("shiftleft(1, month - 1)"))
+        of_the_month = "FILTER (WHERE month = {i} + 1)"
+        temps = per_month(f"try_divide(sum(total) {of_the_month}, sum(count) {of_the_month})")
     return dated.groupBy(*keys, "year").agg(temps.alias("temps"), F.bit_or("bit").alias("reported"))
 
 

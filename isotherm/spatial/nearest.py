@@ -28,7 +28,9 @@ def nearest_on_globe(sites: DataFrame, count: int, among: str | None = None) ->
     if among:
         position = F.array_append(position, F.col(among) * GLOBE_SPACING)
     points = sites.withColumn("position", position)
-    nearest = nearest_neighbours(points, count, order=F.round(distance_km * 1000), tie_margin=chord_of(0.002))
+    nearest = nearest_neighbours(
+        points, count, order=lambda chord: F.round(great_circle_km(chord) * 1000), tie_margin=chord_of(0.002)
+    )
     on_one_globe = nearest.where(F.col("distance") < GLOBE_SPACING)
     return on_one_globe.select("site", "rank_no", "near_site", distance_km.alias("distance_km"))
 

@@ -30,3 +30,18 @@ def test_a_crowd_on_one_spot_is_spread_over_regions(spark):
     crowd = spark.range(20_000).select(F.col("id").alias("site"), F.lit([0.6, 0.8, 0.0]).alias("position"))
     sizes = [row["count"] for row in neighbours.regions(crowd, 200).groupBy("region").count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 400
+
+
+def test_all_passes_together_shuffle_few_bytes_for_each_reading(spark, tmp_path):
+    measured = stored_archive(spark, tmp_path).withColumn("avg_temp", F.round("avg_temp", 3))
+    assert shuffled_bytes(spark, lambda: homogenise.find_steps(measured).collect()) < 15 * READINGS
+
+
+def test_neighbours_within_a_block_are_not_shuffled(spark):
+    position = F.array(F.rand(1), F.rand(1_000)).cast("array<double>").alias("position")
+    sites, pairs = spark.range(10_000).select(F.col("id").alias("site"), position), 10_000 * 20
+
+    def work() -> None:
+        assert neighbours.nearest_neighbours(sites, 20).count() == pairs
+
+    assert shuffled_bytes(spark, work) < 15 * pairs
